@@ -1,0 +1,70 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ("service_tickets", "shift_roster", "trip_speeds", "staff", "branch_plan", "doc_submissions", "tool_losses")
+
+
+def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6) + 0.0
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, int):
+        return float(v) if False else v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+
+
+def normalise(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=_key)
+
+
+def assert_same(spark_df, tables_dir: str, sql: str, ignore: tuple[str, ...] = ()) -> int:
+    """Assert both sides hold the same rows (as multisets) over the Spark result's columns."""
+    cols, expected = run_sql(tables_dir, sql)
+    assert [c for c in spark_df.columns] == cols, (spark_df.columns, cols)
+    keep = [i for i, c in enumerate(cols) if c not in ignore]
+    got = normalise([tuple(r[i] for i in keep) for r in spark_df.collect()])
+    want = normalise([tuple(r[i] for i in keep) for r in expected])
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert _close(g, w), (g, w)
+    return len(got)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    return a == b
