@@ -54,7 +54,8 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
     table = model_for(spark, tables_dir, excluded_workers, base_url).daily_bonus()
     in_range = table.filter(F.col("work_date").between(F.lit(start), F.lit(end)))
     sinks.replace_partitions(in_range, target, "work_date")
-    return sinks.read_date_range(spark, target, "work_date", start, end).select(*DAILY_BONUS_COLUMNS)
+    return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
+        *DAILY_BONUS_COLUMNS)
 
 
 def shift_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,3 +338,6 @@ SELECT work_date, shift, branch, worker_name, worker_id, total_bonus,
 FROM (SELECT *, CASE WHEN vehicle = 'car' THEN
         CASE WHEN ratio < 0.15 THEN 2.5 WHEN ratio < 0.20 THEN 2.0 WHEN ratio < 0.30 THEN 2.0
              WHEN ratio < 0.40 THEN 1.5 ELSE 1.0 END ELSE 1.0 END AS m FROM priced)"""
+
+DAILY_BONUS_BACKFILL_SQL = (f"SELECT * FROM ({DAILY_BONUS_SQL}) "
+                            "WHERE work_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-15'")

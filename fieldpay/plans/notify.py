@@ -12,7 +12,6 @@ from fieldpay.functions.calendar import as_date, py_period_start, reference_date
 from fieldpay.operators import notifications as notes
 from fieldpay.operators import penalties, staff as staff_ops
 from fieldpay.plans import daily, penalty
-from fieldpay.plans.model import DAILY_BONUS_COLUMNS
 from fieldpay.session import output_path
 from fieldpay.sources import sinks
 from fieldpay.sources.tables import Tables
@@ -118,8 +117,7 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
                                              f"{workspace}/outcomes")
     start = py_period_start(day)
-    daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path)
-    stored = sinks.read_date_range(spark, bonus_path, "work_date", start, day).select(*DAILY_BONUS_COLUMNS)
+    stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path)
     run = DayRun(Tables.from_folder(spark, tables_dir), stored, day, event_name, base_url, excluded_managers,
                  event_time)
     if run.statements().isEmpty():
