@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldpay.operators import branches, conduct, pricing, services
 from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
+from fieldpay.session import cut_lineage
 from fieldpay.sources.tables import Tables
 
 DAILY_BONUS_COLUMNS = [
@@ -30,11 +31,20 @@ DAILY_BONUS_COLUMNS = [
 class BonusModel:
     tables: Tables
     rules: BonusRules = DEFAULT_BONUS_RULES
+    # A maintained current-ticket table (see fieldpay.sources.current_table); derived from raw versions when None.
+    current_tickets: DataFrame | None = None
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current ticket versions, restricted to the columns the bonus reads."""
-        return services.countable_current(self.tables.service_tickets)
+        """Current ticket versions, restricted to the columns the bonus reads.
+
+        Three relations read them (service assignment, attendance and branch
+        metrics) with different columns, so raw versions are reduced once and
+        stored in the shared folder instead of being shuffled three times.
+        """
+        if self.current_tickets is not None:
+            return self.current_tickets.select(*services.TICKET_COLUMNS)
+        return cut_lineage(services.countable_current(self.tables.service_tickets))
 
     @cached_property
     def assigned(self) -> DataFrame:

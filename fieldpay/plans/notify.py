@@ -12,7 +12,7 @@ from fieldpay.functions.calendar import as_date, py_period_start, reference_date
 from fieldpay.operators import notifications as notes
 from fieldpay.operators import penalties, staff as staff_ops
 from fieldpay.plans import daily, penalty
-from fieldpay.session import output_path
+from fieldpay.session import cut_lineage, output_path
 from fieldpay.sources import sinks
 from fieldpay.sources.tables import Tables
 
@@ -28,22 +28,29 @@ class DayRun:
         self.tables, self.priced, self.day = tables, priced, day
         self.event_name, self.base_url, self.event_time = event_name, base_url, event_time
         self.rules = penalty.penalty_rules(excluded_managers)
+        self._summary = None
 
     def statements(self) -> DataFrame:
         return notes.daily_statements(self.priced, self.tables.staff, self.tables.shift_roster, self.day)
 
     def summary(self) -> DataFrame:
-        base = penalties.period_base(self.priced, self.tables.branch_plan, self.day, self.rules)
-        infr = penalties.infractions(self.tables.shift_roster, self.day)
-        return penalties.penalty_summary(penalties.penalty_ledger(base, infr, self.rules.base))
+        """Penalty totals of the half month of the day, stored once: every event row looks them up."""
+        if self._summary is None:
+            base = cut_lineage(penalties.period_base(self.priced, self.tables.branch_plan, self.day, self.rules))
+            infr = cut_lineage(penalties.infractions(self.tables.shift_roster, self.day))
+            self._summary = cut_lineage(penalties.penalty_summary(penalties.penalty_ledger(base, infr, self.rules.base)))
+        return self._summary
 
     def events(self) -> DataFrame:
         return notes.event_rows(self.statements(), self.summary(), self.event_name, self.base_url, self.event_time)
 
 
 def day_run(spark: SparkSession, tables_dir: str, day, **kwargs) -> DayRun:
+    """A reporting day over the priced worker-days of its half month up to the day, stored once."""
+    day = as_date(day)
     model = daily.model_for(spark, tables_dir, base_url=kwargs.get("base_url"))
-    return DayRun(model.tables, model.priced, as_date(day), **kwargs)
+    priced = cut_lineage(model.priced.filter(F.col("work_date").between(F.lit(py_period_start(day)), F.lit(day))))
+    return DayRun(model.tables, priced, day, **kwargs)
 
 
 def eligible_employees(spark, tables_dir) -> DataFrame:

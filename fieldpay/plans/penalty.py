@@ -13,7 +13,7 @@ from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
 from fieldpay.rules import PenaltyRules
-from fieldpay.session import output_path
+from fieldpay.session import cut_lineage, output_path
 from fieldpay.sources import sinks
 from fieldpay.sources.tables import Tables
 
@@ -30,8 +30,9 @@ class PenaltyPlan:
 
     def __init__(self, model: BonusModel, as_of: dt.date | None, rules: PenaltyRules):
         self.model, self.as_of, self.rules = model, as_of, rules
-        self.base = penalties.period_base(model.priced, model.tables.branch_plan, as_of, rules)
-        self.infractions = penalties.infractions(model.tables.shift_roster, as_of)
+        # The base and the infractions feed offenders, absences and lateness alike: store each once.
+        self.base = cut_lineage(penalties.period_base(model.priced, model.tables.branch_plan, as_of, rules))
+        self.infractions = cut_lineage(penalties.infractions(model.tables.shift_roster, as_of))
 
     @property
     def offenders(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,14 @@ def output_path(spark: SparkSession, table: str, source: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a table in the shared folder and return a scan of it.
+
+    Used where several consumers share an expensive intermediate (each would
+    otherwise re-run its shuffles with a different column pruning) and where a
+    job replaces a table it also reads.  The scan survives executor loss and
+    restarts the lineage at the stored files.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/fieldpay/_stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

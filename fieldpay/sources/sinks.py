@@ -10,20 +10,26 @@ from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the whole table at ``path``; a rerun on the same input leaves the same table."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path``; a rerun on the same input leaves the same table.
+
+    With ``partition_by`` the rows are rebalanced on that column first, so each
+    partition folder gets a few well-sized files instead of one per task.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay as they are.
 
     Spark stages the new files and swaps each partition folder in when the job
-    commits, so repeating or resuming the write leaves the same table.
+    commits, so repeating or resuming the write leaves the same table.  The
+    rebalance hint lets adaptive execution size the write tasks per partition
+    value: small dates share a file, a large one is split across tasks.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
