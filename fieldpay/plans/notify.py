@@ -107,7 +107,7 @@ def write_outbox(spark, tables_dir, day=DEFAULT_DAY, event_name=notes.DEFAULT_EV
 def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None, send: Callable | bool = False,
               event_name=notes.DEFAULT_EVENT_NAME, base_url=DEFAULT_BASE_URL, source=notes.DEFAULT_SOURCE,
               provider=notes.DEFAULT_PROVIDER, excluded_managers=("Pilot Region",), event_time: str | None = None,
-              workspace: str | None = None) -> DataFrame:
+              workspace: str | None = None, retry_wait_seconds: float = 2.0, delivery_tasks: int = 3) -> DataFrame:
     """The end-to-end daily job.
 
     1. Rebuild the bonus table for the half month of ``day`` up to ``day`` (only
@@ -137,7 +137,8 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
         if _exists(spark, outcome_path):
             done = sinks.read_table(spark, outcome_path).filter(F.col("success")).select("event_key")
             pending = outbox.join(done, "event_key", "left_anti")
-        notes.deliver(pending, send).write.mode("append").partitionBy("day").parquet(outcome_path)
+        outcomes = notes.deliver(pending, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
+        outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
     return outbox
 
 
