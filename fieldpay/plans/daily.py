@@ -28,15 +28,17 @@ def bonus_rules(excluded_workers=(), base_url: str | None = None) -> BonusRules:
                       base_url=base_url or DEFAULT_BONUS_RULES.base_url)
 
 
-def model_for(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None) -> BonusModel:
-    return BonusModel(Tables.from_folder(spark, tables_dir), bonus_rules(excluded_workers, base_url))
+def model_for(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None,
+              share_current: bool = False) -> BonusModel:
+    return BonusModel(Tables.from_folder(spark, tables_dir), bonus_rules(excluded_workers, base_url),
+                      share_current=share_current)
 
 
 def daily_bonus(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None,
                 target: str | None = None) -> DataFrame:
     """Build the daily bonus table, replace it whole (partitioned by work_date) and return it as stored."""
     target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url).daily_bonus()
+    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True).daily_bonus()
     sinks.replace_table(table, target, partition_by="work_date")
     return sinks.read_table(spark, target).select(*DAILY_BONUS_COLUMNS)
 
@@ -51,7 +53,7 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
     """
     start, end = as_date(start), as_date(end)
     target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url).daily_bonus()
+    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True).daily_bonus()
     in_range = table.filter(F.col("work_date").between(F.lit(start), F.lit(end)))
     sinks.replace_partitions(in_range, target, "work_date")
     return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(

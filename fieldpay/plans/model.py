@@ -33,18 +33,22 @@ class BonusModel:
     rules: BonusRules = DEFAULT_BONUS_RULES
     # A maintained current-ticket table (see fieldpay.sources.current_table); derived from raw versions when None.
     current_tickets: DataFrame | None = None
+    # Store the derived current tickets once when several relations of one job read them.
+    share_current: bool = False
 
     @cached_property
     def current(self) -> DataFrame:
         """Current ticket versions, restricted to the columns the bonus reads.
 
-        Three relations read them (service assignment, attendance and branch
-        metrics) with different columns, so raw versions are reduced once and
-        stored in the shared folder instead of being shuffled three times.
+        Service assignment, attendance and branch metrics read them with
+        different columns, so a job that needs more than one of them
+        (``share_current``) reduces the raw versions once and stores the result
+        in the shared folder instead of shuffling the raw table for each.
         """
         if self.current_tickets is not None:
             return self.current_tickets.select(*services.TICKET_COLUMNS)
-        return cut_lineage(services.countable_current(self.tables.service_tickets))
+        current = services.countable_current(self.tables.service_tickets)
+        return cut_lineage(current) if self.share_current else current
 
     @cached_property
     def assigned(self) -> DataFrame:

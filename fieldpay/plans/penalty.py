@@ -144,7 +144,7 @@ def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_man
 def collective_gate(spark, tables_dir, min_on_time: float = 0.5, min_recovery: float = 0.05,
                     min_headcount: int = 4) -> DataFrame:
     """Worker-day bonuses released only where the branch met its goals; the thresholds are the caller's choice."""
-    model = daily.model_for(spark, tables_dir)
+    model = daily.model_for(spark, tables_dir, share_current=True)
     return policies.collective_gate(model.priced, model.branch_metrics, min_on_time, min_recovery, min_headcount)
 
 

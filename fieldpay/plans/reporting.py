@@ -30,7 +30,7 @@ def bonus_tier_distribution(spark, tables_dir) -> DataFrame:
 
 
 def branch_period_kpis(spark, tables_dir) -> DataFrame:
-    model = daily.model_for(spark, tables_dir)
+    model = daily.model_for(spark, tables_dir, share_current=True)
     return reports.branch_period_kpis(model.priced, model.branch_metrics)
 
 
@@ -43,7 +43,7 @@ def worker_monthly_trend(spark, tables_dir) -> DataFrame:
 
 
 def staffed_branches(spark, tables_dir, day=DEFAULT_DAY, min_headcount: int = 4) -> DataFrame:
-    model = daily.model_for(spark, tables_dir)
+    model = daily.model_for(spark, tables_dir, share_current=True)
     return branches.staffed_branches(model.branch_metrics, model.priced, as_date(day), min_headcount)
 
 
