@@ -26,8 +26,8 @@ def approx_branch_day_workers(current: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 def speed_quantiles_by_branch(trips: DataFrame, roster: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 95th and 99th percentile of trip top speed per roster branch and month."""
-    distinct = trips.dropDuplicates(["trip_id"]).filter(F.col("max_speed_kmh").isNotNull())
-    days = roster_days(roster).select("worker_id", F.col("shift_date").alias("trip_date"), "branch")
+    distinct = trips.distinct().filter(F.col("max_speed_kmh").isNotNull())
+    days = roster_days(roster, ["branch"]).select("worker_id", F.col("shift_date").alias("trip_date"), "branch")
     located = distinct.withColumn("trip_date", F.to_date("started_at")).join(days, ["worker_id", "trip_date"], "inner")
     q = F.percentile_approx("max_speed_kmh", [0.5, 0.95, 0.99], accuracy)
     return (located.groupBy("branch", month_id(F.col("started_at")).alias("month"))

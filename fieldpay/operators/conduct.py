@@ -51,7 +51,7 @@ def service_attendance(current: DataFrame, roster: DataFrame) -> DataFrame:
     closed = (current.filter(F.col("closed_at").isNotNull() & F.col("worker_id").isNotNull())
               .groupBy("worker_id", F.to_date("closed_at").alias("shift_date"))
               .agg(F.min("opened_at").alias("first_open"), F.max("closed_at").alias("last_close")))
-    days = roster_days(roster).select("worker_id", "shift_date", "start_time", "end_time")
+    days = roster_days(roster, ["start_time", "end_time"])
     joined = days.join(closed, ["worker_id", "shift_date"], "inner")
     late = F.col("first_open") > at_time(F.col("shift_date"), F.col("start_time"))
     early = F.col("last_close") < at_time(F.col("shift_date"), F.col("end_time"))
@@ -62,7 +62,8 @@ def service_attendance(current: DataFrame, roster: DataFrame) -> DataFrame:
 
 def late_telemetry_impact(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
     """Per trip date: trips, trips that arrived after the day ended, and worker-days whose flags they change."""
-    distinct = trips.dropDuplicates(["trip_id"])
+    # Rows equal in trip_id are whole copies, so a hash distinct over rows is exact.
+    distinct = trips.distinct()
     trip_date = F.to_date("started_at")
     on_time = F.to_date("received_at") <= trip_date
     speed = F.col("max_speed_kmh")

@@ -46,7 +46,7 @@ def infractions(roster: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Working roster days that count as absence or lateness (late login or early logout)."""
     absent = F.col("login_status") == "absent"
     late = (F.col("login_status") == "late") | (F.col("logout_status") == "early")
-    days = roster_days(roster).filter(
+    days = roster_days(roster, ["day_type", "login_status", "logout_status"]).filter(
         (F.col("day_type") == "work") & _in_period(F.col("shift_date"), as_of) & F.coalesce(absent | late, F.lit(False)))
     return days.select("worker_id", "shift_date", period_id(F.col("shift_date")).alias("period"),
                        F.when(absent, F.lit("absence")).otherwise(F.lit("lateness")).alias("kind"))

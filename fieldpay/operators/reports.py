@@ -54,14 +54,21 @@ def bonus_tier_distribution(priced: DataFrame) -> DataFrame:
 
 def branch_period_kpis(priced: DataFrame, metrics: DataFrame) -> DataFrame:
     """Workload and bonus spend (roster branch) beside ticket service level (ticket branch) per branch and half month."""
-    work = (priced.filter(F.col("branch").isNotNull())
-            .groupBy("branch", period_id(F.col("work_date")).alias("period"))
-            .agg(F.count(F.lit(1)).alias("worker_days"),
-                 F.count_distinct("worker_id").alias("workers"),
+    per_worker = (priced.filter(F.col("branch").isNotNull())
+                  .groupBy("branch", period_id(F.col("work_date")).alias("period"), "worker_id")
+                  .agg(F.count(F.lit(1)).alias("worker_days"),
+                       F.sum("service_qty").alias("service_qty"),
+                       F.sum("total_bonus").alias("bonus_sum"),
+                       F.count_if(F.col("total_bonus") > 0).alias("_paid"),
+                       F.count_if(F.col("speeding") == 1).alias("speeding_days")))
+    # Reduced per worker first, so the distinct worker count is a plain row count.
+    work = (per_worker.groupBy("branch", "period")
+            .agg(F.sum("worker_days").cast("long").alias("worker_days"),
+                 F.count(F.lit(1)).alias("workers"),
                  F.sum("service_qty").alias("service_qty"),
-                 F.sum("total_bonus").alias("bonus_sum"),
-                 F.count_if(F.col("total_bonus") > 0).alias("_paid"),
-                 F.count_if(F.col("speeding") == 1).alias("speeding_days"))
+                 F.sum("bonus_sum").alias("bonus_sum"),
+                 F.sum("_paid").alias("_paid"),
+                 F.sum("speeding_days").cast("long").alias("speeding_days"))
             .withColumn("paid_share", F.col("_paid") / F.col("worker_days")))
     service = (metrics.filter(F.col("branch").isNotNull())
                .groupBy("branch", period_id(F.col("close_date")).alias("period"))
@@ -73,8 +80,10 @@ def branch_period_kpis(priced: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def branch_leaderboard(priced: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-paid workers per branch and half month; ties go to the smaller worker id."""
-    totals = (priced.groupBy("branch", period_id(F.col("work_date")).alias("period"), "worker_id")
-              .agg(F.sum("total_bonus").alias("bonus_sum"), F.count_distinct("work_date").alias("days")))
+    per_day = (priced.groupBy("branch", period_id(F.col("work_date")).alias("period"), "worker_id", "work_date")
+               .agg(F.sum("total_bonus").alias("bonus_sum")))
+    totals = (per_day.groupBy("branch", "period", "worker_id")
+              .agg(F.sum("bonus_sum").alias("bonus_sum"), F.count(F.lit(1)).alias("days")))
     order = Window.partitionBy("branch", "period").orderBy(F.col("bonus_sum").desc(), "worker_id")
     return (totals.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
             .select("branch", "period", "place", "worker_id", "bonus_sum", "days"))

@@ -30,7 +30,7 @@ def _absent():
 
 def absence_risk_scores(roster: DataFrame, cutoff: dt.date, prior_days: float = PRIOR_DAYS) -> DataFrame:
     """Risk of absence for every working roster day on or after ``cutoff``, learned from days before it."""
-    days = roster_days(roster)
+    days = roster_days(roster, ["day_type", "login_status"])
     history = _working(days.filter(F.col("shift_date") < F.lit(cutoff)))
     per_worker = history.groupBy("worker_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(_absent()).alias("_a"))
@@ -50,7 +50,7 @@ def roc_auc(scores: DataFrame, roster: DataFrame) -> DataFrame:
     Scores are counted per grid value first, so the ordered running sum runs
     over at most one row per grid value, not over every scored day.
     """
-    labels = roster_days(roster).select("worker_id", "shift_date", _absent().alias("_y"))
+    labels = roster_days(roster, ["login_status"]).select("worker_id", "shift_date", _absent().alias("_y"))
     labelled = scores.join(labels, ["worker_id", "shift_date"], "inner")
     per_score = (labelled.groupBy(F.round(F.col("risk") / SCORE_GRID).alias("_s"))
                  .agg(F.count_if("_y").alias("_pos"), F.count_if(~F.col("_y")).alias("_neg")))

@@ -12,9 +12,17 @@ ROSTER_KEY = ["worker_id", "shift_date"]
 DAY_SECONDS = 24 * 60 * 60
 
 
-def roster_days(roster: DataFrame) -> DataFrame:
-    """One row per (worker_id, shift_date); exported copies of a day count once."""
-    return roster.dropDuplicates(ROSTER_KEY)
+def roster_days(roster: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (worker_id, shift_date) with the given columns; exported copies of a day count once.
+
+    Rows equal in (worker_id, shift_date) are whole copies, so a distinct over
+    the key and the wanted columns is exact.  It runs as a hash aggregate with a
+    map-side partial step (a key-only dedupe would need sort-based aggregation
+    of every text column), and the scan reads only those columns.
+    """
+    if columns is None:
+        return roster.distinct()
+    return roster.select(*ROSTER_KEY, *[c for c in columns if c not in ROSTER_KEY]).distinct()
 
 
 def shift_kind(start_time, end_time):
@@ -26,7 +34,8 @@ def shift_classes(roster: DataFrame) -> DataFrame:
     """Day or night class and planned length in minutes of every roster day."""
     start, end = F.col("start_time"), F.col("end_time")
     length = end - start + F.when(start > end, F.lit(DAY_SECONDS)).otherwise(F.lit(0))
-    return roster_days(roster).select(
+    days = roster_days(roster, ["branch", "worker_name", "day_type", "start_time", "end_time"])
+    return days.select(
         "worker_id", "shift_date", "branch", "worker_name", "day_type",
         shift_kind(start, end).alias("shift"),
         (length / 60).cast("int").alias("shift_minutes"))
@@ -40,7 +49,7 @@ def clock_flags(roster: DataFrame, grace_minutes: int = 15) -> DataFrame:
     """
     late = clock_minutes(F.col("start_time"), F.col("login_time")) > grace_minutes
     early = clock_minutes(F.col("logout_time"), F.col("end_time")) > grace_minutes
-    return roster_days(roster).select(
+    return roster_days(roster, ["start_time", "end_time", "login_time", "logout_time"]).select(
         "worker_id", "shift_date",
         F.coalesce(late.cast("int"), F.lit(0)).alias("late_login"),
         F.coalesce(early.cast("int"), F.lit(0)).alias("early_logout"))
@@ -56,17 +65,18 @@ def duplicate_roster_rows(roster: DataFrame) -> DataFrame:
 
 def roster_name_variants(roster: DataFrame) -> DataFrame:
     """Workers whose roster name is spelt differently across days."""
+    # Sets per worker are bounded by its names and roster days; no Expand of every row per distinct count.
     names = roster.select("worker_id", "worker_name", "shift_date")
     return (names.groupBy("worker_id")
-            .agg(F.count_distinct("worker_name").alias("variants"),
-                 F.count_distinct(normalised_name(F.col("worker_name"))).alias("normalised_variants"),
-                 F.count_distinct("shift_date").alias("days"))
+            .agg(F.size(F.collect_set("worker_name")).cast("long").alias("variants"),
+                 F.size(F.collect_set(normalised_name(F.col("worker_name")))).cast("long").alias("normalised_variants"),
+                 F.size(F.collect_set("shift_date")).cast("long").alias("days"))
             .filter(F.col("variants") > 1))
 
 
 def attendance_reliability(roster: DataFrame) -> DataFrame:
     """Working days, absences, late logins and early logouts per worker over the whole roster."""
-    work = roster_days(roster).filter(F.col("day_type") == "work")
+    work = roster_days(roster, ["day_type", "login_status", "logout_status"]).filter(F.col("day_type") == "work")
     absent = F.col("login_status") == "absent"
     late = F.col("login_status") == "late"
     early = F.col("logout_status") == "early"
@@ -88,7 +98,7 @@ def headcount_vs_plan(roster: DataFrame, branch_plan: DataFrame) -> DataFrame:
     size is under the broadcast threshold and sort-merges otherwise.
     """
     # A roster day is unique per worker, so counting rows counts distinct workers.
-    days = roster_days(roster)
+    days = roster_days(roster, ["branch", "day_type", "login_status"])
     working = F.col("day_type") == "work"
     per_day = (days.groupBy("branch", "shift_date")
                .agg(F.count_if(working).alias("rostered"),

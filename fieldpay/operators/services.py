@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,20 @@ def service_stage_minutes(current: DataFrame) -> DataFrame:
                                                       F.col("arrived_at"), F.col("closed_at")))
 
 
+def may_land_in(start, end) -> Column:
+    """Tickets whose bonus work date can fall in ``start``..``end``: exact, and pushable to the scan.
+
+    The work date is the close date or the day before it, and a missing close
+    counts as midnight of the opening date, so only closes (or, unclosed,
+    openings) from ``start`` up to ``end + 1`` can land in the range.
+    """
+    lo = F.lit(start.isoformat()).cast("timestamp_ntz")
+    hi = F.lit((end + dt.timedelta(days=2)).isoformat()).cast("timestamp_ntz")
+    closed, opened = F.col("closed_at"), F.col("opened_at")
+    return ((closed.isNotNull() & (closed >= lo) & (closed < hi))
+            | (closed.isNull() & (opened >= lo) & (opened < hi)))
+
+
 def bonus_work_date(shift: Column, close_ts: Column, rules: BonusRules = DEFAULT_BONUS_RULES) -> Column:
     """Date of the close, moved back a day for night work closed before the cutoff hour."""
     early = (shift == "night") & (F.hour(close_ts) < rules.night_close_cutoff_hour)
@@ -58,7 +74,7 @@ def assign_services(current: DataFrame, roster: DataFrame, rules: BonusRules = D
     weight and the four stage durations.  The roster is deduplicated on its key
     first, so the left join never multiplies tickets.
     """
-    days = roster_days(roster).select(
+    days = roster_days(roster, ["branch", "worker_name", "day_type", "login_status", "start_time", "end_time"]).select(
         "worker_id", F.col("shift_date").alias("open_date"), F.lit(True).alias("roster_found"),
         F.col("branch").alias("roster_branch"), F.col("worker_name").alias("roster_name"),
         "day_type", "login_status", shift_kind(F.col("start_time"), F.col("end_time")).alias("shift"))

@@ -27,8 +27,10 @@ def current_tickets(tickets: DataFrame, columns: Sequence[str] | None = None) ->
 
 def late_status_corrections(tickets: DataFrame) -> DataFrame:
     """Tickets with two or more versions: first and current status and how late the last version came."""
-    per_id = tickets.groupBy("service_id").agg(
-        F.count_distinct("updated_at").alias("versions"),
+    # Copies share (service_id, updated_at) and so collapse here; each remaining row is one version.
+    versions = tickets.select("service_id", "updated_at", "status").distinct()
+    per_id = versions.groupBy("service_id").agg(
+        F.count(F.lit(1)).alias("versions"),
         F.min_by("status", "updated_at").alias("first_status"),
         F.max_by("status", "updated_at").alias("current_status"),
         F.min("updated_at").alias("_first_at"),
@@ -58,8 +60,10 @@ def ticket_quality_report(tickets: DataFrame) -> DataFrame:
               .withColumn("open_date", F.to_date("opened_at"))
               .groupBy("branch", "open_date", "service_id")
               .agg(F.sum(n).alias("raw_rows"),
+                   # Whole rows are distinct here and rows equal in (service_id, updated_at) are copies,
+                   # so each distinct row is one version.
                    F.count(F.lit(1)).alias("distinct_rows"),
-                   F.count_distinct("updated_at").alias("id_versions"),
+                   F.count(F.lit(1)).alias("id_versions"),
                    rows_where(F.col("closed_at").isNull()).alias("no_close"),
                    rows_where(F.col("worker_id").isNull()).alias("no_worker"),
                    rows_where(F.col("service_group").isNull()).alias("no_group"),

@@ -19,7 +19,7 @@ from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.plans.model import BonusModel, DAILY_BONUS_COLUMNS
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 from fieldpay.session import output_path
-from fieldpay.sources import sinks
+from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
 
@@ -29,33 +29,44 @@ def bonus_rules(excluded_workers=(), base_url: str | None = None) -> BonusRules:
 
 
 def model_for(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None,
-              share_current: bool = False) -> BonusModel:
+              share_current: bool = False, work_dates: tuple[dt.date, dt.date] | None = None,
+              current_path: str | None = None) -> BonusModel:
+    """The bonus model over a folder of tables.
+
+    ``current_path`` names a maintained current-ticket table (see
+    :func:`fieldpay.plans.pipelines.merge_ticket_versions`); without it the
+    current versions are derived from the raw ticket versions.
+    """
+    current = current_table.read_current(spark, current_path) if current_path else None
     return BonusModel(Tables.from_folder(spark, tables_dir), bonus_rules(excluded_workers, base_url),
-                      share_current=share_current)
+                      current_tickets=current, share_current=share_current, work_dates=work_dates)
 
 
 def daily_bonus(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None,
-                target: str | None = None) -> DataFrame:
+                target: str | None = None, current_path: str | None = None) -> DataFrame:
     """Build the daily bonus table, replace it whole (partitioned by work_date) and return it as stored."""
     target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True).daily_bonus()
+    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True,
+                      current_path=current_path).daily_bonus()
     sinks.replace_table(table, target, partition_by="work_date")
     return sinks.read_table(spark, target).select(*DAILY_BONUS_COLUMNS)
 
 
 def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date | str = "2025-10-01",
                          end: dt.date | str = "2025-10-15", excluded_workers=(), base_url: str | None = None,
-                         target: str | None = None) -> DataFrame:
-    """Recompute the bonus table from the whole input and replace only the work dates start..end.
+                         target: str | None = None, current_path: str | None = None) -> DataFrame:
+    """Recompute the bonus rows of work dates start..end from the whole input and replace only those partitions.
 
-    Night work closed early on ``end + 1`` and late corrections count, because
-    the model reads every ticket; only the written partitions are limited.
+    Every ticket version is read, so late corrections count; after the newest
+    version is chosen, only tickets closed from ``start`` through ``end + 1``
+    (or, never closed, opened then) can reach the range, so only they are
+    priced.  With a maintained current-ticket table that filter reaches the scan.
     """
     start, end = as_date(start), as_date(end)
     target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True).daily_bonus()
-    in_range = table.filter(F.col("work_date").between(F.lit(start), F.lit(end)))
-    sinks.replace_partitions(in_range, target, "work_date")
+    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
+                      current_path=current_path).daily_bonus()
+    sinks.replace_partitions(table, target, "work_date")
     return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
         *DAILY_BONUS_COLUMNS)
 

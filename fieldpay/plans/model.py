@@ -6,6 +6,7 @@ parts a job's output depends on, and identical sub-plans share their exchanges.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,6 +36,8 @@ class BonusModel:
     current_tickets: DataFrame | None = None
     # Store the derived current tickets once when several relations of one job read them.
     share_current: bool = False
+    # Build only these work dates (inclusive); tickets and trips that cannot reach them are skipped.
+    work_dates: tuple[dt.date, dt.date] | None = None
 
     @cached_property
     def current(self) -> DataFrame:
@@ -46,9 +49,12 @@ class BonusModel:
         in the shared folder instead of shuffling the raw table for each.
         """
         if self.current_tickets is not None:
-            return self.current_tickets.select(*services.TICKET_COLUMNS)
-        current = services.countable_current(self.tables.service_tickets)
-        return cut_lineage(current) if self.share_current else current
+            current = self.current_tickets.select(*services.TICKET_COLUMNS)
+        else:
+            current = services.countable_current(self.tables.service_tickets)
+        if self.work_dates is not None:
+            current = current.filter(services.may_land_in(*self.work_dates))
+        return cut_lineage(current) if self.share_current and self.current_tickets is None else current
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -61,7 +67,13 @@ class BonusModel:
 
     @cached_property
     def speed_flags(self) -> DataFrame:
-        return conduct.speed_day_flags(self.tables.trip_speeds, self.rules)
+        trips = self.tables.trip_speeds
+        if self.work_dates is not None:
+            start, end = self.work_dates
+            trips = trips.filter(
+                (F.col("started_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+                & (F.col("started_at") < F.lit((end + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")))
+        return conduct.speed_day_flags(trips, self.rules)
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -91,6 +103,8 @@ class BonusModel:
         enriched = (pricing.with_deeplink(self.priced, self.rules.base_url)
                     .join(attendance, ["worker_id", "work_date"], "left")
                     .join(metrics, ["branch", "work_date"], "left"))
+        if self.work_dates is not None:
+            enriched = enriched.filter(F.col("work_date").between(F.lit(self.work_dates[0]), F.lit(self.work_dates[1])))
         return enriched.select(*DAILY_BONUS_COLUMNS)
 
 
