@@ -46,7 +46,7 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def reference_date(override: str | None = None, lag_days: int = 2, zone: str = "America/Sao_Paulo",
+def reporting_day(override: str | None = None, lag_days: int = 2, zone: str = "America/Sao_Paulo",
                    now: dt.datetime | None = None) -> dt.date:
     """The reporting day: today in ``zone`` minus ``lag_days``; a valid ISO override wins, an invalid one is ignored."""
     if override:

@@ -125,7 +125,7 @@ def bonus_rule_what_if(spark: SparkSession, tables_dir: str, ladder=pricing.WHAT
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables, used by the tests.
+# Equivalent SQL (DuckDB dialect) over the input tables, used by the tests.
 
 # Elapsed whole minutes between two timestamps, truncated toward zero.
 _MIN = "CAST(trunc((epoch_us({b}) - epoch_us({a})) / 60000000.0) AS BIGINT)"

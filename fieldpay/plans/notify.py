@@ -1,4 +1,4 @@
-"""Statement, notification, outbox and daily-run jobs, with their reference SQL."""
+"""Statement, notification, outbox and daily-run jobs, with their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpay.functions.calendar import as_date, py_period_start, reference_date
+from fieldpay.functions.calendar import as_date, py_period_start, reporting_day
 from fieldpay.operators import notifications as notes
 from fieldpay.operators import penalties, staff as staff_ops
 from fieldpay.plans import daily, penalty
@@ -119,7 +119,7 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
        success outcome yet and append one outcome per attempted event.
     """
-    day = reference_date(str(day) if day is not None else None)
+    day = reporting_day(str(day) if day is not None else None)
     workspace = workspace or output_path(spark, "daily_run", tables_dir)
     bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
                                              f"{workspace}/outcomes")
@@ -149,7 +149,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _D = DEFAULT_DAY.isoformat()
 _NOTIFY_CTES = f"""{penalty.penalty_ctes(DEFAULT_DAY)},

@@ -1,4 +1,4 @@
-"""Half-month penalty jobs, the policies built on the penalty base, and their reference SQL."""
+"""Half-month penalty jobs, the policies built on the penalty base, and their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -149,7 +149,7 @@ def collective_gate(spark, tables_dir, min_on_time: float = 0.5, min_recovery: f
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _PERIOD = "strftime({d}, '%Y-%m') || CASE WHEN day({d}) <= 15 THEN '-Q1' ELSE '-Q2' END"
 

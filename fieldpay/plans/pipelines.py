@@ -45,7 +45,7 @@ def live_speed_alerts(spark: SparkSession, tables_dir: str, workspace: str | Non
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 
 

@@ -1,4 +1,4 @@
-"""Report, data-check, approximate-dashboard and risk jobs, with reference SQL where results are exact."""
+"""Report, data-check, approximate-dashboard and risk jobs, with equivalent SQL where results are exact."""
 
 from __future__ import annotations
 
@@ -107,7 +107,7 @@ def absence_risk_auc(spark, tables_dir, cutoff=DEFAULT_CUTOFF) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _CURDOCS = """curdocs AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY person_id, doc_type
@@ -236,7 +236,7 @@ SELECT worker_id, {_P('d')} AS period, count(*) FILTER (WHERE s96 = 1) AS speedi
   count(*) FILTER (WHERE s120 = 1) AS severe_days, max(top) AS top_speed
 FROM f GROUP BY ALL HAVING count(*) FILTER (WHERE s96 = 1) >= 3"""
 
-# Exact values the approximate jobs are checked against (not reference results: those are approximate).
+# Exact values the approximate jobs are checked against (the jobs themselves are approximate).
 EXACT_BRANCH_DAY_WORKERS_SQL = f"""WITH {daily.CURRENT_TICKETS_CTE}
 SELECT branch, CAST(opened_at AS DATE) AS open_date, count(DISTINCT worker_id) AS workers
 FROM cur WHERE worker_id IS NOT NULL AND branch IS NOT NULL GROUP BY ALL"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fieldpay.plans import daily, notify, penalty
-from tests.oracle import normalise
+from tests.sql_check import normalise
 
 
 def test_daily_run_delivers_once_and_resumes(spark, sf_small, tmp_path):

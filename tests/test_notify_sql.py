@@ -1,11 +1,11 @@
-"""Statements, events, messages and run counts checked against reference SQL over the sf0.01 tables."""
+"""Statements, events, messages and run counts checked against equivalent SQL over the sf0.01 tables."""
 
 import json
 
 import pytest
 
 from fieldpay.plans import notify
-from tests.oracle import assert_same, run_sql
+from tests.sql_check import assert_same, run_sql
 
 CASES = [
     ("eligible_employees", notify.eligible_employees, notify.ELIGIBLE_EMPLOYEES_SQL),
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, job, sql):
+def test_matches_equivalent_sql(spark, sf_small, name, job, sql):
     assert assert_same(job(spark, sf_small), sf_small, sql) > 0
 
 

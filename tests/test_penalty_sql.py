@@ -1,9 +1,9 @@
-"""Penalty ledger, its parts and the policies checked against reference SQL over the sf0.01 tables."""
+"""Penalty ledger, its parts and the policies checked against equivalent SQL over the sf0.01 tables."""
 
 import pytest
 
 from fieldpay.plans import penalty
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     ("period_base", penalty.period_base, penalty.PERIOD_BASE_SQL),
@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, job, sql):
+def test_matches_equivalent_sql(spark, sf_small, name, job, sql):
     assert assert_same(job(spark, sf_small), sf_small, sql) >= 0

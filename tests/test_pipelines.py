@@ -1,4 +1,4 @@
-"""Ingestion, version merge and streaming boards: reference SQL, reruns, batch order and restarts."""
+"""Ingestion, version merge and streaming boards: equivalent SQL, reruns, batch order and restarts."""
 
 import json
 
@@ -10,10 +10,10 @@ from fieldpay.plans import pipelines
 from fieldpay.sources import current_table, ingest
 from fieldpay.sources.tables import Tables, table_path
 from fieldpay.streaming import live
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
-def test_ingest_matches_reference_sql(spark, sf_small, tmp_path):
+def test_ingest_matches_equivalent_sql(spark, sf_small, tmp_path):
     clean = pipelines.ingest_service_tickets(spark, sf_small, str(tmp_path / "clean"), str(tmp_path / "bad"))
     assert assert_same(clean, sf_small, pipelines.INGEST_SERVICE_TICKETS_SQL) > 0
     assert spark.read.parquet(str(tmp_path / "bad")).count() == 0
@@ -39,7 +39,7 @@ def test_ingest_quarantines_rows_that_break_the_schema(spark, tmp_path):
     assert reasons == ["missing service_id", "record does not fit the declared schema"]
 
 
-def test_merge_matches_reference_and_is_idempotent(spark, sf_small, tmp_path):
+def test_merge_matches_sql_and_is_idempotent(spark, sf_small, tmp_path):
     target = str(tmp_path / "current")
     first = pipelines.merge_ticket_versions(spark, sf_small, target)
     assert assert_same(first, sf_small, pipelines.MERGE_TICKET_VERSIONS_SQL) > 0

@@ -1,9 +1,9 @@
-"""Reports and data checks against reference SQL; approximate dashboards against exact values."""
+"""Reports and data checks against equivalent SQL; approximate dashboards against exact values."""
 
 import pytest
 
 from fieldpay.plans import reporting
-from tests.oracle import assert_same, run_sql
+from tests.sql_check import assert_same, run_sql
 
 CASES = [
     ("submission_rate", reporting.submission_rate, reporting.SUBMISSION_RATE_SQL),
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, job, sql):
+def test_matches_equivalent_sql(spark, sf_small, name, job, sql):
     assert assert_same(job(spark, sf_small), sf_small, sql) >= 0
 
 

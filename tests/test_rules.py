@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fieldpay.functions.calendar import period_id, reference_date
+from fieldpay.functions.calendar import period_id, reporting_day
 from fieldpay.operators import penalties, roster
 from fieldpay.plans.model import BonusModel
 from fieldpay.rules import PenaltyRules
@@ -103,11 +103,11 @@ def test_half_month_ids(spark):
     assert [r.p for r in df.select(period_id(F.col("d")).alias("p")).collect()] == ["2024-02-Q1", "2024-02-Q2"]
 
 
-def test_reference_date_override_and_lag():
+def test_reporting_day_override_and_lag():
     now = dt.datetime(2025, 11, 2, 2, 0, tzinfo=dt.timezone.utc)  # 23:00 on Nov 1 in São Paulo
-    assert reference_date(None, now=now) == dt.date(2025, 10, 30)
-    assert reference_date("2025-10-15", now=now) == dt.date(2025, 10, 15)
-    assert reference_date("not a date", now=now) == dt.date(2025, 10, 30)
+    assert reporting_day(None, now=now) == dt.date(2025, 10, 30)
+    assert reporting_day("2025-10-15", now=now) == dt.date(2025, 10, 15)
+    assert reporting_day("not a date", now=now) == dt.date(2025, 10, 30)
 
 
 # Penalty scenario: one worker's half month with bonuses 100 (a speeding day), 70 and 40.
