@@ -93,3 +93,24 @@ def test_live_speed_alerts_once_per_key(spark, sf_small, tmp_path):
     assert assert_same(alerts, sf_small, pipelines.LIVE_SPEED_ALERTS_SQL) > 0
     log = spark.read.parquet(ws + "/speed_alert_log")
     assert log.count() == log.select("worker_id", "trip_date", "level").distinct().count() == alerts.count()
+
+
+def test_live_boards_resume_after_a_stop(spark, sf_small, tmp_path):
+    """Files that land after a stop are picked up by the restarted stream; nothing is lost or counted twice."""
+    full = _landing(spark, sf_small, tmp_path, "service_tickets", 4)
+    partial = tmp_path / "landing_partial"
+    partial.mkdir()
+    files = sorted((tmp_path / "landing_service_tickets").iterdir())
+    for f in files[:2]:
+        (partial / f.name).write_bytes(f.read_bytes())
+    roster = Tables.from_folder(spark, sf_small).shift_roster
+    ws = str(tmp_path / "ws")
+    live.live_worker_points(spark, str(partial), roster, ws, max_files_per_trigger=1)
+    live.live_branch_counts(spark, str(partial), ws + "_counts", max_files_per_trigger=1)
+    for f in files[2:]:
+        (partial / f.name).write_bytes(f.read_bytes())
+    points = live.live_worker_points(spark, str(partial), roster, ws, max_files_per_trigger=1)
+    counts = live.live_branch_counts(spark, str(partial), ws + "_counts", max_files_per_trigger=1)
+    assert full
+    assert assert_same(points, sf_small, pipelines.LIVE_WORKER_POINTS_SQL) > 0
+    assert assert_same(counts, sf_small, pipelines.LIVE_BRANCH_COUNTS_SQL) > 0
