@@ -191,3 +191,21 @@ def test_losses_never_exceed_the_base_and_kinds_exclude_each_other(spark, sf_sma
     base = plan.base.groupBy("worker_id", "period").agg(F.sum("final_bonus").alias("base"))
     bad = per_worker.join(base, ["worker_id", "period"]).filter((F.col("lost") > F.col("base") + 1e-9) | (F.col("kinds") > 1))
     assert led.count() > 0 and bad.count() == 0
+
+
+def test_message_template_escapes_values_and_keeps_other_text(spark):
+    from fieldpay.operators.notifications import render_template
+    # Made-up event values with characters that must be escaped.
+    df = spark.createDataFrame([("Zé <b>", "BR&1", None, 7, "10.00", "Sim", "Não", "O'Neil \"x\"")],
+                               "first_name string, branch string, date_text string, quantity int, bonus_text string, "
+                               "speeding_text string, late_text string, early_text string")
+    template = "Olá {first_name} @ {branch} [{date_text}] {quantity}/{bonus_text} {unknown} {speeding_text}{early_text}"
+    [row] = df.select(render_template(template).alias("m")).collect()
+    assert row.m == ("Olá Zé &lt;b&gt; @ BR&amp;1 [] 7/10.00 {unknown} Sim"
+                     "O&#x27;Neil &quot;x&quot;")
+
+
+def test_money_text_has_two_decimals_without_grouping(spark):
+    from fieldpay.functions.text import money_text
+    df = spark.createDataFrame([(137.5,), (1234567.0,), (0.0,)], "x double")
+    assert [r.t for r in df.select(money_text(F.col("x")).alias("t")).collect()] == ["137.50", "1234567.00", "0.00"]
