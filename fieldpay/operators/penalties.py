@@ -8,7 +8,6 @@ at once (``as_of`` None) with the same operators.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -11,11 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldpay.functions.calendar import as_date
 from fieldpay.operators import conduct, pricing, roster, services
-from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.plans.model import BonusModel, DAILY_BONUS_COLUMNS
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 from fieldpay.session import output_path

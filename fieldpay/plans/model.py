@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpay.operators import branches, conduct, pricing, services
-from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 from fieldpay.session import cut_lineage
 from fieldpay.sources.tables import Tables
@@ -107,6 +106,3 @@ class BonusModel:
             enriched = enriched.filter(F.col("work_date").between(F.lit(self.work_dates[0]), F.lit(self.work_dates[1])))
         return enriched.select(*DAILY_BONUS_COLUMNS)
 
-
-def worker_day_rows(model: BonusModel, columns: list[str]) -> DataFrame:
-    return model.priced.select(*WORKER_DAY_KEY, *columns)

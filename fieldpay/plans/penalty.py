@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpay.functions.calendar import as_date, py_period_start
+from fieldpay.functions.calendar import as_date, period_id, py_period_start
 from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
@@ -48,11 +48,7 @@ class PenaltyPlan:
 def plan_for(spark: SparkSession, tables_dir: str, as_of, excluded_managers=("Pilot Region",),
              base: str = "final_bonus") -> PenaltyPlan:
     model = daily.model_for(spark, tables_dir)
-    return PenaltyPlan(model, None if as_of is None else as_of_date(as_of), penalty_rules(excluded_managers, base))
-
-
-def as_of_date(value) -> dt.date:
-    return as_date(value)
+    return PenaltyPlan(model, None if as_of is None else as_date(as_of), penalty_rules(excluded_managers, base))
 
 
 def period_base(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
@@ -64,7 +60,7 @@ def gated_branches(spark, tables_dir, excluded_managers=("Pilot Region",)) -> Da
 
 
 def infractions(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return penalties.infractions(Tables.from_folder(spark, tables_dir).shift_roster, as_of_date(as_of))
+    return penalties.infractions(Tables.from_folder(spark, tables_dir).shift_roster, as_date(as_of))
 
 
 def penalty_offenders(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
@@ -133,10 +129,9 @@ def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_man
     statement = policies.worker_period_statement(plan.base, plan.summary(), charges)
     target = target or output_path(spark, "worker_period_statement", tables_dir)
     sinks.replace_partitions(statement, target, "period")
-    period = penalties.period_id(F.lit(plan.as_of)) if plan.as_of else None
     stored = sinks.read_table(spark, target)
-    if period is not None:
-        stored = stored.filter(F.col("period") == period)
+    if plan.as_of is not None:
+        stored = stored.filter(F.col("period") == period_id(F.lit(plan.as_of)))
     return stored.select("worker_id", "period", "days", "paid_days", "gross", "speeding_forfeit", "absence_loss",
                          "lateness_loss", "tool_charges", "net")
 

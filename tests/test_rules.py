@@ -11,7 +11,7 @@ from fieldpay.functions.calendar import period_id, reporting_day
 from fieldpay.operators import penalties, roster
 from fieldpay.plans.model import BonusModel
 from fieldpay.rules import PenaltyRules
-from tests.builders import DAY, roster_row, tables, ticket, trip
+from tests.builders import roster_row, tables, ticket, trip
 
 
 def price(spark, tickets, vehicle_rows=None, trips=()):
