@@ -3,8 +3,14 @@
 Each stored row is the newest version of its service_id plus the set of
 version times seen for it.  A merge keeps the newer of the stored and the
 incoming version and unions the version sets, so merging a batch twice, or
-batches in any order, gives the same table.  The table is partitioned into
-hash buckets of service_id and a merge rewrites only the buckets it touches.
+batches in any order, gives the same table.
+
+The table is partitioned by the month a ticket was opened.  New versions
+concern recent tickets, so a daily merge rewrites one or two month partitions,
+not the table: the stored ids of the batch are looked up through the id column
+alone, and only the months holding them or receiving new rows are rewritten.
+Rows are sorted by close time inside each file, so date-bounded readers skip
+row groups.
 """
 
 from __future__ import annotations
@@ -15,14 +21,13 @@ from pyspark.sql import functions as F
 from fieldpay.session import cut_lineage
 from fieldpay.sources import schemas, sinks
 
-# Hash buckets of service_id; fixed for the life of a table.
-TICKET_BUCKETS = 64
 TICKET_COLUMNS = schemas.SERVICE_TICKETS.names
 CURRENT_COLUMNS = [*TICKET_COLUMNS, "version_count"]
+PARTITION = "open_month"
 
 
-def bucket_of(service_id) -> F.Column:
-    return F.pmod(F.xxhash64(service_id), F.lit(TICKET_BUCKETS)).cast("int")
+def open_month(opened_at) -> F.Column:
+    return F.date_format(opened_at, "yyyy-MM")
 
 
 def latest_versions(batch: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def latest_versions(batch: DataFrame) -> DataFrame:
     latest = (batch.select(*TICKET_COLUMNS).withColumn("_rank", F.row_number().over(newest_first))
               .filter(F.col("_rank") == 1).drop("_rank"))
     seen = batch.groupBy("service_id").agg(F.collect_set("updated_at").alias("seen_versions"))
-    return latest.join(seen, "service_id").withColumn("bucket", bucket_of(F.col("service_id")))
+    return latest.join(seen, "service_id")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,26 +46,34 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Upsert ``batch`` into the current-ticket table at ``target``; returns the rows that were rewritten."""
-    incoming = latest_versions(batch)
+    """Upsert ``batch`` into the current-ticket table at ``target``; returns the rewritten partitions' rows."""
+    incoming = cut_lineage(latest_versions(batch).withColumn(PARTITION, open_month(F.col("opened_at"))))
+    months = incoming.select(PARTITION)
     if table_exists(spark, target):
-        stored = sinks.read_table(spark, target)
-        touched = incoming.select("bucket").distinct()
-        existing = stored.join(touched, "bucket", "left_semi")
+        stored = _stored(spark, target)
+        ids = incoming.select("service_id")
+        months = (stored.select("service_id", PARTITION).join(ids, "service_id", "left_semi").select(PARTITION)
+                  .unionByName(months))
+        months = months.distinct()
+        existing = stored.join(months, PARTITION, "left_semi")
         merged = _combine(existing, incoming)
     else:
         merged = incoming
-    # The merge reads the table it replaces, so materialise it before the write.
-    merged = cut_lineage(merged.select(*TICKET_COLUMNS, "seen_versions", "bucket"))
-    sinks.replace_partitions(merged, target, "bucket")
+        months = months.distinct()
+    # One empty marker row per rewritten month, so a month whose tickets all moved away is still replaced.
+    markers = months.select(*[F.lit(None).cast(schemas.SERVICE_TICKETS[c].dataType).alias(c) for c in TICKET_COLUMNS],
+                            F.lit(None).cast("array<timestamp_ntz>").alias("seen_versions"), PARTITION)
+    # The merge reads the partitions it replaces, so materialise it before the write.
+    merged = cut_lineage(merged.select(*TICKET_COLUMNS, "seen_versions", PARTITION).unionByName(markers))
+    sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
     return merged
 
 
 def _combine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     e = existing.select("service_id", F.struct(*[F.col(c) for c in TICKET_COLUMNS]).alias("_e"),
-                        F.col("seen_versions").alias("_e_seen"), F.col("bucket").alias("_e_bucket"))
+                        F.col("seen_versions").alias("_e_seen"))
     i = incoming.select("service_id", F.struct(*[F.col(c) for c in TICKET_COLUMNS]).alias("_i"),
-                        F.col("seen_versions").alias("_i_seen"), F.col("bucket").alias("_i_bucket"))
+                        F.col("seen_versions").alias("_i_seen"))
     joined = e.join(i, "service_id", "full_outer")
     take_incoming = F.col("_e").isNull() | (F.col("_i").isNotNull()
                                              & (F.col("_i.updated_at") >= F.col("_e.updated_at")))
@@ -68,12 +81,16 @@ def _combine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     both = F.col("_e_seen").isNotNull() & F.col("_i_seen").isNotNull()
     seen = F.array_sort(F.when(both, F.array_union("_e_seen", "_i_seen"))
                         .otherwise(F.coalesce(F.col("_e_seen"), F.col("_i_seen"))))
-    return joined.select(chosen.alias("_row"), seen.alias("seen_versions"),
-                         F.coalesce(F.col("_i_bucket"), F.col("_e_bucket")).alias("bucket")) \
-        .select("_row.*", "seen_versions", "bucket")
+    return (joined.select(chosen.alias("_row"), seen.alias("seen_versions"))
+            .select("_row.*", "seen_versions")
+            .withColumn(PARTITION, open_month(F.col("opened_at"))))
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    return sinks.read_table(spark, target).filter(F.col("service_id").isNotNull())
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The current-ticket table with each id's number of distinct versions seen."""
-    return sinks.read_table(spark, target).select(
+    return _stored(spark, target).select(
         *TICKET_COLUMNS, F.size("seen_versions").cast("long").alias("version_count"))

@@ -21,15 +21,20 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
         df.write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_within: str | None = None) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay as they are.
 
     Spark stages the new files and swaps each partition folder in when the job
     commits, so repeating or resuming the write leaves the same table.  The
     rebalance hint lets adaptive execution size the write tasks per partition
     value: small dates share a file, a large one is split across tasks.
+    ``sort_within`` orders rows inside each file so readers filtering on that
+    column skip row groups.
     """
-    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    df = df.hint("rebalance", partition_by)
+    if sort_within:
+        df = df.sortWithinPartitions(partition_by, sort_within)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 

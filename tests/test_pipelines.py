@@ -113,3 +113,17 @@ def test_live_boards_resume_after_a_stop(spark, sf_small, tmp_path):
     assert full
     assert assert_same(points, sf_small, pipelines.LIVE_WORKER_POINTS_SQL) > 0
     assert assert_same(counts, sf_small, pipelines.LIVE_BRANCH_COUNTS_SQL) > 0
+
+
+def test_merge_moves_a_ticket_whose_opening_month_changes(spark, tmp_path):
+    import datetime as dt
+
+    from tests.builders import tables, ticket
+
+    first = ticket(service_id=99, opened=dt.datetime(2025, 9, 30, 23, 0), updated=dt.datetime(2025, 10, 1, 1, 0))
+    corrected = ticket(service_id=99, opened=dt.datetime(2025, 10, 1, 0, 5), updated=dt.datetime(2025, 10, 2, 8, 0))
+    target = str(tmp_path / "current")
+    current_table.merge_versions(spark, tables(spark, tickets=[corrected]).service_tickets, target)
+    current_table.merge_versions(spark, tables(spark, tickets=[first]).service_tickets, target)
+    rows = current_table.read_current(spark, target).collect()
+    assert [(r.service_id, r.opened_at, r.version_count) for r in rows] == [(99, corrected[9], 2)]
