@@ -107,12 +107,14 @@ def write_outbox(spark, tables_dir, day=DEFAULT_DAY, event_name=notes.DEFAULT_EV
 def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None, send: Callable | bool = False,
               event_name=notes.DEFAULT_EVENT_NAME, base_url=DEFAULT_BASE_URL, source=notes.DEFAULT_SOURCE,
               provider=notes.DEFAULT_PROVIDER, excluded_managers=("Pilot Region",), event_time: str | None = None,
-              workspace: str | None = None, retry_wait_seconds: float = 2.0, delivery_tasks: int = 3) -> DataFrame:
+              workspace: str | None = None, retry_wait_seconds: float = 2.0, delivery_tasks: int = 3,
+              current_path: str | None = None) -> DataFrame:
     """The end-to-end daily job.
 
     1. Rebuild the bonus table for the half month of ``day`` up to ``day`` (only
        those work_date partitions are replaced) and read it back, which also
-       cuts the lineage.
+       cuts the lineage.  With ``current_path`` (a maintained current-ticket
+       table) only tickets that can reach those dates are read.
     2. Build the day's statements; when there are none, stop: nothing is written.
     3. Build penalties for the half month of ``day`` and the events; replace the
        day's outbox partition.
@@ -124,7 +126,8 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
                                              f"{workspace}/outcomes")
     start = py_period_start(day)
-    stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path)
+    stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path,
+                                        current_path=current_path)
     run = DayRun(Tables.from_folder(spark, tables_dir), stored, day, event_name, base_url, excluded_managers,
                  event_time)
     if run.statements().isEmpty():

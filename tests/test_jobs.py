@@ -103,3 +103,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(shift_date), EqualTo(shift_date," in plan
     roster_scan = [line for line in plan.splitlines() if "shift_roster" in line and "ReadSchema" in line]
     assert roster_scan and all("worker_name" not in line for line in roster_scan)
+
+
+def test_backfill_from_a_maintained_current_table(spark, sf_small, tmp_path):
+    from fieldpay.plans import pipelines
+
+    current = str(tmp_path / "current")
+    pipelines.merge_ticket_versions(spark, sf_small, target=current)
+    from_raw = daily.daily_bonus_backfill(spark, sf_small, "2025-10-01", "2025-10-15", target=str(tmp_path / "a"))
+    from_table = daily.daily_bonus_backfill(spark, sf_small, "2025-10-01", "2025-10-15", target=str(tmp_path / "b"),
+                                            current_path=current)
+    assert normalise(from_raw.collect()) == normalise(from_table.collect())
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "work_date" in plan
