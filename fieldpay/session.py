@@ -24,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Version of the stored table layouts; a layout change gets fresh folders instead of meeting old files.
+TABLE_LAYOUT = 2
+
+
 def output_path(spark: SparkSession, table: str, source: str) -> str:
     """Folder for a table derived from ``source``, below the shared folder.
 
@@ -32,7 +36,7 @@ def output_path(spark: SparkSession, table: str, source: str) -> str:
     replaces its own.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/fieldpay/{tag}/{table}"
+    return f"{shared_dir(spark)}/fieldpay/layout-{TABLE_LAYOUT}/{tag}/{table}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -47,24 +47,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Upsert ``batch`` into the current-ticket table at ``target``; returns the rewritten partitions' rows."""
-    incoming = cut_lineage(latest_versions(batch).withColumn(PARTITION, open_month(F.col("opened_at"))))
-    months = incoming.select(PARTITION)
-    if table_exists(spark, target):
+    incoming = latest_versions(batch).withColumn(PARTITION, open_month(F.col("opened_at")))
+    # Months of every batch row: a superset of the incoming newest versions' months, read by a cheap scan.
+    months = batch.select(open_month(F.col("opened_at")).alias(PARTITION))
+    exists = table_exists(spark, target)
+    if exists:
         stored = _stored(spark, target)
-        ids = incoming.select("service_id")
-        months = (stored.select("service_id", PARTITION).join(ids, "service_id", "left_semi").select(PARTITION)
-                  .unionByName(months))
+        if PARTITION not in stored.columns:
+            raise ValueError(f"{target} is not a current-ticket table partitioned by {PARTITION}")
+        ids = batch.select("service_id")
+        months = stored.select("service_id", PARTITION).join(ids, "service_id", "left_semi").select(PARTITION) \
+            .unionByName(months)
         months = months.distinct()
-        existing = stored.join(months, PARTITION, "left_semi")
-        merged = _combine(existing, incoming)
+        merged = _combine(stored.join(months, PARTITION, "left_semi"), incoming)
     else:
-        merged = incoming
         months = months.distinct()
+        merged = incoming
     # One empty marker row per rewritten month, so a month whose tickets all moved away is still replaced.
     markers = months.select(*[F.lit(None).cast(schemas.SERVICE_TICKETS[c].dataType).alias(c) for c in TICKET_COLUMNS],
                             F.lit(None).cast("array<timestamp_ntz>").alias("seen_versions"), PARTITION)
-    # The merge reads the partitions it replaces, so materialise it before the write.
-    merged = cut_lineage(merged.select(*TICKET_COLUMNS, "seen_versions", PARTITION).unionByName(markers))
+    merged = merged.select(*TICKET_COLUMNS, "seen_versions", PARTITION).unionByName(markers)
+    if exists:
+        # The merge reads the partitions it replaces, so materialise it before the write.
+        merged = cut_lineage(merged)
     sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
     return merged
 
