@@ -11,13 +11,15 @@ from fieldpay.sources import schemas
 from fieldpay.sources.tables import Tables
 
 _ids = itertools.count(1)
+_AFTER_30_MINUTES = object()
 DAY = dt.date(2025, 9, 10)
 
 
-def ticket(worker_id=1, group=1, stype=1, status=3, vehicle="car", swap=0, recovery=0, opened=None, closed=None,
+def ticket(worker_id=1, group=1, stype=1, status=3, vehicle="car", swap=0, recovery=0, opened=None,
+           closed=_AFTER_30_MINUTES,
            updated=None, branch="BR1", dispatched=None, arrived=None, service_id=None):
     opened = opened or dt.datetime(2025, 9, 10, 10, 0)
-    closed = closed if closed is not None else opened + dt.timedelta(minutes=30)
+    closed = opened + dt.timedelta(minutes=30) if closed is _AFTER_30_MINUTES else closed
     return (service_id or next(_ids), worker_id, branch, group, stype, status, vehicle, swap, recovery, opened,
             dispatched, arrived, closed, updated or opened + dt.timedelta(hours=1), None)
 
