@@ -16,7 +16,7 @@ from fieldpay.functions.calendar import as_date
 from fieldpay.operators import conduct, pricing, roster, services
 from fieldpay.plans.model import BonusModel, DAILY_BONUS_COLUMNS
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
-from fieldpay.session import output_path
+from fieldpay.session import output_path, stage_scope
 from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
@@ -43,11 +43,12 @@ def model_for(spark: SparkSession, tables_dir: str, excluded_workers=(), base_ur
 def daily_bonus(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None,
                 target: str | None = None, current_path: str | None = None) -> DataFrame:
     """Build the daily bonus table, replace it whole (partitioned by work_date) and return it as stored."""
-    target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True,
-                      current_path=current_path).daily_bonus()
-    sinks.replace_table(table, target, partition_by="work_date")
-    return sinks.read_table(spark, target).select(*DAILY_BONUS_COLUMNS)
+    with stage_scope(spark):
+        target = target or output_path(spark, "daily_bonus", tables_dir)
+        table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True,
+                          current_path=current_path).daily_bonus()
+        sinks.replace_table(table, target, partition_by="work_date")
+        return sinks.read_table(spark, target).select(*DAILY_BONUS_COLUMNS)
 
 
 def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date | str = "2025-10-01",
@@ -60,13 +61,14 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
     (or, never closed, opened then) can reach the range, so only they are
     priced.  With a maintained current-ticket table that filter reaches the scan.
     """
-    start, end = as_date(start), as_date(end)
-    target = target or output_path(spark, "daily_bonus", tables_dir)
-    table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
-                      current_path=current_path).daily_bonus()
-    sinks.replace_partitions(table, target, "work_date")
-    return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
-        *DAILY_BONUS_COLUMNS)
+    with stage_scope(spark):
+        start, end = as_date(start), as_date(end)
+        target = target or output_path(spark, "daily_bonus", tables_dir)
+        table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
+                          current_path=current_path).daily_bonus()
+        sinks.replace_partitions(table, target, "work_date")
+        return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
+            *DAILY_BONUS_COLUMNS)
 
 
 def shift_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

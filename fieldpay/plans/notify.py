@@ -12,8 +12,8 @@ from fieldpay.functions.calendar import as_date, py_period_start, reporting_day
 from fieldpay.operators import notifications as notes
 from fieldpay.operators import penalties, staff as staff_ops
 from fieldpay.plans import daily, penalty
-from fieldpay.session import cut_lineage, output_path
-from fieldpay.sources import sinks
+from fieldpay.session import cut_lineage, output_path, stage_scope
+from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2025, 10, 30)
@@ -97,11 +97,12 @@ def write_outbox(spark, tables_dir, day=DEFAULT_DAY, event_name=notes.DEFAULT_EV
                  source=notes.DEFAULT_SOURCE, provider=notes.DEFAULT_PROVIDER, event_time: str | None = None,
                  target: str | None = None) -> DataFrame:
     """Persist the day's events as JSON payloads with stable keys, replacing that day's partition."""
-    run = day_run(spark, tables_dir, day, event_name=event_name, base_url=base_url, event_time=event_time)
-    target = target or output_path(spark, "outbox", tables_dir)
-    rows = notes.outbox_rows(run.events(), run.day, event_name, source, provider)
-    sinks.replace_partitions(rows, target, "day")
-    return sinks.read_date_range(spark, target, "day", run.day, run.day).select(*notes.OUTBOX_COLUMNS)
+    with stage_scope(spark):
+        run = day_run(spark, tables_dir, day, event_name=event_name, base_url=base_url, event_time=event_time)
+        target = target or output_path(spark, "outbox", tables_dir)
+        rows = notes.outbox_rows(run.events(), run.day, event_name, source, provider)
+        sinks.replace_partitions(rows, target, "day")
+        return sinks.read_date_range(spark, target, "day", run.day, run.day).select(*notes.OUTBOX_COLUMNS)
 
 
 def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None, send: Callable | bool = False,
@@ -121,34 +122,29 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
        success outcome yet and append one outcome per attempted event.
     """
-    day = reporting_day(str(day) if day is not None else None)
-    workspace = workspace or output_path(spark, "daily_run", tables_dir)
-    bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
-                                             f"{workspace}/outcomes")
-    start = py_period_start(day)
-    stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path,
-                                        current_path=current_path)
-    run = DayRun(Tables.from_folder(spark, tables_dir), stored, day, event_name, base_url, excluded_managers,
-                 event_time)
-    if run.statements().isEmpty():
-        return spark.createDataFrame([], notes.OUTBOX_COLUMNS_SCHEMA)
-    rows = notes.outbox_rows(run.events(), day, event_name, source, provider)
-    sinks.replace_partitions(rows, outbox_path, "day")
-    outbox = sinks.read_date_range(spark, outbox_path, "day", day, day).select(*notes.OUTBOX_COLUMNS)
-    if callable(send):
-        pending = outbox
-        if _exists(spark, outcome_path):
-            done = sinks.read_table(spark, outcome_path).filter(F.col("success")).select("event_key")
-            pending = outbox.join(done, "event_key", "left_anti")
-        outcomes = notes.deliver(pending, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
-        outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
-    return outbox
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    with stage_scope(spark):
+        day = reporting_day(str(day) if day is not None else None)
+        workspace = workspace or output_path(spark, "daily_run", tables_dir)
+        bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
+                                                 f"{workspace}/outcomes")
+        start = py_period_start(day)
+        stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path,
+                                            current_path=current_path)
+        run = DayRun(Tables.from_folder(spark, tables_dir), stored, day, event_name, base_url, excluded_managers,
+                     event_time)
+        if run.statements().isEmpty():
+            return spark.createDataFrame([], notes.OUTBOX_COLUMNS_SCHEMA)
+        rows = notes.outbox_rows(run.events(), day, event_name, source, provider)
+        sinks.replace_partitions(rows, outbox_path, "day")
+        outbox = sinks.read_date_range(spark, outbox_path, "day", day, day).select(*notes.OUTBOX_COLUMNS)
+        if callable(send):
+            pending = outbox
+            if current_table.table_exists(spark, outcome_path):
+                done = sinks.read_table(spark, outcome_path).filter(F.col("success")).select("event_key")
+                pending = outbox.join(done, "event_key", "left_anti")
+            outcomes = notes.deliver(pending, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
+            outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
+        return outbox
 
 
 # ---------------------------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
 from fieldpay.rules import PenaltyRules
-from fieldpay.session import cut_lineage, output_path
+from fieldpay.session import cut_lineage, output_path, stage_scope
 from fieldpay.sources import sinks
 from fieldpay.sources.tables import Tables
 
@@ -105,10 +105,11 @@ def penalties_all_periods(spark, tables_dir, excluded_managers=("Pilot Region",)
     Each period is evaluated in full (as of its last day).  Partitions are
     replaced one by one, so rerunning a period replaces only that period.
     """
-    target = target or output_path(spark, "penalty_ledger", tables_dir)
-    ledger = plan_for(spark, tables_dir, None, excluded_managers, base).ledger()
-    sinks.replace_partitions(ledger, target, "period")
-    return sinks.read_table(spark, target).select(*LEDGER_COLUMNS)
+    with stage_scope(spark):
+        target = target or output_path(spark, "penalty_ledger", tables_dir)
+        ledger = plan_for(spark, tables_dir, None, excluded_managers, base).ledger()
+        sinks.replace_partitions(ledger, target, "period")
+        return sinks.read_table(spark, target).select(*LEDGER_COLUMNS)
 
 
 def severe_speed_forfeiture(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
@@ -124,16 +125,17 @@ def tool_deductions(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("
 def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                             target: str | None = None) -> DataFrame:
     """Payroll statement per worker and half month, written partitioned by period as a payroll export."""
-    plan = plan_for(spark, tables_dir, as_of, excluded_managers)
-    charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
-    statement = policies.worker_period_statement(plan.base, plan.summary(), charges)
-    target = target or output_path(spark, "worker_period_statement", tables_dir)
-    sinks.replace_partitions(statement, target, "period")
-    stored = sinks.read_table(spark, target)
-    if plan.as_of is not None:
-        stored = stored.filter(F.col("period") == period_id(F.lit(plan.as_of)))
-    return stored.select("worker_id", "period", "days", "paid_days", "gross", "speeding_forfeit", "absence_loss",
-                         "lateness_loss", "tool_charges", "net")
+    with stage_scope(spark):
+        plan = plan_for(spark, tables_dir, as_of, excluded_managers)
+        charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
+        statement = policies.worker_period_statement(plan.base, plan.summary(), charges)
+        target = target or output_path(spark, "worker_period_statement", tables_dir)
+        sinks.replace_partitions(statement, target, "period")
+        stored = sinks.read_table(spark, target)
+        if plan.as_of is not None:
+            stored = stored.filter(F.col("period") == period_id(F.lit(plan.as_of)))
+        return stored.select("worker_id", "period", "days", "paid_days", "gross", "speeding_forfeit", "absence_loss",
+                             "lateness_loss", "tool_charges", "net")
 
 
 def collective_gate(spark, tables_dir, min_on_time: float = 0.5, min_recovery: float = 0.05,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpay.plans import daily as _daily
-from fieldpay.session import output_path
+from fieldpay.session import output_path, stage_scope
 from fieldpay.sources import current_table, ingest
 from fieldpay.sources.tables import Tables, table_path
 from fieldpay.streaming import live
@@ -24,7 +24,8 @@ def merge_ticket_versions(spark: SparkSession, tables_dir: str, target: str | No
     """Upsert every exported ticket version into the current-ticket table and return the table."""
     target = target or output_path(spark, "current_tickets", tables_dir)
     batch = Tables.from_folder(spark, tables_dir).service_tickets
-    current_table.merge_versions(spark, batch, target)
+    with stage_scope(spark):
+        current_table.merge_versions(spark, batch, target)
     return current_table.read_current(spark, target)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import hashlib
 import uuid
 
@@ -39,6 +41,31 @@ def output_path(spark: SparkSession, table: str, source: str) -> str:
     return f"{shared_dir(spark)}/fieldpay/layout-{TABLE_LAYOUT}/{tag}/{table}"
 
 
+# Stage folders written by cut_lineage inside the innermost active ``stage_scope``.
+_STAGES: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("fieldpay_stages", default=None)
+
+
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession):
+    """Delete, on exit, the stage folders this job wrote with :func:`cut_lineage`.
+
+    Only for jobs whose result is read from a table they wrote, so nothing
+    returned still reads a stage.  Folders made before the scope, or by anyone
+    else, are never touched.
+    """
+    made: list[str] = []
+    token = _STAGES.set(made)
+    try:
+        yield
+    finally:
+        _STAGES.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the shared folder and return a scan of it.
 
@@ -50,6 +77,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/fieldpay/_stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    made = _STAGES.get()
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
