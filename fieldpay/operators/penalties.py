@@ -102,9 +102,14 @@ def lateness_penalties(numbered_late_days: DataFrame, base: DataFrame, base_colu
             .select(*PERIOD_KEY, F.col("date_text").alias("date"), "amount_lost"))
 
 
-def penalty_ledger(base: DataFrame, infr: DataFrame, base_column: str = "final_bonus") -> DataFrame:
-    """Absence rows (with their dates) and lateness rows (one per forfeited day) in one ledger."""
-    offenders = penalty_offenders(base, infr)
+def penalty_ledger(base: DataFrame, infr: DataFrame, base_column: str = "final_bonus",
+                   offenders: DataFrame | None = None) -> DataFrame:
+    """Absence rows (with their dates) and lateness rows (one per forfeited day) in one ledger.
+
+    ``offenders`` may be passed in already computed (and stored) when the
+    caller reads them elsewhere too.
+    """
+    offenders = penalty_offenders(base, infr) if offenders is None else offenders
     absence = absence_penalties(offenders, infr, base, base_column).select(
         *PERIOD_KEY, F.lit("absence").alias("kind"), "amount_lost", "dates", F.lit(None).cast("string").alias("date"))
     lateness = lateness_penalties(late_days(offenders, infr), base, base_column).select(

@@ -34,12 +34,18 @@ class PenaltyPlan:
         self.base = cut_lineage(penalties.period_base(model.priced, model.tables.branch_plan, as_of, rules))
         self.infractions = cut_lineage(penalties.infractions(model.tables.shift_roster, as_of))
 
+        self._offenders = None
+
     @property
     def offenders(self) -> DataFrame:
-        return penalties.penalty_offenders(self.base, self.infractions)
+        """Offenders of the period, stored once: both penalty kinds and the late dates start from them."""
+        if self._offenders is None:
+            self._offenders = cut_lineage(penalties.penalty_offenders(self.base, self.infractions))
+        return self._offenders
 
     def ledger(self) -> DataFrame:
-        return penalties.penalty_ledger(self.base, self.infractions, self.rules.base).select(*LEDGER_COLUMNS)
+        return penalties.penalty_ledger(self.base, self.infractions, self.rules.base, self.offenders).select(
+            *LEDGER_COLUMNS)
 
     def summary(self) -> DataFrame:
         return penalties.penalty_summary(self.ledger())
