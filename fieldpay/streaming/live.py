@@ -123,12 +123,11 @@ def live_branch_counts(spark: SparkSession, source: str, workspace: str,
 
 def speed_alert_levels(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
     """One row per trip and alert level it reaches: 'speeding' at the speeding threshold, 'severe' at the severe one."""
+    cols = ["worker_id", F.to_date("started_at").alias("trip_date"), "trip_id", "started_at", "max_speed_kmh"]
     speed = F.col("max_speed_kmh")
-    levels = F.filter(F.array(F.when(speed >= rules.speeding_kmh, F.lit("speeding")),
-                              F.when(speed >= rules.severe_kmh, F.lit("severe"))), lambda x: x.isNotNull())
-    return (trips.filter(speed >= rules.speeding_kmh)
-            .select("worker_id", F.to_date("started_at").alias("trip_date"), "trip_id", "started_at", "max_speed_kmh",
-                    F.explode(levels).alias("level")))
+    speeding = trips.filter(speed >= rules.speeding_kmh).select(*cols, F.lit("speeding").alias("level"))
+    severe = trips.filter(speed >= rules.severe_kmh).select(*cols, F.lit("severe").alias("level"))
+    return speeding.unionByName(severe)
 
 
 def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: BonusRules = DEFAULT_BONUS_RULES,
