@@ -209,3 +209,33 @@ def test_money_text_has_two_decimals_without_grouping(spark):
     from fieldpay.functions.text import money_text
     df = spark.createDataFrame([(137.5,), (1234567.0,), (0.0,)], "x double")
     assert [r.t for r in df.select(money_text(F.col("x")).alias("t")).collect()] == ["137.50", "1234567.00", "0.00"]
+
+
+def test_bonus_never_falls_as_points_rise_at_a_fixed_tier(spark):
+    from fieldpay.operators.pricing import price_days
+    rows = [(vehicle, q / 2.0) for vehicle in ("car", "motorcycle") for q in range(0, 61)]
+    days = spark.createDataFrame(
+        [(v, q, 0.0, 0, 0, 0, 0) for v, q in rows],
+        "vehicle string, service_qty double, default_recoveries double, swaps bigint, cancelled_recoveries bigint, "
+        "support_recoveries bigint, probable_swaps bigint")
+    priced = price_days(days).select("vehicle", "points", "total_bonus", "multiplier").collect()
+    for vehicle in ("car", "motorcycle"):
+        series = sorted((r.points, r.total_bonus) for r in priced if r.vehicle == vehicle)
+        assert all(a[1] <= b[1] for a, b in zip(series, series[1:]))
+        # With no services at all the ratio has no denominator, which pays multiplier 1.
+        tiers = {r.multiplier for r in priced if r.vehicle == vehicle and r.points > 0}
+        assert tiers == ({2.5} if vehicle == "car" else {1.0})
+
+
+def test_delivery_summary_counts_outcomes(spark):
+    from fieldpay.operators.notifications import delivery_summary
+    outcomes = spark.createDataFrame([("a", True), ("b", True), ("c", False)], "event_key string, success boolean")
+    [row] = delivery_summary(outcomes).collect()
+    assert (row.sent, row.failed, row.success_pct) == (2, 1, 66.7)
+
+
+def test_recommended_settings_size_shuffles_to_the_input():
+    from fieldpay.session import recommended_conf
+    conf = recommended_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert recommended_conf(1024, 16)["spark.sql.shuffle.partitions"] == "32"
