@@ -122,12 +122,18 @@ def live_branch_counts(spark: SparkSession, source: str, workspace: str,
 
 
 def speed_alert_levels(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
-    """One row per trip and alert level it reaches: 'speeding' at the speeding threshold, 'severe' at the severe one."""
-    cols = ["worker_id", F.to_date("started_at").alias("trip_date"), "trip_id", "started_at", "max_speed_kmh"]
+    """One row per trip and alert level it reaches: 'speeding' at the speeding threshold, 'severe' at the severe one.
+
+    Each fast trip is paired with both level names and kept where it reaches the
+    level, so the stream is read once.
+    """
     speed = F.col("max_speed_kmh")
-    speeding = trips.filter(speed >= rules.speeding_kmh).select(*cols, F.lit("speeding").alias("level"))
-    severe = trips.filter(speed >= rules.severe_kmh).select(*cols, F.lit("severe").alias("level"))
-    return speeding.unionByName(severe)
+    level = F.col("level")
+    reached = ((level == "speeding") & (speed >= rules.speeding_kmh)) | ((level == "severe") & (speed >= rules.severe_kmh))
+    return (trips.filter(speed >= rules.speeding_kmh)
+            .select("worker_id", F.to_date("started_at").alias("trip_date"), "trip_id", "started_at", "max_speed_kmh",
+                    F.explode(F.array(F.lit("speeding"), F.lit("severe"))).alias("level"))
+            .filter(reached))
 
 
 def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: BonusRules = DEFAULT_BONUS_RULES,
