@@ -33,6 +33,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print its row count."""
     parser = argparse.ArgumentParser(prog="fieldpay", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for every input table")

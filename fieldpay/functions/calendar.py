@@ -31,14 +31,17 @@ def month_id(day: Column) -> Column:
 
 
 def py_period_start(day: dt.date) -> dt.date:
+    """First day of the half month of a Python date."""
     return day.replace(day=1) if day.day <= 15 else day.replace(day=16)
 
 
 def py_period_id(day: dt.date) -> str:
+    """Half-month id (``YYYY-MM-Q1`` / ``-Q2``) of a Python date."""
     return f"{day:%Y-%m}-{'Q1' if day.day <= 15 else 'Q2'}"
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date, a datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

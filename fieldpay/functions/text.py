@@ -29,6 +29,7 @@ def normalised_name(name: Column) -> Column:
 
 
 def yes_no(flag: Column) -> Column:
+    """The yes text when the flag is 1, the no text otherwise (NULL included)."""
     return F.when(flag == 1, F.lit(YES_TEXT)).otherwise(F.lit(NO_TEXT))
 
 
@@ -38,10 +39,12 @@ def money_text(amount: Column) -> Column:
 
 
 def date_text(day: Column) -> Column:
+    """Day/month/year text of a date, as shown in statements."""
     return F.date_format(day, "dd/MM/yyyy")
 
 
 def iso_date(day: Column) -> Column:
+    """ISO (year-month-day) text of a date."""
     return F.date_format(day, "yyyy-MM-dd")
 
 
@@ -52,6 +55,7 @@ def deeplink(base_url: str, vehicle: Column, day: Column, worker_id: Column) ->
 
 
 def html_escape(text: Column) -> Column:
+    """Escape the five HTML-special characters of a text."""
     for raw, entity in HTML_ENTITIES:
         text = F.replace(text, F.lit(raw), F.lit(entity))
     return text

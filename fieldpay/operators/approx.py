@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_branch_day_workers(current: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct active workers per branch and opening date (HyperLogLog++)."""
     active = current.filter(F.col("worker_id").isNotNull() & F.col("branch").isNotNull())
     return (active.groupBy("branch", F.to_date("opened_at").alias("open_date"))
             .agg(F.approx_count_distinct("worker_id", rsd).alias("workers_est")))

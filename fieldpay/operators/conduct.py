@@ -39,6 +39,7 @@ def attach_speeding(days: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def worker_day_speeding(days_with_speeding: DataFrame) -> DataFrame:
+    """The speeding flags of each priced worker-day."""
     return days_with_speeding.select(*WORKER_DAY_KEY, "vehicle", "speeding", "severe_speeding")
 
 

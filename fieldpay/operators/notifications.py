@@ -80,6 +80,7 @@ def event_rows(statements: DataFrame, summary: DataFrame, event_name: str = DEFA
 
 
 def notification_events(events: DataFrame) -> DataFrame:
+    """The event columns of event rows."""
     return events.select(*EVENT_COLUMNS)
 
 
@@ -104,6 +105,7 @@ def payload_json(events: DataFrame, event_name: str = DEFAULT_EVENT_NAME, source
 
 def outbox_rows(events: DataFrame, day: dt.date, event_name: str = DEFAULT_EVENT_NAME, source: str = DEFAULT_SOURCE,
                 provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """Outbox rows of a day: stable event key, day and JSON payload."""
     return events.select("event_key", F.lit(day).alias("day"),
                          payload_json(events, event_name, source, provider).alias("payload_json"))
 
@@ -124,6 +126,7 @@ def render_template(template: str = DEFAULT_TEMPLATE) -> Column:
 
 
 def render_messages(events: DataFrame, template: str = DEFAULT_TEMPLATE) -> DataFrame:
+    """One filled message per event."""
     return events.select("event_key", render_template(template).alias("message"))
 
 

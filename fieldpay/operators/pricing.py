@@ -54,10 +54,12 @@ def price_days(days: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> Data
 
 
 def with_deeplink(priced: DataFrame, base_url: str) -> DataFrame:
+    """Add the link to each worker-day in the bonus app."""
     return priced.withColumn("deeplink", deeplink(base_url, F.col("vehicle"), F.col("work_date"), F.col("worker_id")))
 
 
 def day_pricing(priced: DataFrame, base_url: str = DEFAULT_BONUS_RULES.base_url) -> DataFrame:
+    """The priced columns of each worker-day, with its link."""
     return with_deeplink(priced, base_url).select(*WORKER_DAY_KEY, "vehicle", *PRICE_COLUMNS, "deeplink")
 
 

@@ -20,6 +20,7 @@ def current_documents(submissions: DataFrame) -> DataFrame:
 
 
 def submission_rate(submissions: DataFrame) -> DataFrame:
+    """Submitted and not submitted current documents per document type, and the submitted share."""
     current = current_documents(submissions)
     return (current.groupBy("doc_type")
             .agg(F.count_if(F.col("status").isNotNull()).alias("submitted"),
@@ -45,6 +46,7 @@ def status_breakdown(submissions: DataFrame) -> DataFrame:
 
 
 def bonus_tier_distribution(priced: DataFrame) -> DataFrame:
+    """Worker-days, paid days, bonus and points per half month, vehicle and multiplier."""
     return (priced.groupBy(period_id(F.col("work_date")).alias("period"), "vehicle", "multiplier")
             .agg(F.count(F.lit(1)).alias("worker_days"),
                  F.count_if(F.col("total_bonus") > 0).alias("paid_days"),

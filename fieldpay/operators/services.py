@@ -152,10 +152,12 @@ COUNTER_COLUMNS = ["service_qty", "default_recoveries", "swaps", "cancelled_reco
 
 
 def worker_day_counters(days: DataFrame) -> DataFrame:
+    """The day counters of each worker-day."""
     return days.select(*WORKER_DAY_KEY, "vehicle", *COUNTER_COLUMNS)
 
 
 def worker_day_stage_minutes(days: DataFrame) -> DataFrame:
+    """The weighted stage minutes of each worker-day."""
     return days.select(*WORKER_DAY_KEY, *STAGES)
 
 

@@ -18,6 +18,7 @@ def is_eligible(roles: Sequence[str] = FIELD_ROLES):
 
 
 def eligible_employees(staff: DataFrame, roles: Sequence[str] = FIELD_ROLES) -> DataFrame:
+    """Staff records that receive daily statements."""
     return staff.filter(F.coalesce(is_eligible(roles), F.lit(False))).select(*ELIGIBLE_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from fieldpay.sources.tables import Tables
 
 
 def bonus_rules(excluded_workers=(), base_url: str | None = None) -> BonusRules:
+    """Default bonus rules with the given worker exclusions and link base."""
     return BonusRules(excluded_workers=tuple(excluded_workers or ()),
                       base_url=base_url or DEFAULT_BONUS_RULES.base_url)
 
@@ -72,55 +73,68 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
 
 
 def shift_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day or night class and planned minutes of every roster day."""
     return roster.shift_classes(Tables.from_folder(spark, tables_dir).shift_roster)
 
 
 def clock_flags(spark: SparkSession, tables_dir: str, grace_minutes: int = 15) -> DataFrame:
+    """Late login and early logout beyond the grace period, per roster day."""
     return roster.clock_flags(Tables.from_folder(spark, tables_dir).shift_roster, grace_minutes)
 
 
 def service_work_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster match, shift and bonus work date of every countable current ticket."""
     return services.service_work_dates(model_for(spark, tables_dir).assigned)
 
 
 def service_stage_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept, travel, on-site and total minutes of every current ticket."""
     return services.service_stage_minutes(model_for(spark, tables_dir).current)
 
 
 def worker_day_counters(spark: SparkSession, tables_dir: str, excluded_workers=()) -> DataFrame:
+    """Weighted service quantity and swap and recovery counters per worker-day."""
     return services.worker_day_counters(model_for(spark, tables_dir, excluded_workers).days)
 
 
 def worker_day_stage_minutes(spark: SparkSession, tables_dir: str, excluded_workers=()) -> DataFrame:
+    """Stage minutes per worker-day, weighted by each vehicle group's quantity."""
     return services.worker_day_stage_minutes(model_for(spark, tables_dir, excluded_workers).days)
 
 
 def day_pricing(spark: SparkSession, tables_dir: str, excluded_workers=(), base_url: str | None = None) -> DataFrame:
+    """Points, goal and extra bonus, swap ratio and tiered total bonus per worker-day."""
     model = model_for(spark, tables_dir, excluded_workers, base_url)
     return pricing.day_pricing(pricing.price_days(model.days, model.rules), model.rules.base_url)
 
 
 def worker_day_speeding(spark: SparkSession, tables_dir: str, excluded_workers=()) -> DataFrame:
+    """Speeding and severe-speeding flags per priced worker-day."""
     return conduct.worker_day_speeding(model_for(spark, tables_dir, excluded_workers).priced)
 
 
 def service_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the first ticket opened late and the last closed early, per roster day."""
     return model_for(spark, tables_dir).attendance
 
 
 def branch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, on-time share, rostered headcount and recovery share per branch and close date."""
     return model_for(spark, tables_dir).branch_metrics
 
 
 def unrostered_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countable tickets without a roster day on their opening date, per worker and date."""
     return services.unrostered_services(model_for(spark, tables_dir).assigned)
 
 
 def off_day_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countable tickets served on rostered days off or absences, per worker and day."""
     return services.off_day_work(model_for(spark, tables_dir).assigned)
 
 
 def bonus_rule_what_if(spark: SparkSession, tables_dir: str, ladder=pricing.WHAT_IF_LADDER) -> DataFrame:
+    """Every worker-day repriced under another car multiplier ladder, beside its current bonus."""
     return pricing.bonus_rule_what_if(model_for(spark, tables_dir).priced, ladder)
 
 

@@ -54,28 +54,34 @@ def day_run(spark: SparkSession, tables_dir: str, day, **kwargs) -> DayRun:
 
 
 def eligible_employees(spark, tables_dir) -> DataFrame:
+    """Staff records that receive daily statements."""
     return staff_ops.eligible_employees(Tables.from_folder(spark, tables_dir).staff)
 
 
 def staff_ref_conflicts(spark, tables_dir) -> DataFrame:
+    """Worker ids with several staff records and how many of them are eligible."""
     return staff_ops.staff_ref_conflicts(Tables.from_folder(spark, tables_dir).staff)
 
 
 def daily_statements(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """Statement rows of one day: active bonus rows matched to eligible staff, with texts."""
     return day_run(spark, tables_dir, day).statements().select(*notes.STATEMENT_COLUMNS)
 
 
 def notification_events(spark, tables_dir, day=DEFAULT_DAY, event_name=notes.DEFAULT_EVENT_NAME,
                         base_url=DEFAULT_BASE_URL, event_time: str | None = None) -> DataFrame:
+    """One notification event per statement row of the day, with half-month penalty totals."""
     run = day_run(spark, tables_dir, day, event_name=event_name, base_url=base_url, event_time=event_time)
     return notes.notification_events(run.events())
 
 
 def render_messages(spark, tables_dir, day=DEFAULT_DAY, template: str = notes.DEFAULT_TEMPLATE) -> DataFrame:
+    """One message per event of the day, filled from a template with escaped values."""
     return notes.render_messages(day_run(spark, tables_dir, day).events(), template)
 
 
 def preview_events(spark, tables_dir, day=DEFAULT_DAY, n: int = 3) -> DataFrame:
+    """The first ``n`` events of the day in recipient order, for a dry run."""
     return notes.preview_events(day_run(spark, tables_dir, day).events(), n)
 
 

@@ -22,6 +22,7 @@ LEDGER_COLUMNS = ["worker_id", "period", "kind", "amount_lost", "dates", "date"]
 
 
 def penalty_rules(excluded_managers: Sequence[str] = ("Pilot Region",), base: str = "final_bonus") -> PenaltyRules:
+    """Penalty rules with the given excluded managers and loss base."""
     return PenaltyRules(excluded_managers=tuple(excluded_managers), base=base)
 
 
@@ -53,54 +54,65 @@ class PenaltyPlan:
 
 def plan_for(spark: SparkSession, tables_dir: str, as_of, excluded_managers=("Pilot Region",),
              base: str = "final_bonus") -> PenaltyPlan:
+    """The penalty plan of the half month of ``as_of`` (every half month when None)."""
     model = daily.model_for(spark, tables_dir)
     return PenaltyPlan(model, None if as_of is None else as_date(as_of), penalty_rules(excluded_managers, base))
 
 
 def period_base(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Gated bonus rows of the half month with the bonus after speeding forfeiture."""
     return plan_for(spark, tables_dir, as_of, excluded_managers).base.select(*penalties.PERIOD_BASE_COLUMNS)
 
 
 def gated_branches(spark, tables_dir, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Branches whose bonuses enter the penalty base."""
     return branches.gated_branches(Tables.from_folder(spark, tables_dir).branch_plan, tuple(excluded_managers))
 
 
 def infractions(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Absence and lateness roster days of the half month."""
     return penalties.infractions(Tables.from_folder(spark, tables_dir).shift_roster, as_date(as_of))
 
 
 def penalty_offenders(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Earning workers with infractions and the penalty kind that applies."""
     return plan_for(spark, tables_dir, as_of, excluded_managers).offenders
 
 
 def late_days(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Numbered lateness dates of each lateness offender."""
     plan = plan_for(spark, tables_dir, as_of, excluded_managers)
     return penalties.late_days(plan.offenders, plan.infractions)
 
 
 def absence_penalties(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                       base: str = "final_bonus") -> DataFrame:
+    """The half-month base each absent earner forfeits, with the absence dates."""
     plan = plan_for(spark, tables_dir, as_of, excluded_managers, base)
     return penalties.absence_penalties(plan.offenders, plan.infractions, plan.base, base)
 
 
 def lateness_penalties(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                        base: str = "final_bonus") -> DataFrame:
+    """One forfeited best bonus day per lateness date."""
     plan = plan_for(spark, tables_dir, as_of, excluded_managers, base)
     return penalties.lateness_penalties(penalties.late_days(plan.offenders, plan.infractions), plan.base, base)
 
 
 def half_month_penalties(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                          base: str = "final_bonus") -> DataFrame:
+    """The penalty ledger of the half month of ``as_of``."""
     return plan_for(spark, tables_dir, as_of, excluded_managers, base).ledger()
 
 
 def penalties_on_gross_base(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """The penalty ledger valued on the gross total bonus."""
     return plan_for(spark, tables_dir, as_of, excluded_managers, "total_bonus").ledger()
 
 
 def penalty_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                     base: str = "final_bonus") -> DataFrame:
+    """Absence and lateness losses per worker of the half month, and whether the period is lost."""
     return plan_for(spark, tables_dir, as_of, excluded_managers, base).summary()
 
 
@@ -119,10 +131,12 @@ def penalties_all_periods(spark, tables_dir, excluded_managers=("Pilot Region",)
 
 
 def severe_speed_forfeiture(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Half-month bonuses forfeited for a severe speeding day (optional rule)."""
     return policies.severe_speed_forfeiture(plan_for(spark, tables_dir, as_of, excluded_managers).base)
 
 
 def tool_deductions(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
+    """Tool charges deducted from each positive half-month bonus, never below zero (optional rule)."""
     plan = plan_for(spark, tables_dir, as_of, excluded_managers)
     charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
     return policies.tool_deductions(plan.base, charges)
@@ -234,6 +248,7 @@ summary AS (
 
 
 def half_month_penalties_sql(as_of: dt.date | None = DEFAULT_AS_OF, base: str = "final_bonus") -> str:
+    """SQL of the ledger for one half month (or every one) and a loss base."""
     return f"WITH {penalty_ctes(as_of, base)} SELECT * FROM ledger"
 
 

@@ -30,17 +30,20 @@ def merge_ticket_versions(spark: SparkSession, tables_dir: str, target: str | No
 
 
 def live_worker_points(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Running points and bonus per worker-day from the streamed ticket versions."""
     workspace = workspace or output_path(spark, "live_worker_points", tables_dir)
     roster = Tables.from_folder(spark, tables_dir).shift_roster
     return live.live_worker_points(spark, table_path(tables_dir, "service_tickets"), roster, workspace)
 
 
 def live_branch_counts(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Current tickets per branch, opening date and status from the ticket stream."""
     workspace = workspace or output_path(spark, "live_branch_counts", tables_dir)
     return live.live_branch_counts(spark, table_path(tables_dir, "service_tickets"), workspace)
 
 
 def live_speed_alerts(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Speed alerts per worker, trip date and level from the streamed telemetry."""
     workspace = workspace or output_path(spark, "live_speed_alerts", tables_dir)
     return live.live_speed_alerts(spark, table_path(tables_dir, "trip_speeds"), workspace)
 

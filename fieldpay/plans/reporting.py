@@ -18,78 +18,96 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def submission_rate(spark, tables_dir) -> DataFrame:
+    """Submitted share of current documents per document type."""
     return reports.submission_rate(_tables(spark, tables_dir).doc_submissions)
 
 
 def status_breakdown(spark, tables_dir) -> DataFrame:
+    """Count, share and stacked-bar offset of each submitted document status."""
     return reports.status_breakdown(_tables(spark, tables_dir).doc_submissions)
 
 
 def bonus_tier_distribution(spark, tables_dir) -> DataFrame:
+    """How many worker-days reach each multiplier and what they cost."""
     return reports.bonus_tier_distribution(daily.model_for(spark, tables_dir).priced)
 
 
 def branch_period_kpis(spark, tables_dir) -> DataFrame:
+    """Workload, bonus spend, paid share, speeding days and on-time share per branch and half month."""
     model = daily.model_for(spark, tables_dir, share_current=True)
     return reports.branch_period_kpis(model.priced, model.branch_metrics)
 
 
 def branch_leaderboard(spark, tables_dir, k: int = 3) -> DataFrame:
+    """The ``k`` best-paid workers per branch and half month."""
     return reports.branch_leaderboard(daily.model_for(spark, tables_dir).priced, k)
 
 
 def worker_monthly_trend(spark, tables_dir) -> DataFrame:
+    """Days, services, points, bonus, paid days and best day per worker and month."""
     return reports.worker_monthly_trend(daily.model_for(spark, tables_dir).priced)
 
 
 def staffed_branches(spark, tables_dir, day=DEFAULT_DAY, min_headcount: int = 4) -> DataFrame:
+    """Branch metrics of one day for branches with priced work and enough rostered workers."""
     model = daily.model_for(spark, tables_dir, share_current=True)
     return branches.staffed_branches(model.branch_metrics, model.priced, as_date(day), min_headcount)
 
 
 def headcount_vs_plan(spark, tables_dir) -> DataFrame:
+    """Rostered and present workers per branch and day against the plan."""
     t = _tables(spark, tables_dir)
     return roster.headcount_vs_plan(t.shift_roster, t.branch_plan)
 
 
 def duplicate_roster_rows(spark, tables_dir) -> DataFrame:
+    """Roster days exported more than once."""
     return roster.duplicate_roster_rows(_tables(spark, tables_dir).shift_roster)
 
 
 def roster_name_variants(spark, tables_dir) -> DataFrame:
+    """Workers whose roster name is spelt differently across days."""
     return roster.roster_name_variants(_tables(spark, tables_dir).shift_roster)
 
 
 def attendance_reliability(spark, tables_dir) -> DataFrame:
+    """Working days, absences, late logins and early logouts per worker."""
     return roster.attendance_reliability(_tables(spark, tables_dir).shift_roster)
 
 
 def late_status_corrections(spark, tables_dir) -> DataFrame:
+    """Tickets whose status changed between first and latest version, and how late."""
     return tickets.late_status_corrections(_tables(spark, tables_dir).service_tickets)
 
 
 def ticket_quality_report(spark, tables_dir) -> DataFrame:
+    """Copies, extra versions, gaps and unreadable times of raw tickets per branch and day."""
     return tickets.ticket_quality_report(_tables(spark, tables_dir).service_tickets)
 
 
 def late_telemetry_impact(spark, tables_dir) -> DataFrame:
+    """Late-arriving trips per trip date and the worker-days whose flags they change."""
     return conduct.late_telemetry_impact(_tables(spark, tables_dir).trip_speeds)
 
 
 def speeding_repeat_offenders(spark, tables_dir, min_days: int = 3) -> DataFrame:
+    """Workers with at least ``min_days`` speeding days in a half month."""
     return conduct.speeding_repeat_offenders(_tables(spark, tables_dir).trip_speeds, min_days)
 
 
 def approx_branch_day_workers(spark, tables_dir) -> DataFrame:
+    """Estimated distinct active workers per branch and opening date."""
     return approx.approx_branch_day_workers(daily.model_for(spark, tables_dir).current)
 
 
 def speed_quantiles_by_branch(spark, tables_dir) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of trip top speed per branch and month."""
     t = _tables(spark, tables_dir)
     return approx.speed_quantiles_by_branch(t.trip_speeds, t.shift_roster)
 
 
 def resolution_time_quantiles(spark, tables_dir) -> DataFrame:
+    """Approximate median and 90th percentile of ticket minutes per branch and close date."""
     return approx.resolution_time_quantiles(daily.model_for(spark, tables_dir).current)
 
 
@@ -97,6 +115,7 @@ DEFAULT_CUTOFF = dt.date(2025, 10, 16)
 
 
 def absence_risk_scores(spark, tables_dir, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Absence risk of every working roster day from the cutoff on."""
     return risk.absence_risk_scores(_tables(spark, tables_dir).shift_roster, as_date(cutoff))
 
 

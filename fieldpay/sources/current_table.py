@@ -27,6 +27,7 @@ PARTITION = "open_month"
 
 
 def open_month(opened_at) -> F.Column:
+    """Year-month partition value of an opening time."""
     return F.date_format(opened_at, "yyyy-MM")
 
 
@@ -40,6 +41,7 @@ def latest_versions(batch: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)

@@ -39,6 +39,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_within:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a Parquet table, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<folder>/<table>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -39,10 +39,12 @@ def _file_stream(spark: SparkSession, schema, source: str, max_files_per_trigger
 
 
 def ticket_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ticket versions streamed from a landing folder (or one file name in it)."""
     return _file_stream(spark, schemas.SERVICE_TICKETS, source, max_files_per_trigger)
 
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trip telemetry streamed from a landing folder (or one file name in it)."""
     return _file_stream(spark, schemas.TRIP_SPEEDS, source, max_files_per_trigger)
 
 
