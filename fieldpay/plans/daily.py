@@ -16,7 +16,7 @@ from fieldpay.functions.calendar import as_date
 from fieldpay.operators import conduct, pricing, roster, services
 from fieldpay.plans.model import BonusModel, DAILY_BONUS_COLUMNS
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
-from fieldpay.session import output_path, stage_scope
+from fieldpay.session import cut_lineage, output_path, stage_scope
 from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
@@ -67,11 +67,21 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
         target = target or output_path(spark, "daily_bonus", tables_dir)
         table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
                           current_path=current_path).daily_bonus()
-        sinks.replace_partitions(table, target, "work_date")
+        rows = cut_lineage(table)
+        sinks.replace_partitions(rows, target, "work_date")
+        # Dates of the range that no longer have any row: their stored partitions are replaced by empty ones.
+        # At most one date per day of the range reaches the driver.
+        kept = {r.work_date for r in rows.select("work_date").distinct().collect()}
+        sinks.empty_partitions(spark, target, "work_date", [d for d in _days(start, end) if d not in kept],
+                               rows.drop("work_date").schema)
         return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
             *DAILY_BONUS_COLUMNS)
 
 
+def _days(start: dt.date, end: dt.date) -> list[dt.date]:
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
 def shift_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day or night class and planned minutes of every roster day."""
     return roster.shift_classes(Tables.from_folder(spark, tables_dir).shift_roster)

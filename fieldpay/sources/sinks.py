@@ -55,3 +55,20 @@ def read_date_range(spark: SparkSession, path: str, column: str, start: dt.date
     if end is not None:
         df = df.filter(F.col(column) <= F.lit(end))
     return df
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values, schema: StructType) -> None:
+    """Replace the stored partitions ``column=value`` that exist under ``path`` with empty ones.
+
+    Used when a recomputed range no longer has rows for some values: a dynamic
+    overwrite only replaces partitions it writes rows to.  Partitions that do
+    not exist are left alone, so nothing new appears.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    empty = spark.createDataFrame([], schema)
+    for value in values:
+        folder = f"{path.rstrip('/')}/{column}={value}"
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+        if hadoop_path.getFileSystem(conf).exists(hadoop_path):
+            empty.write.mode("overwrite").parquet(folder)

@@ -116,3 +116,16 @@ def test_backfill_from_a_maintained_current_table(spark, sf_small, tmp_path):
     assert normalise(from_raw.collect()) == normalise(from_table.collect())
     plan = from_table._jdf.queryExecution().executedPlan().toString()
     assert "work_date" in plan
+
+
+def test_backfill_empties_dates_that_lost_all_rows(spark, sf_small, tmp_path):
+    target = str(tmp_path / "bonus")
+    daily.daily_bonus(spark, sf_small, target=target)
+    # A made-up stale partition for a date without any work in the tables.
+    stale = spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 10, 1))).drop("work_date")
+    stale.write.parquet(str(tmp_path / "bonus" / "work_date=2025-11-20"))
+    assert spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 11, 20))).count() > 0
+    out = daily.daily_bonus_backfill(spark, sf_small, "2025-11-19", "2025-11-21", target=target)
+    assert out.count() == 0
+    assert spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 11, 20))).count() == 0
+    assert spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 10, 1))).count() > 0
