@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpay.functions.calendar import as_date, period_id, py_period_start
+from fieldpay.functions.calendar import as_date, period_id, py_period_id, py_period_start
 from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
@@ -125,9 +125,17 @@ def penalties_all_periods(spark, tables_dir, excluded_managers=("Pilot Region",)
     """
     with stage_scope(spark):
         target = target or output_path(spark, "penalty_ledger", tables_dir)
-        ledger = plan_for(spark, tables_dir, None, excluded_managers, base).ledger()
+        plan = plan_for(spark, tables_dir, None, excluded_managers, base)
+        ledger = cut_lineage(plan.ledger())
         sinks.replace_partitions(ledger, target, "period")
-        return sinks.read_table(spark, target).select(*LEDGER_COLUMNS)
+        # Half months of the data whose ledger is now empty get their stored partition emptied.
+        # One id per half month reaches the driver.
+        evaluated = (plan.model.tables.shift_roster.select(period_id(F.col("shift_date")).alias("period"))
+                     .unionByName(plan.base.select("period")).distinct())
+        written = ledger.select("period").distinct()
+        stale = [r.period for r in evaluated.join(written, "period", "left_anti").collect()]
+        sinks.empty_partitions(spark, target, "period", stale, ledger.drop("period").schema)
+        return sinks.read_table(spark, target, ledger.schema).select(*LEDGER_COLUMNS)
 
 
 def severe_speed_forfeiture(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
@@ -150,10 +158,14 @@ def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_man
         charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
         statement = policies.worker_period_statement(plan.base, plan.summary(), charges)
         target = target or output_path(spark, "worker_period_statement", tables_dir)
+        statement = cut_lineage(statement)
         sinks.replace_partitions(statement, target, "period")
-        stored = sinks.read_table(spark, target)
+        stored = sinks.read_table(spark, target, statement.schema)
         if plan.as_of is not None:
-            stored = stored.filter(F.col("period") == period_id(F.lit(plan.as_of)))
+            period = py_period_id(plan.as_of)
+            if statement.isEmpty():
+                sinks.empty_partitions(spark, target, "period", [period], statement.drop("period").schema)
+            stored = stored.filter(F.col("period") == period)
         return stored.select("worker_id", "period", "days", "paid_days", "gross", "speeding_forfeit", "absence_loss",
                              "lateness_loss", "tool_charges", "net")
 
