@@ -38,7 +38,9 @@ class DayRun:
         if self._summary is None:
             base = cut_lineage(penalties.period_base(self.priced, self.tables.branch_plan, self.day, self.rules))
             infr = cut_lineage(penalties.infractions(self.tables.shift_roster, self.day))
-            self._summary = cut_lineage(penalties.penalty_summary(penalties.penalty_ledger(base, infr, self.rules.base)))
+            offenders = cut_lineage(penalties.penalty_offenders(base, infr))
+            ledger = penalties.penalty_ledger(base, infr, self.rules.base, offenders)
+            self._summary = cut_lineage(penalties.penalty_summary(ledger))
         return self._summary
 
     def events(self) -> DataFrame:
