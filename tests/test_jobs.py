@@ -129,3 +129,31 @@ def test_backfill_empties_dates_that_lost_all_rows(spark, sf_small, tmp_path):
     assert out.count() == 0
     assert spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 11, 20))).count() == 0
     assert spark.read.parquet(target).filter(F.col("work_date") == F.lit(dt.date(2025, 10, 1))).count() > 0
+
+
+def _write_tables(spark, t, folder):
+    for name in ("service_tickets", "shift_roster", "trip_speeds", "staff", "branch_plan", "doc_submissions",
+                 "tool_losses"):
+        getattr(t, name).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_all_periods_rerun_empties_a_period_that_lost_its_penalties(spark, tmp_path):
+    from tests.builders import roster_row, tables, ticket
+
+    day = dt.date(2025, 9, 10)
+    tickets = [ticket(opened=dt.datetime(2025, 9, 10, 9 + i % 8, 0)) for i in range(8)]
+    plan = [("BR1", "City", 5, None)]
+    absent = [roster_row(day=day), roster_row(day=dt.date(2025, 9, 11), login_status="absent")]
+    present = [roster_row(day=day), roster_row(day=dt.date(2025, 9, 11))]
+
+    def folder(name, roster_rows):
+        t = tables(spark, tickets=tickets, roster=roster_rows)
+        t = t.__class__(**{**t.__dict__, "branch_plan": spark.createDataFrame(plan, t.branch_plan.schema)})
+        return _write_tables(spark, t, tmp_path / name)
+
+    target = str(tmp_path / "ledger")
+    first = penalty.penalties_all_periods(spark, folder("with_absence", absent), target=target).collect()
+    assert [(r.period, r.kind) for r in first] == [("2025-09-Q1", "absence")]
+    again = penalty.penalties_all_periods(spark, folder("corrected", present), target=target).collect()
+    assert again == []
