@@ -157,3 +157,9 @@ def test_all_periods_rerun_empties_a_period_that_lost_its_penalties(spark, tmp_p
     assert [(r.period, r.kind) for r in first] == [("2025-09-Q1", "absence")]
     again = penalty.penalties_all_periods(spark, folder("corrected", present), target=target).collect()
     assert again == []
+
+
+def test_bonus_scans_skip_ticket_notes(spark, sf_small):
+    plan = daily.day_pricing(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "service_id" in line]
+    assert scans and all("notes" not in line for line in scans)
