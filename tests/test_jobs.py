@@ -163,3 +163,10 @@ def test_bonus_scans_skip_ticket_notes(spark, sf_small):
     plan = daily.day_pricing(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "ReadSchema" in line and "service_id" in line]
     assert scans and all("notes" not in line for line in scans)
+
+
+def test_command_line_runs_a_job(spark, sf_small, capsys):
+    from fieldpay.__main__ import main
+
+    main(["absence_risk_auc", sf_small, "--param", "cutoff=2025-10-16"])
+    assert capsys.readouterr().out.strip() == "absence_risk_auc: 1 rows"
