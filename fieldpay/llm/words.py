@@ -40,8 +40,7 @@ class _Powers:
     def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, CHUNK_BYTES)
-            self.up, self.down = (np.cumprod(np.concatenate([[1], np.full(size - 1, b, np.uint64)]).astype(np.uint64), dtype=np.uint64)
-                                  for b in (_BASE, _INVERSE))
+            self.up, self.down = (np.multiply.accumulate(np.array([1] + [b] * (size - 1), np.uint64)) for b in (_BASE, _INVERSE))
         return self.up[:n], self.down[:n]
 
 
