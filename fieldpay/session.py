@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts live below it, so they
-    survive the loss of any executor.  The setting is read from the session and
-    never invented here: a missing setting is an error.
+    survive the loss of any executor.  The setting is read from the session;
+    a missing setting is an error, except in local mode, where one process does
+    all the work and a temporary folder serves.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="fieldpay-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)
