@@ -22,6 +22,16 @@ def tokenizer_path(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# Byte-level tokenizers write each byte as one character: printable Latin-1 as itself, the others in order from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def byte_level(text: str) -> str:
+    """A text as the characters that stand for its UTF-8 bytes."""
+    return text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+
+
 def _special_strings(tokenizer: Tokenizer) -> list[str]:
     return [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
@@ -43,10 +53,10 @@ class WordIds(dict):
         text = word.decode()
         if any(s in text for s in self.special):
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        elif word.isalpha():
-            ids = self._piece(text.lower())
-        elif word[:-1].isalpha() and word[-1:] in b".,":
-            ids = self._piece(text[:-1].lower()) + self._piece(text[-1])
+        elif text.isalpha() and max(text) < "\u0100":  # Latin-1 letters need no other normalisation
+            ids = self._piece(byte_level(text.lower()))
+        elif text[:-1].isalpha() and text[-1] in ".," and max(text) < "\u0100":
+            ids = self._piece(byte_level(text[:-1].lower())) + self._piece(text[-1])
         else:
             text = self.tokenizer.normalizer.normalize_str(text)
             ids = b"".join(self._piece(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
@@ -81,11 +91,7 @@ class PieceCounts(dict):
     def __missing__(self, pre_token: str) -> int:
         if len(self) >= MAX_KEPT:
             self.clear()
-        if pre_token.isascii() and pre_token[1:].isalpha() and pre_token[0] == " ":
-            n = len(self.tokenizer.model.tokenize("Ġ" + pre_token[1:]))
-        else:
-            n = len(self.tokenizer.encode(pre_token, add_special_tokens=False).ids)
-        self[pre_token] = n
+        n = self[pre_token] = len(self.tokenizer.model.tokenize(byte_level(pre_token)))
         return n
 
 
