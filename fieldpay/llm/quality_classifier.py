@@ -126,14 +126,23 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]]) -> Model:
     return Model((vectors @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All bags to one row with the model."""
+    bags = [(q, i.values.to_numpy(), s.values.to_numpy()) for b in batches
+            for q, i, s in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True) if len(i)]
+    model = train(sorted(bags, key=lambda b: (b[0], len(b[1]), b[1].tobytes(), b[2].tobytes())))
+    yield pa.record_batch([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias], pa.float64())], ["weights", "bias"])
+
+
 def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
     """Learn from at most ``train_rows`` labelled documents outside the held-out fifth, chosen by a hash of their ids."""
     chosen = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
               .distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(train_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(
-        _bags, "quality int, ids array<int>, shares array<float>").toArrow()
-    bags = [(q, i.values.to_numpy(), s.values.to_numpy()) for q, i, s in zip(rows["quality"].to_pylist(), rows["ids"], rows["shares"], strict=True)]
-    return train(sorted((b for b in bags if len(b[1])), key=lambda b: (b[0], len(b[1]), b[1].tobytes(), b[2].tobytes())))
+    bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(
+        _bags, "quality int, ids array<int>, shares array<float>")
+    # One task learns from the bounded sample, which spares the driver's memory.
+    learned = bags.repartition(1).mapInArrow(_learned, "weights binary, bias double").first()
+    return Model(np.frombuffer(learned["weights"], np.float32), learned["bias"])
 
 
 def with_scores(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
