@@ -32,6 +32,17 @@ JOBS = {
 }
 
 
+LISTS = {"excluded_workers": int, "excluded_managers": str}
+NUMBERS = {"max_files_per_trigger": int, "delivery_tasks": int, "retry_wait_seconds": float}
+
+
+def parameter(name: str, text: str):
+    """A job parameter from its text; lists are separated by commas."""
+    if name in LISTS:
+        return tuple(LISTS[name](part.strip()) for part in text.split(",") if part.strip())
+    return NUMBERS.get(name, str)(text)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and print its row count."""
     parser = argparse.ArgumentParser(prog="fieldpay", description=__doc__.splitlines()[0])
@@ -40,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, for example day=2025-10-30")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {name: parameter(name, text) for name, text in (p.split("=", 1) for p in args.param)}
     spark = SparkSession.builder.appName(f"fieldpay-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir, **params)
     print(f"{args.job}: {result.count()} rows")

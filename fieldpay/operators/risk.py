@@ -16,8 +16,6 @@ from fieldpay.operators.roster import roster_days
 
 # Weight of the programme-wide rate, in pseudo working days.
 PRIOR_DAYS = 10.0
-# Scores are grouped on this grid when the ROC area is computed.
-SCORE_GRID = 1e-6
 
 
 def _working(days: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def absence_risk_scores(roster: DataFrame, cutoff: dt.date, prior_days: float =
     per_worker = history.groupBy("worker_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(_absent()).alias("_a"))
     # One row holding the programme-wide rate, joined on a constant key.
-    overall = history.agg((F.count_if(_absent()) / F.count(F.lit(1))).alias("_p0")).withColumn("_k", F.lit(1))
+    overall = history.agg(F.try_divide(F.count_if(_absent()), F.count(F.lit(1))).alias("_p0")).withColumn("_k", F.lit(1))
     future = _working(days.filter(F.col("shift_date") >= F.lit(cutoff))).select("worker_id", "shift_date")
     scored = (future.join(per_worker, "worker_id", "left").withColumn("_k", F.lit(1))
               .join(overall, "_k", "left"))
@@ -47,13 +45,13 @@ def absence_risk_scores(roster: DataFrame, cutoff: dt.date, prior_days: float =
 def roc_auc(scores: DataFrame, roster: DataFrame) -> DataFrame:
     """Area under the ROC curve of ``risk`` against the recorded absences (one row, column ``auc``).
 
-    Scores are counted per grid value first, so the ordered running sum runs
-    over at most one row per grid value, not over every scored day.
+    Days are counted per score first: a score depends only on a worker's days and
+    absences, so the ordered running sum runs over few rows.
     """
     labels = roster_days(roster, ["login_status"]).select("worker_id", "shift_date", _absent().alias("_y"))
     labelled = scores.join(labels, ["worker_id", "shift_date"], "inner")
-    per_score = (labelled.groupBy(F.round(F.col("risk") / SCORE_GRID).alias("_s"))
+    per_score = (labelled.groupBy(F.col("risk").alias("_s"))
                  .agg(F.count_if("_y").alias("_pos"), F.count_if(~F.col("_y")).alias("_neg")))
     below = F.coalesce(F.sum("_neg").over(Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     credit = per_score.withColumn("_credit", F.col("_pos") * (below + F.col("_neg") * 0.5))
-    return credit.agg((F.sum("_credit") / (F.sum("_pos") * F.sum("_neg"))).alias("auc"))
+    return credit.agg(F.try_divide(F.sum("_credit"), F.sum("_pos") * F.sum("_neg")).alias("auc"))

@@ -23,6 +23,8 @@ from fieldpay.sources.tables import Tables
 
 def bonus_rules(excluded_workers=(), base_url: str | None = None) -> BonusRules:
     """Default bonus rules with the given worker exclusions and link base."""
+    if isinstance(excluded_workers, str):
+        raise TypeError("excluded_workers must be a list of worker ids, not one text")
     return BonusRules(excluded_workers=tuple(excluded_workers or ()),
                       base_url=base_url or DEFAULT_BONUS_RULES.base_url)
 
@@ -49,7 +51,7 @@ def daily_bonus(spark: SparkSession, tables_dir: str, excluded_workers=(), base_
         table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True,
                           current_path=current_path).daily_bonus()
         sinks.replace_table(table, target, partition_by="work_date")
-        return sinks.read_table(spark, target).select(*DAILY_BONUS_COLUMNS)
+        return sinks.read_table(spark, target, table.schema).select(*DAILY_BONUS_COLUMNS)
 
 
 def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date | str = "2025-10-01",

@@ -50,7 +50,7 @@ class DayRun:
 def day_run(spark: SparkSession, tables_dir: str, day, **kwargs) -> DayRun:
     """A reporting day over the priced worker-days of its half month up to the day, stored once."""
     day = as_date(day)
-    model = daily.model_for(spark, tables_dir, base_url=kwargs.get("base_url"))
+    model = daily.model_for(spark, tables_dir, base_url=kwargs.get("base_url"), work_dates=(py_period_start(day), day))
     priced = cut_lineage(model.priced.filter(F.col("work_date").between(F.lit(py_period_start(day)), F.lit(day))))
     return DayRun(model.tables, priced, day, **kwargs)
 
@@ -108,9 +108,9 @@ def write_outbox(spark, tables_dir, day=DEFAULT_DAY, event_name=notes.DEFAULT_EV
     with stage_scope(spark):
         run = day_run(spark, tables_dir, day, event_name=event_name, base_url=base_url, event_time=event_time)
         target = target or output_path(spark, "outbox", tables_dir)
-        rows = notes.outbox_rows(run.events(), run.day, event_name, source, provider)
-        sinks.replace_partitions(rows, target, "day")
-        return sinks.read_date_range(spark, target, "day", run.day, run.day).select(*notes.OUTBOX_COLUMNS)
+        rows = cut_lineage(notes.outbox_rows(run.events(), run.day, event_name, source, provider))
+        sinks.replace_given_partitions(rows, target, "day", [run.day])
+        return sinks.read_date_range(spark, target, "day", run.day, run.day, rows.schema).select(*notes.OUTBOX_COLUMNS)
 
 
 def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None = None, send: Callable | bool = False,
@@ -130,6 +130,8 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
        success outcome yet and append one outcome per attempted event.
     """
+    if send is not False and not callable(send):
+        raise ValueError("send must be False or a function that delivers one payload")
     with stage_scope(spark):
         day = reporting_day(str(day) if day is not None else None)
         workspace = workspace or output_path(spark, "daily_run", tables_dir)
@@ -142,9 +144,9 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
                      event_time)
         if run.statements().isEmpty():
             return spark.createDataFrame([], notes.OUTBOX_COLUMNS_SCHEMA)
-        rows = notes.outbox_rows(run.events(), day, event_name, source, provider)
-        sinks.replace_partitions(rows, outbox_path, "day")
-        outbox = sinks.read_date_range(spark, outbox_path, "day", day, day).select(*notes.OUTBOX_COLUMNS)
+        rows = cut_lineage(notes.outbox_rows(run.events(), day, event_name, source, provider))
+        sinks.replace_given_partitions(rows, outbox_path, "day", [day])
+        outbox = sinks.read_date_range(spark, outbox_path, "day", day, day, rows.schema).select(*notes.OUTBOX_COLUMNS)
         if callable(send):
             pending = outbox
             if current_table.table_exists(spark, outcome_path):

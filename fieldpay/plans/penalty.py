@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
 from fieldpay.rules import PenaltyRules
 from fieldpay.session import cut_lineage, output_path, stage_scope
-from fieldpay.sources import sinks
+from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 10, 31)
@@ -23,6 +24,8 @@ LEDGER_COLUMNS = ["worker_id", "period", "kind", "amount_lost", "dates", "date"]
 
 def penalty_rules(excluded_managers: Sequence[str] = ("Pilot Region",), base: str = "final_bonus") -> PenaltyRules:
     """Penalty rules with the given excluded managers and loss base."""
+    if isinstance(excluded_managers, str):
+        raise TypeError("excluded_managers must be a list of names, not one text")
     return PenaltyRules(excluded_managers=tuple(excluded_managers), base=base)
 
 
@@ -31,18 +34,18 @@ class PenaltyPlan:
 
     def __init__(self, model: BonusModel, as_of: dt.date | None, rules: PenaltyRules):
         self.model, self.as_of, self.rules = model, as_of, rules
-        # The base and the infractions feed offenders, absences and lateness alike: store each once.
+        # The base feeds offenders, absences and lateness alike: store it once.
         self.base = cut_lineage(penalties.period_base(model.priced, model.tables.branch_plan, as_of, rules))
-        self.infractions = cut_lineage(penalties.infractions(model.tables.shift_roster, as_of))
 
-        self._offenders = None
+    @cached_property
+    def infractions(self) -> DataFrame:
+        """Infractions of the period, stored when a job first needs them."""
+        return cut_lineage(penalties.infractions(self.model.tables.shift_roster, self.as_of))
 
-    @property
+    @cached_property
     def offenders(self) -> DataFrame:
         """Offenders of the period, stored once: both penalty kinds and the late dates start from them."""
-        if self._offenders is None:
-            self._offenders = cut_lineage(penalties.penalty_offenders(self.base, self.infractions))
-        return self._offenders
+        return cut_lineage(penalties.penalty_offenders(self.base, self.infractions))
 
     def ledger(self) -> DataFrame:
         return penalties.penalty_ledger(self.base, self.infractions, self.rules.base, self.offenders).select(
@@ -53,10 +56,15 @@ class PenaltyPlan:
 
 
 def plan_for(spark: SparkSession, tables_dir: str, as_of, excluded_managers=("Pilot Region",),
-             base: str = "final_bonus") -> PenaltyPlan:
-    """The penalty plan of the half month of ``as_of`` (every half month when None)."""
-    model = daily.model_for(spark, tables_dir)
-    return PenaltyPlan(model, None if as_of is None else as_date(as_of), penalty_rules(excluded_managers, base))
+             base: str = "final_bonus", current_path: str | None = None) -> PenaltyPlan:
+    """The penalty plan of the half month of ``as_of`` (every half month when None).
+
+    Only tickets and trips that can reach the half month are priced.
+    """
+    as_of = None if as_of is None else as_date(as_of)
+    dates = None if as_of is None else (py_period_start(as_of), as_of)
+    model = daily.model_for(spark, tables_dir, work_dates=dates, current_path=current_path)
+    return PenaltyPlan(model, as_of, penalty_rules(excluded_managers, base))
 
 
 def period_base(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",)) -> DataFrame:
@@ -117,24 +125,21 @@ def penalty_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("
 
 
 def penalties_all_periods(spark, tables_dir, excluded_managers=("Pilot Region",), base: str = "final_bonus",
-                          target: str | None = None) -> DataFrame:
+                          target: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     """Penalty ledger of every half month in one keyed plan, written partitioned by period.
 
-    Each period is evaluated in full (as of its last day).  Partitions are
-    replaced one by one, so rerunning a period replaces only that period.
+    Each period is evaluated in full (as of its last day), and stored periods
+    that the data no longer has are emptied.  With ``as_of``, only the half month
+    of that date is evaluated, up to it, and only its partition is replaced.
     """
     with stage_scope(spark):
         target = target or output_path(spark, "penalty_ledger", tables_dir)
-        plan = plan_for(spark, tables_dir, None, excluded_managers, base)
+        plan = plan_for(spark, tables_dir, as_of, excluded_managers, base)
         ledger = cut_lineage(plan.ledger())
-        sinks.replace_partitions(ledger, target, "period")
-        # Half months of the data whose ledger is now empty get their stored partition emptied.
-        # One id per half month reaches the driver.
-        evaluated = (plan.model.tables.shift_roster.select(period_id(F.col("shift_date")).alias("period"))
-                     .unionByName(plan.base.select("period")).distinct())
-        written = ledger.select("period").distinct()
-        stale = [r.period for r in evaluated.join(written, "period", "left_anti").collect()]
-        sinks.empty_partitions(spark, target, "period", stale, ledger.drop("period").schema)
+        periods = [py_period_id(plan.as_of)] if plan.as_of else []
+        if not periods and current_table.table_exists(spark, target):
+            periods = [r.period for r in sinks.read_table(spark, target, ledger.schema).select("period").distinct().collect()]
+        sinks.replace_given_partitions(ledger, target, "period", periods)
         return sinks.read_table(spark, target, ledger.schema).select(*LEDGER_COLUMNS)
 
 
@@ -170,8 +175,7 @@ def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_man
                              "lateness_loss", "tool_charges", "net")
 
 
-def collective_gate(spark, tables_dir, min_on_time: float = 0.5, min_recovery: float = 0.05,
-                    min_headcount: int = 4) -> DataFrame:
+def collective_gate(spark, tables_dir, min_on_time: float, min_recovery: float, min_headcount: int = 4) -> DataFrame:
     """Worker-day bonuses released only where the branch met its goals; the thresholds are the caller's choice."""
     model = daily.model_for(spark, tables_dir, share_current=True)
     return policies.collective_gate(model.priced, model.branch_metrics, min_on_time, min_recovery, min_headcount)

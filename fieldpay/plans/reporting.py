@@ -50,8 +50,9 @@ def worker_monthly_trend(spark, tables_dir) -> DataFrame:
 
 def staffed_branches(spark, tables_dir, day=DEFAULT_DAY, min_headcount: int = 4) -> DataFrame:
     """Branch metrics of one day for branches with priced work and enough rostered workers."""
-    model = daily.model_for(spark, tables_dir, share_current=True)
-    return branches.staffed_branches(model.branch_metrics, model.priced, as_date(day), min_headcount)
+    day = as_date(day)
+    model = daily.model_for(spark, tables_dir, share_current=True, work_dates=(day, day))
+    return branches.staffed_branches(model.branch_metrics, model.priced, day, min_headcount)
 
 
 def headcount_vs_plan(spark, tables_dir) -> DataFrame:

@@ -57,6 +57,17 @@ def read_date_range(spark: SparkSession, path: str, column: str, start: dt.date
     return df
 
 
+def replace_given_partitions(df: DataFrame, path: str, partition_by: str, values, sort_within: str | None = None) -> None:
+    """Replace the partitions of ``values``, including those without rows in ``df``.
+
+    ``df`` is read twice, so it should be a stored table.  The values are the
+    dates or periods of one run, few enough for the driver.
+    """
+    replace_partitions(df, path, partition_by, sort_within)
+    kept = {r[0] for r in df.select(partition_by).distinct().collect()}
+    empty_partitions(df.sparkSession, path, partition_by, [v for v in values if v not in kept], df.drop(partition_by).schema)
+
+
 def empty_partitions(spark: SparkSession, path: str, column: str, values, schema: StructType) -> None:
     """Replace the stored partitions ``column=value`` that exist under ``path`` with empty ones.
 

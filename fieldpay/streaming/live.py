@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldpay.operators import pricing, services
 from fieldpay.operators.services import WORKER_DAY_KEY
@@ -24,6 +25,9 @@ from fieldpay.sources import current_table, schemas, sinks
 
 # Hash buckets of worker_id in the live points board.
 WORKER_BUCKETS = 32
+COUNT_SCHEMA = (StructType().add("branch", "string").add("status", "integer").add("tickets", "long").add("open_date", "date"))
+ALERT_SCHEMA = (StructType().add("worker_id", "long").add("level", "string").add("first_trip_id", "long")
+                .add("first_started_at", "timestamp_ntz").add("top_speed", "double").add("trip_date", "date"))
 LIVE_POINT_COLUMNS = [*WORKER_DAY_KEY, "points", "goal_bonus", "extra_bonus", "total_bonus"]
 
 
@@ -54,6 +58,18 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
+def _touched(keys: DataFrame, workspace: str, board: str, batch_id: int) -> DataFrame:
+    """The distinct keys a micro-batch changes, with those that earlier attempts at the batch found.
+
+    They are stored before the tickets are merged: a replay after a stop no longer
+    sees the versions that the merge has replaced.
+    """
+    path = f"{workspace}/_touched_{board}/{batch_id}"
+    keys = keys.distinct()
+    keys.write.mode("append").parquet(path)
+    return sinks.read_table(keys.sparkSession, path, keys.schema).distinct()
+
+
 def _worker_bucket(worker_id) -> F.Column:
     return F.pmod(F.xxhash64(worker_id), F.lit(WORKER_BUCKETS)).cast("int")
 
@@ -71,8 +87,8 @@ def live_worker_points(spark: SparkSession, source: str, roster: DataFrame, work
             ids = batch.select("service_id").distinct()
             workers = workers.unionByName(current_table.read_current(batch_spark, state)
                                           .join(ids, "service_id", "left_semi").select("worker_id"))
-        touched = current_table.cut_lineage(workers.filter(F.col("worker_id").isNotNull()).select(
-            _worker_bucket(F.col("worker_id")).alias("bucket")).distinct())
+        touched = _touched(workers.filter(F.col("worker_id").isNotNull()).select(
+            _worker_bucket(F.col("worker_id")).alias("bucket")), workspace, "points", batch_id)
         current_table.merge_versions(batch_spark, batch, state)
         current = (current_table.read_current(batch_spark, state)
                    .withColumn("bucket", _worker_bucket(F.col("worker_id")))
@@ -108,19 +124,20 @@ def live_branch_counts(spark: SparkSession, source: str, workspace: str,
             dates = dates.unionByName(current_table.read_current(batch_spark, state)
                                       .join(ids, "service_id", "left_semi")
                                       .select(F.to_date("opened_at").alias("open_date")))
-        touched = current_table.cut_lineage(dates.distinct())
+        touched = _touched(dates, workspace, "counts", batch_id)
         current_table.merge_versions(batch_spark, batch, state)
         counts = (current_table.read_current(batch_spark, state)
                   .withColumn("open_date", F.to_date("opened_at"))
                   .join(touched, "open_date", "left_semi")
                   .groupBy("branch", "open_date", "status").agg(F.count(F.lit(1)).alias("tickets")))
-        sinks.replace_partitions(counts, board, "open_date")
+        sinks.replace_given_partitions(current_table.cut_lineage(counts), board, "open_date",
+                                       [r.open_date for r in touched.collect()])  # one date a day at most
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(update).option("checkpointLocation", f"{workspace}/_checkpoint_counts")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
-    return sinks.read_table(spark, board).select("branch", "open_date", "status", "tickets")
+    return sinks.read_table(spark, board, COUNT_SCHEMA).select("branch", "open_date", "status", "tickets")
 
 
 def speed_alert_levels(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
@@ -155,10 +172,10 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
         rows = current_table.cut_lineage(rows)
         new = rows
         if current_table.table_exists(batch_spark, log):
-            new = rows.join(sinks.read_table(batch_spark, log).select(*key), key, "left_anti")
+            new = rows.join(sinks.read_table(batch_spark, log, ALERT_SCHEMA).select(*key), key, "left_anti")
         new.select(*key, "first_trip_id", "top_speed").write.mode("append").partitionBy("trip_date").parquet(log)
         if current_table.table_exists(batch_spark, alerts):
-            kept = sinks.read_table(batch_spark, alerts).join(rows.select("trip_date").distinct(), "trip_date",
+            kept = sinks.read_table(batch_spark, alerts, ALERT_SCHEMA).join(rows.select("trip_date").distinct(), "trip_date",
                                                               "left_semi")
             kept = kept.join(rows.select(*key), key, "left_anti")
             rows = current_table.cut_lineage(kept.unionByName(rows))
@@ -168,4 +185,4 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
              .option("checkpointLocation", f"{workspace}/_checkpoint_alerts")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
-    return sinks.read_table(spark, alerts).select("worker_id", "trip_date", "level", "first_trip_id", "top_speed")
+    return sinks.read_table(spark, alerts, ALERT_SCHEMA).select("worker_id", "trip_date", "level", "first_trip_id", "top_speed")
