@@ -104,3 +104,14 @@ def worker_monthly_trend(priced: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"), F.sum("service_qty").alias("service_qty"),
                  F.sum("points").alias("points"), F.sum("bonus_sum").alias("bonus_sum"),
                  F.count_if(F.col("best_day") > 0).alias("paid_days"), F.max("best_day").alias("best_day")))
+
+
+def delivery_summary(attempts: DataFrame) -> DataFrame:
+    """Messages delivered and failed per day, and the success percentage to one decimal.
+
+    A message is delivered if any of its attempts was accepted, so retries and copies of attempts change nothing.
+    """
+    messages = attempts.groupBy("event_day", "event_id").agg(F.max(F.coalesce(F.col("http_status").isin(200, 201), F.lit(False))).alias("delivered"))
+    share = F.round(100 * F.count_if("delivered") / F.count(F.lit(1)), 1)
+    return messages.groupBy("event_day").agg(F.count_if("delivered").alias("successes"), F.count_if(~F.col("delivered")).alias("failures"),
+                                             share.alias("success_pct"))

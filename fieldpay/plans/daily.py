@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpay.functions.calendar import as_date
 from fieldpay.operators import conduct, pricing, roster, services
@@ -109,6 +110,15 @@ def worker_day_counters(spark: SparkSession, tables_dir: str, excluded_workers=(
     return services.worker_day_counters(model_for(spark, tables_dir, excluded_workers).days)
 
 
+def worker_day_detail(spark: SparkSession, tables_dir: str, worker_id: int | None = None, work_date: dt.date | str | None = None) -> DataFrame:
+    """The tickets behind each priced worker-day and the points each one earned, for all workers and days or for one."""
+    day = None if work_date is None else as_date(work_date)
+    rows = services.worker_day_tickets(model_for(spark, tables_dir, work_dates=day and (day, day)).assigned)
+    if worker_id is not None:
+        rows = rows.filter(F.col("worker_id") == int(worker_id))
+    return rows if day is None else rows.filter(F.col("work_date") == F.lit(day))
+
+
 def worker_day_stage_minutes(spark: SparkSession, tables_dir: str, excluded_workers=()) -> DataFrame:
     """Stage minutes per worker-day, weighted by each vehicle group's quantity."""
     return services.worker_day_stage_minutes(model_for(spark, tables_dir, excluded_workers).days)

@@ -10,7 +10,7 @@ from fieldpay.functions.calendar import as_date
 from fieldpay.operators import approx, branches, conduct, reports, risk, roster, tickets
 from fieldpay.plans import daily, penalty
 from fieldpay.plans.notify import DEFAULT_DAY
-from fieldpay.sources.tables import Tables
+from fieldpay.sources.tables import Tables, table_path
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -55,6 +55,11 @@ def staffed_branches(spark, tables_dir, day=DEFAULT_DAY, min_headcount: int = 4)
     return branches.staffed_branches(model.branch_metrics, model.priced, day, min_headcount)
 
 
+def delivery_summary(spark, tables_dir) -> DataFrame:
+    """Delivered and failed bonus messages per day, from all delivery attempts."""
+    return reports.delivery_summary(spark.read.parquet(table_path(tables_dir, "delivery_attempts")))
+
+
 def headcount_vs_plan(spark, tables_dir) -> DataFrame:
     """Rostered and present workers per branch and day against the plan."""
     t = _tables(spark, tables_dir)

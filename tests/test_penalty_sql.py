@@ -1,5 +1,7 @@
 """Penalty ledger, its parts and the policies checked against equivalent SQL over the sf0.01 tables."""
 
+from functools import partial
+
 import pytest
 
 from fieldpay.plans import penalty
@@ -20,7 +22,7 @@ CASES = [
     ("severe_speed_forfeiture", penalty.severe_speed_forfeiture, penalty.SEVERE_SPEED_FORFEITURE_SQL),
     ("tool_deductions", penalty.tool_deductions, penalty.TOOL_DEDUCTIONS_SQL),
     ("worker_period_statement", penalty.worker_period_statement, penalty.WORKER_PERIOD_STATEMENT_SQL),
-    ("collective_gate", penalty.collective_gate, penalty.COLLECTIVE_GATE_SQL),
+    ("collective_gate", partial(penalty.collective_gate, min_on_time=0.5, min_recovery=0.05), penalty.COLLECTIVE_GATE_SQL),
 ]
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fieldpay.operators import conduct, policies, reports, roster, staff, tickets
+from fieldpay.plans import daily
 from fieldpay.sources import schemas
 from tests.builders import roster_row, tables, ticket, trip
 
@@ -154,3 +157,25 @@ def test_attendance_reliability_rates(spark):
     rows += [roster_row(day=dt.date(2025, 9, 5), day_type="off", login_status="absent"), rows[0]]
     [r] = roster.attendance_reliability(tables(spark, roster=rows).shift_roster).collect()
     assert (r.work_days, r.absences, r.lates, r.earlies, r.absence_rate, r.late_rate) == (4, 1, 1, 2, 0.25, 0.5)
+
+
+def test_messages_count_once_whatever_their_attempts(spark):
+    """Attempts made up for the test."""
+    day = dt.date(2025, 9, 1)
+    rows = [(day, i, 500) for i in range(16)] + [(day, i, 200 + i % 2) for i in range(15)] + [(day, 1, None), (day, 15, 202), (day, 15, 202)]
+    got = reports.delivery_summary(spark.createDataFrame(rows, "event_day date, event_id long, http_status int")).collect()
+    assert [tuple(r) for r in got] == [(day, 15, 1, 93.8)]
+
+
+def test_tickets_of_a_day_add_up_to_its_counters(spark, sf_small):
+    key = ["work_date", "shift", "branch", "worker_name", "worker_id"]
+    columns = {"weight": "service_qty", "default_recovery": "default_recoveries", "swap": "swaps", "cancelled_recovery": "cancelled_recoveries",
+               "support_recovery": "support_recoveries", "probable_swap": "probable_swaps", "points": "points"}
+    detail = daily.worker_day_detail(spark, sf_small)
+    summed = detail.groupBy(*key, "vehicle").agg(*(F.sum(c).cast("double").alias(n) for c, n in columns.items()))
+    days = daily.worker_day_counters(spark, sf_small).join(daily.day_pricing(spark, sf_small).select(*key, "points"), key)
+    days = days.select(*key, "vehicle", *(F.col(n).cast("double") for n in columns.values()))
+    assert days.count() > 0 and summed.exceptAll(days).isEmpty() and days.exceptAll(summed).isEmpty()
+    row = detail.first()
+    one = daily.worker_day_detail(spark, sf_small, row.worker_id, row.work_date)
+    assert sorted(map(str, one.collect())) == sorted(map(str, detail.filter((F.col("worker_id") == row.worker_id) & (F.col("work_date") == F.lit(row.work_date))).collect()))
