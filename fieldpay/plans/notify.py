@@ -117,7 +117,7 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
               event_name=notes.DEFAULT_EVENT_NAME, base_url=DEFAULT_BASE_URL, source=notes.DEFAULT_SOURCE,
               provider=notes.DEFAULT_PROVIDER, excluded_managers=("Pilot Region",), event_time: str | None = None,
               workspace: str | None = None, retry_wait_seconds: float = 2.0, delivery_tasks: int = 3,
-              current_path: str | None = None) -> DataFrame:
+              current_path: str | None = None, chunk_events: int = 1000) -> DataFrame:
     """The end-to-end daily job.
 
     1. Rebuild the bonus table for the half month of ``day`` up to ``day`` (only
@@ -128,7 +128,9 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     3. Build penalties for the half month of ``day`` and the events; replace the
        day's outbox partition.
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
-       success outcome yet and append one outcome per attempted event.
+       success outcome yet and append one outcome per attempted event. Outcomes
+       are stored after every ``chunk_events`` events or so, so a rerun after a
+       stop resends one chunk at most.
     """
     if send is not False and not callable(send):
         raise ValueError("send must be False or a function that delivers one payload")
@@ -150,10 +152,14 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
         if callable(send):
             pending = outbox
             if current_table.table_exists(spark, outcome_path):
-                done = sinks.read_table(spark, outcome_path).filter(F.col("success")).select("event_key")
+                done = sinks.read_table(spark, outcome_path, notes.OUTCOME_SCHEMA).filter(F.col("success")).select("event_key")
                 pending = outbox.join(done, "event_key", "left_anti")
-            outcomes = notes.deliver(pending, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
-            outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
+            pending = cut_lineage(pending)
+            chunks = -(-pending.count() // chunk_events)
+            for chunk in range(chunks):
+                part = pending.filter(F.pmod(F.xxhash64("event_key"), F.lit(chunks)) == chunk)
+                outcomes = notes.deliver(part, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
+                outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
         return outbox
 
 

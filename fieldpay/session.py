@@ -72,6 +72,20 @@ def stage_scope(spark: SparkSession):
             hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
 
 
+def write_stage(df: DataFrame) -> str:
+    """Write ``df`` as a table in a new folder of the shared folder and return that folder."""
+    path = f"{shared_dir(df.sparkSession)}/fieldpay/_stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def remove_at_end(path: str) -> None:
+    """Leave a stage folder of this run to the active ``stage_scope``, if there is one."""
+    made = _STAGES.get()
+    if made is not None:
+        made.append(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the shared folder and return a scan of it.
 
@@ -80,13 +94,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     job replaces a table it also reads.  The scan survives executor loss and
     restarts the lineage at the stored files.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/fieldpay/_stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    made = _STAGES.get()
-    if made is not None:
-        made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = write_stage(df)
+    remove_at_end(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def recommended_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:

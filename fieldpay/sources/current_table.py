@@ -11,6 +11,10 @@ not the table: the stored ids of the batch are looked up through the id column
 alone, and only the months holding them or receiving new rows are rewritten.
 Rows are sorted by close time inside each file, so date-bounded readers skip
 row groups.
+
+A merge replaces months that it also reads. Their new rows are stored first and
+noted beside the table, so if a merge stops while months are being replaced, the
+next merge completes that replacement before it reads the table.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldpay.session import cut_lineage
+from fieldpay.session import remove_at_end, write_stage
 from fieldpay.sources import schemas, sinks
 
 TICKET_COLUMNS = schemas.SERVICE_TICKETS.names
@@ -47,11 +51,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def _note_swap(spark: SparkSession, target: str, stage: str | None) -> None:
+    """Note the folder whose rows are replacing months of the table; None when that is done."""
+    spark.range(1).select(F.lit(stage).cast("string").alias("stage")).write.mode("overwrite").parquet(target.rstrip("/") + "_swap")
+
+
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Complete the replacement of months at which an earlier merge stopped, if there is one."""
+    note = target.rstrip("/") + "_swap"
+    row = spark.read.schema("stage string").parquet(note).first() if table_exists(spark, note) else None
+    if row and row["stage"]:
+        sinks.replace_partitions(sinks.read_table(spark, row["stage"]), target, PARTITION, sort_within="closed_at")
+        _note_swap(spark, target, None)
+
+
 def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Upsert ``batch`` into the current-ticket table at ``target``; returns the rewritten partitions' rows."""
     incoming = latest_versions(batch).withColumn(PARTITION, open_month(F.col("opened_at")))
     # Months of every batch row: a superset of the incoming newest versions' months, read by a cheap scan.
     months = batch.select(open_month(F.col("opened_at")).alias(PARTITION))
+    finish_swap(spark, target)
     exists = table_exists(spark, target)
     if exists:
         stored = _stored(spark, target)
@@ -69,10 +88,16 @@ def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFr
     markers = months.select(*[F.lit(None).cast(schemas.SERVICE_TICKETS[c].dataType).alias(c) for c in TICKET_COLUMNS],
                             F.lit(None).cast("array<timestamp_ntz>").alias("seen_versions"), PARTITION)
     merged = merged.select(*TICKET_COLUMNS, "seen_versions", PARTITION).unionByName(markers)
-    if exists:
-        # The merge reads the partitions it replaces, so materialise it before the write.
-        merged = cut_lineage(merged)
+    if not exists:
+        sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
+        return merged
+    # The merge reads the partitions it replaces, so its rows are stored before the write and kept until it is done.
+    stage = write_stage(merged)
+    merged = spark.read.schema(merged.schema).parquet(stage)
+    _note_swap(spark, target, stage)
     sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
+    _note_swap(spark, target, None)
+    remove_at_end(stage)
     return merged
 
 

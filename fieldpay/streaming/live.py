@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from fieldpay.operators import pricing, services
 from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
+from fieldpay.session import cut_lineage
 from fieldpay.sources import current_table, schemas, sinks
 
 # Hash buckets of worker_id in the live points board.
@@ -130,7 +131,7 @@ def live_branch_counts(spark: SparkSession, source: str, workspace: str,
                   .withColumn("open_date", F.to_date("opened_at"))
                   .join(touched, "open_date", "left_semi")
                   .groupBy("branch", "open_date", "status").agg(F.count(F.lit(1)).alias("tickets")))
-        sinks.replace_given_partitions(current_table.cut_lineage(counts), board, "open_date",
+        sinks.replace_given_partitions(cut_lineage(counts), board, "open_date",
                                        [r.open_date for r in touched.collect()])  # one date a day at most
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
@@ -169,7 +170,7 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
         batch_spark = changed.sparkSession
         rows = changed.select(*key, F.col("_first.trip_id").alias("first_trip_id"),
                               F.col("_first.started_at").alias("first_started_at"), "top_speed")
-        rows = current_table.cut_lineage(rows)
+        rows = cut_lineage(rows)
         new = rows
         if current_table.table_exists(batch_spark, log):
             new = rows.join(sinks.read_table(batch_spark, log, ALERT_SCHEMA).select(*key), key, "left_anti")
@@ -178,7 +179,7 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
             kept = sinks.read_table(batch_spark, alerts, ALERT_SCHEMA).join(rows.select("trip_date").distinct(), "trip_date",
                                                               "left_semi")
             kept = kept.join(rows.select(*key), key, "left_anti")
-            rows = current_table.cut_lineage(kept.unionByName(rows))
+            rows = cut_lineage(kept.unionByName(rows))
         sinks.replace_partitions(rows, alerts, "trip_date")
 
     query = (aggregated.writeStream.outputMode("update").foreachBatch(update)
