@@ -5,15 +5,17 @@
   only the affected slices of the board are recomputed from that table and
   replaced.  Both steps are idempotent, so a replayed micro-batch after a
   restart changes nothing and no row is lost or counted twice.
-* Speed alerts: a stateful streaming aggregation per (worker, trip date, level)
-  kept in the checkpoint's state store; each new alert key is appended to an
-  alert log exactly once.
+* Speed alerts: the fast trips of each micro-batch are merged into the stored
+  alerts of their dates, which are all the state there is; each new alert key is
+  appended to an alert log exactly once.
 
 Progress lives in the stream checkpoint; tables live below the shared folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 from fieldpay.operators import pricing, services
 from fieldpay.operators.services import WORKER_DAY_KEY
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
-from fieldpay.session import cut_lineage
+from fieldpay.session import cut_lineage, stage_scope
 from fieldpay.sources import current_table, schemas, sinks
 
 # Hash buckets of worker_id in the live points board.
@@ -53,6 +55,15 @@ def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return _file_stream(spark, schemas.TRIP_SPEEDS, source, max_files_per_trigger)
 
 
+def _tidy(update: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``update`` with the stage folders of each micro-batch removed when the batch is stored."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with stage_scope(batch.sparkSession):
+            update(batch, batch_id)
+
+    return run
+
+
 def _run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -100,7 +111,7 @@ def live_worker_points(spark: SparkSession, source: str, roster: DataFrame, work
         sinks.replace_partitions(rows.unionByName(_empty_buckets(batch_spark, touched, rows)), board, "bucket")
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(update).option("checkpointLocation", f"{workspace}/_checkpoint_points")
+             .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_points")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
     return sinks.read_table(spark, board).filter(F.col("work_date").isNotNull()).select(*LIVE_POINT_COLUMNS)
@@ -135,7 +146,7 @@ def live_branch_counts(spark: SparkSession, source: str, workspace: str,
                                        [r.open_date for r in touched.collect()])  # one date a day at most
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(update).option("checkpointLocation", f"{workspace}/_checkpoint_counts")
+             .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_counts")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
     return sinks.read_table(spark, board, COUNT_SCHEMA).select("branch", "open_date", "status", "tickets")
@@ -156,34 +167,35 @@ def speed_alert_levels(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES
             .filter(reached))
 
 
+def _merged_alerts(rows: DataFrame) -> DataFrame:
+    """One row per worker, trip date and level: the earliest trip and the greatest speed."""
+    return (rows.groupBy("worker_id", "trip_date", "level")
+            .agg(F.min(F.struct("first_started_at", "first_trip_id")).alias("_first"), F.max("top_speed").alias("top_speed"))
+            .select("worker_id", "trip_date", "level", "_first.first_trip_id", "_first.first_started_at", "top_speed"))
+
+
 def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: BonusRules = DEFAULT_BONUS_RULES,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts per worker, trip date and level from streamed telemetry; each alert key is logged once."""
     alerts, log = f"{workspace}/speed_alerts", f"{workspace}/speed_alert_log"
     key = ["worker_id", "trip_date", "level"]
-    aggregated = (speed_alert_levels(trip_stream(spark, source, max_files_per_trigger), rules)
-                  .groupBy(*key)
-                  .agg(F.min(F.struct("started_at", "trip_id")).alias("_first"),
-                       F.max("max_speed_kmh").alias("top_speed")))
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        batch_spark = changed.sparkSession
-        rows = changed.select(*key, F.col("_first.trip_id").alias("first_trip_id"),
-                              F.col("_first.started_at").alias("first_started_at"), "top_speed")
-        rows = cut_lineage(rows)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch_spark = batch.sparkSession
+        rows = cut_lineage(_merged_alerts(batch.select(
+            *key, F.col("trip_id").alias("first_trip_id"), F.col("started_at").alias("first_started_at"),
+            F.col("max_speed_kmh").alias("top_speed"))))
         new = rows
         if current_table.table_exists(batch_spark, log):
             new = rows.join(sinks.read_table(batch_spark, log, ALERT_SCHEMA).select(*key), key, "left_anti")
         new.select(*key, "first_trip_id", "top_speed").write.mode("append").partitionBy("trip_date").parquet(log)
         if current_table.table_exists(batch_spark, alerts):
-            kept = sinks.read_table(batch_spark, alerts, ALERT_SCHEMA).join(rows.select("trip_date").distinct(), "trip_date",
-                                                              "left_semi")
-            kept = kept.join(rows.select(*key), key, "left_anti")
-            rows = cut_lineage(kept.unionByName(rows))
+            stored = sinks.read_table(batch_spark, alerts, ALERT_SCHEMA).join(rows.select("trip_date").distinct(), "trip_date", "left_semi")
+            rows = cut_lineage(_merged_alerts(stored.unionByName(rows)))
         sinks.replace_partitions(rows, alerts, "trip_date")
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(update)
-             .option("checkpointLocation", f"{workspace}/_checkpoint_alerts")
+    query = (speed_alert_levels(trip_stream(spark, source, max_files_per_trigger), rules).writeStream
+             .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_speed_alerts")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
     return sinks.read_table(spark, alerts, ALERT_SCHEMA).select("worker_id", "trip_date", "level", "first_trip_id", "top_speed")

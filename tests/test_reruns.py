@@ -1,15 +1,18 @@
 """Reruns and odd parameters: stored tables follow the data, also where a day or period lost all its rows."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldpay.__main__ import parameter
+from fieldpay.functions.calendar import py_period_end
 from fieldpay.operators.risk import absence_risk_scores, roc_auc
 from fieldpay.plans import notify, penalty
 from fieldpay.plans.daily import bonus_rules
 from fieldpay.sources.schemas import INPUT_SCHEMAS
+from fieldpay.sources.tables import Tables
 from fieldpay.streaming import live
 
 DAY = dt.date(2025, 10, 30)
@@ -70,3 +73,23 @@ def test_risk_without_history_and_parameters(spark, sf_tiny):
             wrong()
     with pytest.raises(ValueError):
         notify.daily_run(spark, sf_tiny, DAY, send=True)
+
+
+def test_restatement_shows_what_late_rows_changed(spark, sf_tiny, tmp_path):
+    best = penalty.worker_period_statement(spark, sf_tiny, as_of=None, target=str(tmp_path / "now")).orderBy(F.col("net").desc()).first()
+    period, end = best.period, py_period_end(best.period)
+    drawn_up = end + dt.timedelta(days=2)
+    assert best.net > 10
+    # A made-up tool loss that is reported after the statement was drawn up.
+    losses = spark.read.parquet(f"{sf_tiny}/tool_losses.parquet")
+    late = spark.createDataFrame([(-1, best.worker_id, end, "drill", Decimal(10), dt.datetime.combine(drawn_up, dt.time()))], INPUT_SCHEMAS["tool_losses"])
+    source = tables_with(spark, sf_tiny, tmp_path / "late", tool_losses=losses.unionByName(late))
+    rows = penalty.half_month_restatement(spark, source, period, workspace=str(tmp_path / "run")).collect()
+    [r] = [r for r in rows if r.worker_id == best.worker_id]
+    assert r.tool_change == 10 and abs(r.net_after - (float(best.net) - 10)) < 0.006
+    # Without the late rows, the statement is the one that was paid.
+    known = Tables.from_folder(spark, source).known_before(drawn_up)
+    source = tables_with(spark, source, tmp_path / "known", **vars(known))
+    again = penalty.half_month_restatement(spark, source, period, workspace=str(tmp_path / "run")).collect()
+    assert {(a.worker_id, a.net_before) for a in again} == {(a.worker_id, a.net_before) for a in rows}
+    assert not any(a.adjustment or a.gross_change or a.tool_change for a in again)
