@@ -11,6 +11,7 @@ row count of the returned table.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ JOBS = {
     "daily_bonus_backfill": daily.daily_bonus_backfill,
     "penalties_all_periods": penalty.penalties_all_periods,
     "worker_period_statement": penalty.worker_period_statement,
+    "half_month_restatement": penalty.half_month_restatement,
     "write_outbox": notify.write_outbox,
     "daily_run": notify.daily_run,
     "live_worker_points": pipelines.live_worker_points,
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, for example day=2025-10-30")
     args = parser.parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("fieldpay").setLevel(logging.INFO)
     params = {name: parameter(name, text) for name, text in (p.split("=", 1) for p in args.param)}
     spark = SparkSession.builder.appName(f"fieldpay-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir, **params)

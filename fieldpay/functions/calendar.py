@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from zoneinfo import ZoneInfo
 
@@ -59,3 +60,10 @@ def reporting_day(override: str | None = None, lag_days: int = 2, zone: str = "A
             pass
     current = now.astimezone(ZoneInfo(zone)) if now else dt.datetime.now(ZoneInfo(zone))
     return current.date() - dt.timedelta(days=lag_days)
+
+
+def py_period_end(period: str) -> dt.date:
+    """The last day of a half month such as ``2025-09-Q1``."""
+    year, month, half = period.split("-")
+    first = dt.date(int(year), int(month), 1)
+    return first.replace(day=15 if half == "Q1" else calendar.monthrange(first.year, first.month)[1])

@@ -14,7 +14,7 @@ from fieldpay.operators.roster import roster_days
 from fieldpay.operators.services import stage_minutes
 
 # Relative error of the distinct-count sketch and accuracy (1 / rank error) of the quantile sketches.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10000
 
 

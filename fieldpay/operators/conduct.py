@@ -93,3 +93,28 @@ def speeding_repeat_offenders(trips: DataFrame, min_days: int = 3,
                  F.count_if(F.col("s120") == 1).alias("severe_days"),
                  F.max("top_speed").alias("top_speed"))
             .filter(F.col("speeding_days") >= min_days))
+
+
+def speeding_forfeit_evidence(days_with_speeding: DataFrame, trips: DataFrame, current: DataFrame,
+                              rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
+    """The fast trips behind every bonus day lost to speeding, with the ticket that was under way.
+
+    Tickets meet trips by worker and date, one row for each date a ticket was
+    open, so a worker's whole history is never compared with itself.  Of several
+    open tickets the one opened last counts, then the smallest id.
+    """
+    lost = (days_with_speeding.filter((F.col("total_bonus") > 0) & (F.col("speeding") == 1))
+            .groupBy("worker_id", "work_date").agg(F.sum("total_bonus").alias("lost_bonus")))
+    fast = (trips.filter(F.col("max_speed_kmh") >= rules.speeding_kmh)
+            .select("trip_id", "worker_id", F.to_date("started_at").alias("work_date"), "started_at", "max_speed_kmh")
+            .dropDuplicates(["trip_id"]).join(lost, ["worker_id", "work_date"]))
+    open_dates = F.explode(F.sequence(F.to_date("opened_at"), F.to_date("closed_at")))
+    tickets = (current.filter(F.col("opened_at") <= F.col("closed_at"))
+               .select("worker_id", "service_id", "opened_at", "closed_at", open_dates.alias("open_date")))
+    t = fast.alias("t").join(
+        tickets.alias("s"),
+        (F.col("t.worker_id") == F.col("s.worker_id")) & (F.col("t.work_date") == F.col("s.open_date"))
+        & F.col("t.started_at").between(F.col("s.opened_at"), F.col("s.closed_at")), "left")
+    columns = ["trip_id", "worker_id", "work_date", "started_at", "max_speed_kmh", "lost_bonus"]
+    last = F.max(F.struct(F.col("s.opened_at"), (-F.col("s.service_id")).alias("id")))
+    return t.groupBy(*(F.col(f"t.{c}") for c in columns)).agg(last.alias("_last")).select(*columns, (-F.col("_last.id")).alias("service_id"))

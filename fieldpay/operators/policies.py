@@ -69,3 +69,19 @@ def worker_period_statement(base: DataFrame, summary: DataFrame, charges: DataFr
         *PERIOD_KEY, "days", "paid_days", "gross", (F.col("gross") - F.col("_final")).alias("speeding_forfeit"),
         absence.alias("absence_loss"), lateness.alias("lateness_loss"), tools.alias("tool_charges"),
         F.greatest(F.col("_final") - absence - lateness - tools, F.lit(0.0)).alias("net"))
+
+
+# Change of a restated statement: the amount of the statement that it compares.
+CHANGES = {"gross_change": "gross", "speeding_change": "speeding_forfeit", "absence_change": "absence_loss",
+           "lateness_change": "lateness_loss", "tool_change": "tool_charges"}
+
+
+def statement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between two statements of the same half months, per worker; amounts missing on one side count as 0."""
+    key = ["worker_id", "period"]
+    pick = lambda side, name: side.select(*key, F.struct("net", *CHANGES.values()).alias(name))
+    both = pick(before, "b").join(pick(after, "a"), key, "full_outer")
+    amount = lambda side, c: F.coalesce(F.col(f"{side}.{c}").cast("double"), F.lit(0.0))
+    change = lambda c: F.round(amount("a", c) - amount("b", c), 2)
+    return both.select(*key, F.round(amount("b", "net"), 2).alias("net_before"), F.round(amount("a", "net"), 2).alias("net_after"),
+                       change("net").alias("adjustment"), *(change(c).alias(name) for name, c in CHANGES.items()))

@@ -115,3 +115,20 @@ def delivery_summary(attempts: DataFrame) -> DataFrame:
     share = F.round(100 * F.count_if("delivered") / F.count(F.lit(1)), 1)
     return messages.groupBy("event_day").agg(F.count_if("delivered").alias("successes"), F.count_if(~F.col("delivered")).alias("failures"),
                                              share.alias("success_pct"))
+
+
+def delivery_reconciliation(priced: DataFrame, eligible: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Worker-days whose delivered messages differ from the statements owed.
+
+    ``missing`` days need another delivery, ``surplus`` ones reached people who weren't owed a statement.
+    """
+    day = ["worker_id", "day"]
+    owed = (priced.filter(F.col("service_qty") > 0).select("worker_id", F.col("work_date").alias("day"))
+            .join(eligible.select(F.col("worker_ref").alias("worker_id")), "worker_id")
+            .groupBy(*day).agg(F.count(F.lit(1)).alias("owed")))
+    accepted = F.coalesce(F.col("http_status").isin(200, 201), F.lit(False))
+    sent = (attempts.groupBy("worker_id", F.col("event_day").alias("day"), "event_id").agg(F.max(accepted).alias("delivered"))
+            .groupBy(*day).agg(F.count("event_id").alias("messages"), F.count_if("delivered").alias("delivered")))
+    both = owed.join(sent, day, "full_outer").select(*day, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("owed", "messages", "delivered")))
+    return (both.filter(F.col("owed") != F.col("delivered"))
+            .withColumn("kind", F.when(F.col("delivered") < F.col("owed"), "missing").otherwise("surplus")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpay.functions.timecols import is_unreadable_time, hours_between, parse_device_time
@@ -45,37 +45,31 @@ def late_status_corrections(tickets: DataFrame) -> DataFrame:
 def ticket_quality_report(tickets: DataFrame) -> DataFrame:
     """Per branch and opening date: raw rows, exact copies, extra versions, gaps and unreadable times.
 
-    Whole rows are counted once per distinct value first (one shuffle of the raw
-    rows), then rolled up per service id and per (branch, date) on small data.
+    Each row is reduced to its keys, a hash of the whole row and its flags before
+    the first shuffle, so long notes never cross the network.
     """
-    columns = tickets.columns
-    distinct_rows = tickets.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0))
-
-    unreadable = lambda c: F.coalesce(F.col(c).isNull() | (F.col(c) == "") | parse_device_time(F.col(c)).isNull(), F.lit(True))
-    per_id = (distinct_rows
-              .withColumn("open_date", F.to_date("opened_at"))
-              .groupBy("branch", "open_date", "service_id")
-              .agg(F.sum(n).alias("raw_rows"),
-                   # Whole rows are distinct here and rows equal in (service_id, updated_at) are copies,
-                   # so each distinct row is one version.
-                   F.count(F.lit(1)).alias("distinct_rows"),
-                   F.count(F.lit(1)).alias("id_versions"),
-                   rows_where(F.col("closed_at").isNull()).alias("no_close"),
-                   rows_where(F.col("worker_id").isNull()).alias("no_worker"),
-                   rows_where(F.col("service_group").isNull()).alias("no_group"),
-                   rows_where(unreadable("dispatched_at")).alias("bad_dispatch"),
-                   rows_where(unreadable("arrived_at")).alias("bad_arrival"),
-                   rows_where(F.coalesce(F.char_length("notes") > 1000, F.lit(False))).alias("long_notes")))
-    return (per_id.groupBy("branch", "open_date")
-            .agg(F.sum("raw_rows").cast("long").alias("raw_rows"),
-                 (F.sum("raw_rows") - F.sum("distinct_rows")).cast("long").alias("copies"),
-                 (F.sum("id_versions") - F.count(F.lit(1))).cast("long").alias("versions"),
-                 *[F.sum(c).cast("long").alias(c) for c in
-                   ("no_close", "no_worker", "no_group", "bad_dispatch", "bad_arrival", "long_notes")]))
+    def unreadable(c: str) -> Column:
+        return F.col(c).isNull() | (F.col(c) == "") | parse_device_time(F.col(c)).isNull()
+
+    flags = {
+        "no_close": F.col("closed_at").isNull(),
+        "no_worker": F.col("worker_id").isNull(),
+        "no_group": F.col("service_group").isNull(),
+        "bad_dispatch": unreadable("dispatched_at"),
+        "bad_arrival": unreadable("arrived_at"),
+        "long_notes": F.coalesce(F.char_length("notes") > 1000, F.lit(False)),
+    }
+    # The hash skips NULLs, so which columns are NULL is hashed too.
+    whole_row = F.xxhash64(*tickets.columns, *(F.col(c).isNull() for c in tickets.columns))
+    rows = tickets.select("branch", F.to_date("opened_at").alias("open_date"), "service_id", "updated_at", whole_row.alias("_row"),
+                          *(f.cast("int").alias(c) for c, f in flags.items()))
+    versions = rows.groupBy("branch", "open_date", "service_id", "updated_at").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("_row").alias("distinct_rows"), *(F.sum(c).alias(c) for c in flags))
+    return versions.groupBy("branch", "open_date").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        (F.sum("raw_rows") - F.sum("distinct_rows")).alias("copies"),
+        (F.count(F.lit(1)) - F.count_distinct("service_id")).alias("versions"),
+        *(F.sum(c).alias(c) for c in flags))
 
 
 def text_time_issues(dispatched: str = "dispatched_at", arrived: str = "arrived_at"):

@@ -67,18 +67,21 @@ def daily_bonus_backfill(spark: SparkSession, tables_dir: str, start: dt.date |
     """
     with stage_scope(spark):
         start, end = as_date(start), as_date(end)
-        target = target or output_path(spark, "daily_bonus", tables_dir)
-        table = model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
-                          current_path=current_path).daily_bonus()
-        rows = cut_lineage(table)
-        sinks.replace_partitions(rows, target, "work_date")
-        # Dates of the range that no longer have any row: their stored partitions are replaced by empty ones.
-        # At most one date per day of the range reaches the driver.
-        kept = {r.work_date for r in rows.select("work_date").distinct().collect()}
-        sinks.empty_partitions(spark, target, "work_date", [d for d in _days(start, end) if d not in kept],
-                               rows.drop("work_date").schema)
-        return sinks.read_date_range(spark, target, "work_date", start, end, schema=table.schema).select(
-            *DAILY_BONUS_COLUMNS)
+        rows = bonus_of_dates(spark, tables_dir, start, end, excluded_workers, base_url, current_path)
+        return replace_bonus_dates(rows, target or output_path(spark, "daily_bonus", tables_dir), start, end)
+
+
+def bonus_of_dates(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, excluded_workers=(),
+                   base_url: str | None = None, current_path: str | None = None) -> DataFrame:
+    """Bonus rows of the work dates start..end, stored as a stage."""
+    return cut_lineage(model_for(spark, tables_dir, excluded_workers, base_url, share_current=True, work_dates=(start, end),
+                                 current_path=current_path).daily_bonus())
+
+
+def replace_bonus_dates(rows: DataFrame, target: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the work dates start..end of a bonus table, also those without rows, and return them as stored."""
+    sinks.replace_given_partitions(rows, target, "work_date", _days(start, end))
+    return sinks.read_date_range(rows.sparkSession, target, "work_date", start, end, schema=rows.schema).select(*DAILY_BONUS_COLUMNS)
 
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:

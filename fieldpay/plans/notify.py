@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fieldpay.session import cut_lineage, output_path, stage_scope
 from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
 DEFAULT_DAY = dt.date(2025, 10, 30)
 DEFAULT_BASE_URL = "https://bonus.example.com/"
 
@@ -120,17 +122,18 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
               current_path: str | None = None, chunk_events: int = 1000) -> DataFrame:
     """The end-to-end daily job.
 
-    1. Rebuild the bonus table for the half month of ``day`` up to ``day`` (only
-       those work_date partitions are replaced) and read it back, which also
-       cuts the lineage.  With ``current_path`` (a maintained current-ticket
-       table) only tickets that can reach those dates are read.
-    2. Build the day's statements; when there are none, stop: nothing is written.
+    1. Price the half month of ``day`` up to ``day``.  With ``current_path`` (a
+       maintained current-ticket table) only tickets that can reach those dates
+       are read.
+    2. Build the day's statements; when there are none, stop: no table is written.
+       Otherwise replace the priced dates in the bonus table.
     3. Build penalties for the half month of ``day`` and the events; replace the
        day's outbox partition.
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
        success outcome yet and append one outcome per attempted event. Outcomes
        are stored after every ``chunk_events`` events or so, so a rerun after a
-       stop resends one chunk at most.
+       stop resends one chunk at most.  The day's successes, failures and success
+       percentage are logged at the end.
     """
     if send is not False and not callable(send):
         raise ValueError("send must be False or a function that delivers one payload")
@@ -140,12 +143,12 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
         bonus_path, outbox_path, outcome_path = (f"{workspace}/daily_bonus", f"{workspace}/outbox",
                                                  f"{workspace}/outcomes")
         start = py_period_start(day)
-        stored = daily.daily_bonus_backfill(spark, tables_dir, start, day, base_url=base_url, target=bonus_path,
-                                            current_path=current_path)
-        run = DayRun(Tables.from_folder(spark, tables_dir), stored, day, event_name, base_url, excluded_managers,
+        priced = daily.bonus_of_dates(spark, tables_dir, start, day, base_url=base_url, current_path=current_path)
+        run = DayRun(Tables.from_folder(spark, tables_dir), priced, day, event_name, base_url, excluded_managers,
                      event_time)
         if run.statements().isEmpty():
             return spark.createDataFrame([], notes.OUTBOX_COLUMNS_SCHEMA)
+        daily.replace_bonus_dates(priced, bonus_path, start, day)
         rows = cut_lineage(notes.outbox_rows(run.events(), day, event_name, source, provider))
         sinks.replace_given_partitions(rows, outbox_path, "day", [day])
         outbox = sinks.read_date_range(spark, outbox_path, "day", day, day, rows.schema).select(*notes.OUTBOX_COLUMNS)
@@ -160,6 +163,9 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
                 part = pending.filter(F.pmod(F.xxhash64("event_key"), F.lit(chunks)) == chunk)
                 outcomes = notes.deliver(part, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
                 outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
+            events = (sinks.read_table(spark, outcome_path, notes.OUTCOME_SCHEMA).filter(F.col("day") == F.lit(day))
+                      .groupBy("event_key").agg(F.bool_or("success").alias("success")))
+            LOG.info("Deliveries of %s: %s", day, notes.delivery_summary(events).first().asDict())
         return outbox
 
 

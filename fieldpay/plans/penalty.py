@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpay.functions.calendar import as_date, period_id, py_period_id, py_period_start
+from fieldpay.functions.calendar import as_date, period_id, py_period_end, py_period_id, py_period_start
 from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
 from fieldpay.plans.model import BonusModel
@@ -19,6 +19,8 @@ from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 10, 31)
+# Days after a half month's end at which its statement is drawn up.
+REPORTING_LAG_DAYS = 2
 LEDGER_COLUMNS = ["worker_id", "period", "kind", "amount_lost", "dates", "date"]
 
 
@@ -155,15 +157,19 @@ def tool_deductions(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("
     return policies.tool_deductions(plan.base, charges)
 
 
+def statement_of(plan: PenaltyPlan) -> DataFrame:
+    """Payroll statement per worker and half month of a penalty plan."""
+    charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
+    return policies.worker_period_statement(plan.base, plan.summary(), charges)
+
+
 def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_managers=("Pilot Region",),
                             target: str | None = None) -> DataFrame:
     """Payroll statement per worker and half month, written partitioned by period as a payroll export."""
     with stage_scope(spark):
         plan = plan_for(spark, tables_dir, as_of, excluded_managers)
-        charges = policies.tool_charges(plan.model.tables.tool_losses, plan.as_of)
-        statement = policies.worker_period_statement(plan.base, plan.summary(), charges)
         target = target or output_path(spark, "worker_period_statement", tables_dir)
-        statement = cut_lineage(statement)
+        statement = cut_lineage(statement_of(plan))
         sinks.replace_partitions(statement, target, "period")
         stored = sinks.read_table(spark, target, statement.schema)
         if plan.as_of is not None:
@@ -175,6 +181,35 @@ def worker_period_statement(spark, tables_dir, as_of=DEFAULT_AS_OF, excluded_man
                              "lateness_loss", "tool_charges", "net")
 
 
+def half_month_restatement(spark: SparkSession, tables_dir: str, period: str | None = None, excluded_managers=("Pilot Region",),
+                           workspace: str | None = None) -> DataFrame:
+    """Recompute closed half months after late data and show how each worker's pay changes.
+
+    A statement counts as paid from what had arrived before the reporting lag
+    after the half month's end.  The ledger and the statement of the chosen half
+    months (all that the roster has when ``period`` is None) are replaced; other
+    half months stay as they are.
+    """
+    with stage_scope(spark):
+        tables, rules = Tables.from_folder(spark, tables_dir), penalty_rules(excluded_managers)
+        # One id for each half month, so few.
+        periods = [period] if period else sorted(
+            r.period for r in tables.shift_roster.filter("shift_date is not null").select(period_id(F.col("shift_date")).alias("period")).distinct().collect())
+        ends = [py_period_end(p) for p in periods]
+
+        def plan(known: Tables, end: dt.date | None) -> PenaltyPlan:
+            return PenaltyPlan(BonusModel(known, work_dates=end and (py_period_start(end), end)), end, rules)
+
+        now = plan(tables, ends[0] if period else None)
+        ledger, statement = cut_lineage(now.ledger()), cut_lineage(statement_of(now))
+        paid = [statement_of(plan(tables.known_before(end + dt.timedelta(days=REPORTING_LAG_DAYS)), end)) for end in ends]
+        changes = cut_lineage(policies.statement_changes(reduce(DataFrame.unionByName, paid, statement.limit(0)), statement))
+        for name, rows in (("penalty_ledger", ledger), ("worker_period_statement", statement), ("half_month_restatement", changes)):
+            path = f"{workspace}/{name}" if workspace else output_path(spark, name, tables_dir)
+            sinks.replace_given_partitions(rows, path, "period", periods)
+        return sinks.read_table(spark, path, changes.schema).filter(F.col("period").isin(periods)).select(*changes.columns)
+
+
 def collective_gate(spark, tables_dir, min_on_time: float, min_recovery: float, min_headcount: int = 4) -> DataFrame:
     """Worker-day bonuses released only where the branch met its goals; the thresholds are the caller's choice."""
     model = daily.model_for(spark, tables_dir, share_current=True)

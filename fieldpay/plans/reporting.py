@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpay.functions.calendar import as_date
-from fieldpay.operators import approx, branches, conduct, reports, risk, roster, tickets
+from fieldpay.operators import approx, branches, conduct, pricing, reports, risk, roster, staff, tickets
 from fieldpay.plans import daily, penalty
 from fieldpay.plans.notify import DEFAULT_DAY
 from fieldpay.sources.tables import Tables, table_path
@@ -60,6 +60,20 @@ def delivery_summary(spark, tables_dir) -> DataFrame:
     return reports.delivery_summary(spark.read.parquet(table_path(tables_dir, "delivery_attempts")))
 
 
+def delivery_reconciliation(spark, tables_dir) -> DataFrame:
+    """What to deliver again and what reached people not owed a statement, for every priced day."""
+    model = daily.model_for(spark, tables_dir)
+    return reports.delivery_reconciliation(pricing.price_days(model.days, model.rules), staff.eligible_employees(model.tables.staff),
+                                           spark.read.parquet(table_path(tables_dir, "delivery_attempts")))
+
+
+def speeding_forfeit_evidence(spark, tables_dir) -> DataFrame:
+    """The fast trips that cost a worker a day's bonus and the ticket under way, for answering a dispute."""
+    model = daily.model_for(spark, tables_dir)
+    current = tickets.current_tickets(model.tables.service_tickets, ["worker_id", "opened_at", "closed_at"])
+    return conduct.speeding_forfeit_evidence(model.priced, model.tables.trip_speeds, current, model.rules)
+
+
 def headcount_vs_plan(spark, tables_dir) -> DataFrame:
     """Rostered and present workers per branch and day against the plan."""
     t = _tables(spark, tables_dir)
@@ -275,3 +289,23 @@ EXACT_RESOLUTION_VALUES_SQL = f"""WITH {daily.CURRENT_TICKETS_CTE}
 SELECT branch, CAST(closed_at AS DATE) AS close_date,
   list_sort(list({daily._minutes('opened_at', 'closed_at')})) AS minutes
 FROM cur WHERE closed_at IS NOT NULL AND branch IS NOT NULL GROUP BY ALL"""
+
+DELIVERY_RECONCILIATION_SQL = f"""WITH {daily._PRICED},
+owed AS (SELECT p.worker_id, p.work_date AS day, count(*) AS owed FROM pr p JOIN staff e ON e.worker_ref = p.worker_id
+         WHERE p.service_qty > 0 AND e.role IN ('field_agent', 'field_assistant') AND e.terminated = false GROUP BY ALL),
+m AS (SELECT worker_id, event_day, event_id, coalesce(bool_or(http_status IN (200, 201)), false) AS ok FROM delivery_attempts GROUP BY ALL),
+sent AS (SELECT worker_id, event_day AS day, count(*) AS messages, count(*) FILTER (WHERE ok) AS delivered FROM m GROUP BY ALL)
+SELECT worker_id, day, coalesce(owed, 0) AS owed, coalesce(messages, 0) AS messages, coalesce(delivered, 0) AS delivered,
+  CASE WHEN coalesce(delivered, 0) < coalesce(owed, 0) THEN 'missing' ELSE 'surplus' END AS kind
+FROM owed FULL JOIN sent USING (worker_id, day) WHERE coalesce(owed, 0) <> coalesce(delivered, 0)"""
+
+SPEEDING_FORFEIT_EVIDENCE_SQL = f"""WITH {daily._PRICED},
+lost AS (SELECT worker_id, work_date, sum(total_bonus) AS lost_bonus FROM pspd WHERE total_bonus > 0 AND speeding = 1 GROUP BY ALL),
+latest AS (SELECT DISTINCT ON (service_id) service_id, worker_id, opened_at, closed_at FROM service_tickets
+           ORDER BY service_id, updated_at DESC),
+fast AS (SELECT DISTINCT t.trip_id, t.worker_id, l.work_date, t.started_at, t.max_speed_kmh, l.lost_bonus
+         FROM trip_speeds t JOIN lost l ON l.worker_id = t.worker_id AND l.work_date = CAST(t.started_at AS DATE)
+         WHERE t.max_speed_kmh >= 96)
+SELECT f.*, (SELECT service_id FROM latest c WHERE c.worker_id = f.worker_id AND f.started_at BETWEEN c.opened_at AND c.closed_at
+             ORDER BY c.opened_at DESC, c.service_id LIMIT 1) AS service_id
+FROM fast f"""

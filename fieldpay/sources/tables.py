@@ -6,9 +6,11 @@ filters it applies reach the Parquet scan (``ReadSchema``, ``PushedFilters``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpay.sources import schemas
 
@@ -39,3 +41,12 @@ class Tables:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
         """Scan ``<folder>/<table>.parquet`` for every input table."""
         return cls(**{name: read_table(spark, table_path(folder, name), name) for name in schemas.INPUT_SCHEMAS})
+
+    def known_before(self, day: dt.date) -> "Tables":
+        """The tables without tickets, trips and tool losses that arrived on or after ``day``."""
+        def early(table: DataFrame, arrival: str) -> DataFrame:
+            late = F.col(arrival) >= F.lit(day.isoformat()).cast("timestamp_ntz")
+            return table.filter(~F.coalesce(late, F.lit(False)))
+
+        return replace(self, service_tickets=early(self.service_tickets, "updated_at"),
+                       trip_speeds=early(self.trip_speeds, "received_at"), tool_losses=early(self.tool_losses, "reported_at"))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("service_tickets", "shift_roster", "trip_speeds", "staff", "branch_plan", "doc_submissions", "tool_losses")
+TABLES = ("service_tickets", "shift_roster", "trip_speeds", "staff", "branch_plan", "doc_submissions", "tool_losses",
+          "delivery_attempts")
 
 
 def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -44,7 +44,7 @@ def test_daily_run_without_send_writes_the_outbox_only(spark, sf_small, tmp_path
 def test_daily_run_on_a_day_without_work_writes_nothing(spark, sf_small, tmp_path):
     workspace = tmp_path / "run"
     assert notify.daily_run(spark, sf_small, day="2030-01-02", workspace=str(workspace)).count() == 0
-    assert not (workspace / "outbox").exists()
+    assert not workspace.exists()
 
 
 def test_backfill_replaces_only_its_dates(spark, sf_small, tmp_path):

@@ -21,10 +21,10 @@ def test_ticket_quality_counts(spark):
                    arrived=None)
     other = ticket(service_id=2, opened=opened, worker_id=None, group=None, closed=None, dispatched="garbage",
                    arrived="2025-09-10 10:20:00.123456")
-    rows = [base, base, long_notes, newer, other]
+    rows = [base, base, long_notes, newer, other]  # other notes make no copy, and no version of their own
     t = tables(spark, tickets=rows)
     [r] = tickets.ticket_quality_report(t.service_tickets).collect()
-    assert (r.raw_rows, r.copies, r.versions) == (5, 1, 2)
+    assert (r.raw_rows, r.copies, r.versions) == (5, 1, 1)
     assert (r.no_close, r.no_worker, r.no_group) == (1, 1, 1)
     assert (r.bad_dispatch, r.bad_arrival, r.long_notes) == (2, 4, 1)
 

@@ -21,6 +21,8 @@ CASES = [
     ("ticket_quality_report", reporting.ticket_quality_report, reporting.TICKET_QUALITY_REPORT_SQL),
     ("late_telemetry_impact", reporting.late_telemetry_impact, reporting.LATE_TELEMETRY_IMPACT_SQL),
     ("speeding_repeat_offenders", reporting.speeding_repeat_offenders, reporting.SPEEDING_REPEAT_OFFENDERS_SQL),
+    ("delivery_reconciliation", reporting.delivery_reconciliation, reporting.DELIVERY_RECONCILIATION_SQL),
+    ("speeding_forfeit_evidence", reporting.speeding_forfeit_evidence, reporting.SPEEDING_FORFEIT_EVIDENCE_SQL),
 ]
 
 
