@@ -1,10 +1,14 @@
 """Scores texts with an n-gram language model in the form of a weighted backoff automaton.
 
-Words are counted exactly over all training texts. Every n-gram of up to three words that makes up at least ``SHARE`` of
-the training tokens becomes a state or an arc, so the automaton has a fixed largest size however large the corpus is. A
-state's missing arcs are reached through its failure arc, which costs the state's backoff weight; the probabilities use
-absolute discounting and end in add-one word frequencies. One pass over a text carries the state and adds up log10
-probabilities. Counts of rare words stay in a table that is joined to the rare words of each text.
+Every run of up to three words of the training texts is in the model, however rare, so the model grows with the corpus.
+The states are the histories of one and two words. A history seen n times passes on ``PRIOR / (n + PRIOR)`` of its
+probability through its failure arc to the history without its first word; the rest goes to the words seen after it, by
+their counts. All weights follow from counts, and the last state holds add-one word frequencies.
+
+No worker holds the model. Texts are worked on in chunks. A chunk sends its distinct n-grams, with their training counts, to
+the parts that the n-grams' hashes are dealt to; each part adds up the counts of all chunks and answers each chunk with
+the totals of what it sent, and the chunk then scores its texts. The work grows in line with the number of tokens, and an
+n-gram that is very common arrives once from each chunk.
 
 Tokens are words (runs without ASCII white space, A-Z in lower case) and one end for each text. Defined cases: null and
 empty texts consist of the end; unseen words have a count of 0; without training texts all words are unseen.
@@ -12,24 +16,26 @@ empty texts consist of the end; unseen words have a count of 0; without training
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpay.llm import words
-from fieldpay.session import cut_lineage
 
-# Smallest share of the training tokens of an n-gram in the automaton (10,000 of each order at most) and of a word whose
-# count every worker holds (a million at most).
-SHARE, WORD_SHARE = 1e-4, 1e-6
-DISCOUNT = 0.75
+# Weight of the shorter history, in tokens, after one word and after two.
+PRIOR = 1000.0, 3.0
+# Tokens of a chunk (a longer text is a chunk by itself), and bytes of text for each part that n-grams are dealt to.
+CHUNK_TOKENS, PART_BYTES = 3_000_000, 8_000_000
 _LOWER = words.byte_values(lower=True)
 END = np.uint64(0x656E64)
+# Bits of an n-gram's key: ten billion n-grams share a key with another one in fewer than one case in a million. The last two
+# bits say whether it is a single word, and whether an occurrence is in a training text.
+KEY_BITS = 56
+WORD, LEARNED = np.uint64(2), np.uint64(1)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -37,163 +43,133 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the tokens of some texts, and where each text begins."""
-    for _, data, offsets in words.texts_in_chunks(column):
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, hashes of the tokens and where each text begins, for some texts at a time."""
+    for first, data, offsets in words.texts_in_chunks(column):
         hashes, bounds = words.word_hashes(data, offsets, _LOWER)
-        yield np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
-
-
-def _counted(of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable:
-    """An Arrow function that counts the keys which ``of`` makes of tokens and text bounds."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield first, np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
+
+
+def _packed(values: np.ndarray) -> list[bytes]:
+    """Compressed numbers: bytes of the same weight stand together, as the higher ones are mostly alike."""
+    return [len(values).to_bytes(8, "little"), *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in values.view(np.uint8).reshape(-1, values.itemsize).T if len(x))]
+
+
+def _unpacked(data: list[bytes], kind: type) -> np.ndarray:
+    n = int.from_bytes(data[0], "little")
+    values = np.empty((n, np.dtype(kind).itemsize), np.uint8)
+    for place, plane in enumerate(data[1:]):
+        values[:, place] = np.frombuffer(pa.decompress(plane, n, "zstd"), np.uint8)
+    return values.view(kind).ravel()
+
+
+def _differences(values: np.ndarray) -> np.ndarray:
+    """Sorted numbers as steps, which take fewer bytes; ``np.cumsum`` restores them."""
+    return np.diff(values, prepend=np.uint64(0))
+
+
+def _grams(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, then pairs, then triples of some texts, and the places of the last words of pairs and of triples."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    two, three = np.flatnonzero(place > 0), np.flatnonzero(place > 1)
+    pairs = words.mix(tokens[:-1] * np.uint64(3) + words.mix(tokens[1:]))
+    triples = words.mix(pairs[three - 2] * np.uint64(5) + words.mix(tokens[three]))
+    keys = np.concatenate([words.mix(tokens), pairs[two - 1], triples]) >> np.uint64(64 - KEY_BITS) & ~(WORD | LEARNED)
+    keys[:len(tokens)] |= WORD
+    return keys, two, three
+
+
+SENT = "part long, chunk long, data array<binary>, times array<binary>, doc_id array<long>, held_out array<boolean>, asked array<boolean>, sizes array<long>, tokens long, distinct long"
+_SENT = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("data", pa.list_(pa.binary())), ("times", pa.list_(pa.binary())), ("doc_id", pa.list_(pa.int64())),
+                   ("held_out", pa.list_(pa.bool_())), ("asked", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.int64()), ("distinct", pa.int64())])
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
+                     ("base_score", pa.float64()), ("score", pa.float64())])
+
+
+def _questions(bits: int, chunk: int, texts: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The texts of a chunk as one row, and a row with the chunk's n-grams for each of the 2 ** ``bits`` parts."""
+    tokens, sizes = np.concatenate([t[0] for t in texts]), np.concatenate([t[1] for t in texts])
+    rows = pa.concat_tables([pa.Table.from_batches([t[2]]) for t in texts])
+    known, number = np.unique(tokens, return_inverse=True)
+    yield pa.RecordBatch.from_pylist([{
+        "part": -1 - chunk, "chunk": chunk, "data": _packed(_differences(known)), "times": _packed(number.astype(np.uint32)), "sizes": sizes,
+        **{c: rows[c].to_pylist() for c in ("doc_id", "held_out", "asked")}}], _SENT)
+    learned = np.repeat(rows["learned"].to_numpy(), sizes)
+    keys, two, three = _grams(tokens, sizes)
+    keys |= np.concatenate([learned, learned[two], learned[three]]).astype(np.uint64)
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] | LEARNED != keys[:-1] | LEARNED]))
+    times = np.add.reduceat(keys & LEARNED, first).astype(np.uint32)
+    keys = keys[first] & ~LEARNED
+    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(KEY_BITS - bits)).tolist() + [len(keys)]
+    for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        yield pa.RecordBatch.from_pylist([{"part": part, "chunk": chunk, "data": _packed(_differences(keys[i:j])), "times": _packed(times[i:j])}], _SENT)
+
+
+def _answers(sent: pa.Table) -> pa.Table:
+    """For each chunk the training counts of the n-grams it sent to this part; a chunk's texts pass unchanged."""
+    if sent["part"][0].as_py() < 0:
+        return sent
+    keys = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in sent["data"]]
+    found, number = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(number, np.concatenate([_unpacked(x.as_py(), np.uint32) for x in sent["times"]]), len(found)).astype(np.uint64)
+    of_words = total[found & WORD != 0]
+    answers = np.split(total[number], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.Table.from_pylist([{"part": part.as_py(), "chunk": chunk.as_py(), "times": _packed(a), "tokens": int(of_words.sum()), "distinct": int((of_words > 0).sum())}
+                                 for part, chunk, a in zip(sent["part"], sent["chunk"], answers, strict=True)], _SENT)
+
+
+def _scored(chunk: pa.Table) -> pa.Table:
+    """Scores of the texts of a chunk, from its texts and the answers of all parts."""
+    texts, *answers = chunk.sort_by("part").select(["data", "times", "doc_id", "held_out", "asked", "sizes"]).to_pylist()
+    if not any(texts["asked"]):
+        return _SCORES.empty_table()
+    n_train, distinct = (sum(x or 0 for x in chunk[c].to_pylist()) for c in ("tokens", "distinct"))
+    tokens, sizes = np.cumsum(_unpacked(texts["data"], np.uint64), dtype=np.uint64)[_unpacked(texts["times"], np.uint32)], np.array(texts["sizes"])
+    keys, two, three = _grams(tokens, sizes)
+    times = np.concatenate([_unpacked(a["times"], np.uint64) for a in answers])[np.unique(keys, return_inverse=True)[1]].astype(np.float64)
+    n, pairs, triples = np.split(times, [len(tokens), len(tokens) + len(two)])
+    after = np.zeros(len(tokens))
+    after[two] = pairs
+    base = (n + 1) / (n_train + distinct + 1)
+    p = base.copy()
+    p[two] = (pairs + PRIOR[0] * p[two]) / (n[two - 1] + PRIOR[0])
+    p[three] = (triples + PRIOR[1] * p[three]) / (after[three - 1] + PRIOR[1])
+    begins = np.cumsum(sizes) - sizes
+    known, base_score, score = (np.add.reduceat(x, begins) for x in ((n > 0).astype(np.int64), np.log10(base), np.log10(p)))
+    columns = [texts["doc_id"], texts["held_out"], sizes, known, np.full(len(sizes), n_train), base_score, score]
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SCORES, strict=True)], _SCORES).filter(pa.array(texts["asked"]))
+
+
+def score(docs: DataFrame, training: DataFrame | None = None) -> DataFrame:
+    """One row for each document, with the log10 probabilities of the word frequencies and of the automaton.
+
+    The model learns from all documents of ``training``, or else of ``docs``, outside the held-out part.
+    """
+    def marked(table: DataFrame, learned: Column, asked: bool) -> DataFrame:
+        return table.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), learned.alias("learned"), F.lit(asked).alias("asked"), "text")
+
+    learned = ~held_out(F.col("doc_id"))
+    texts = marked(docs, learned, True) if training is None else marked(docs, F.lit(False), True).unionByName(marked(training, learned, False))
+    bits = max(1, ((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES).bit_length())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, waiting, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            keys = [of(*t) for t in _tokens(batch.column(0))]
-            found, n = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.record_batch([pa.array(found), pa.array(n)], ["key", "n"])
-    return count
-
-
-@dataclass
-class Automaton:
-    """States are numbered; 0 is the root. ``arcs`` maps state * size + word to (log10 probability, next state)."""
-
-    known: np.ndarray  # sorted hashes of common words
-    log_p: np.ndarray  # their log10 frequencies
-    number: np.ndarray  # their numbers in the automaton, or -1
-    size: int
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
-
-    def walk(self, numbers: list[int], state: int = 0) -> tuple[float, int]:
-        """Log10 probability of some words and the state after them; words outside the automaton (-1) only lead back to the root."""
-        total, arcs, failure, size = 0.0, self.arcs, self.failure, self.size
-        for word in numbers:
-            arc = arcs.get(state * size + word) if word >= 0 else None
-            while arc is None and state:
-                weight, state = failure[state]
-                total += weight
-                if word >= 0:
-                    arc = arcs.get(state * size + word)
-            if arc is not None:
-                total += arc[0]
-                state = arc[1]
-        return total, state
-
-
-def build(known: np.ndarray, log_p: np.ndarray, heads: dict[int, int], grams: dict[tuple[int, ...], int]) -> Automaton:
-    """The automaton of the words ``heads`` (hash: count; numbered in order) and of the counts of longer n-grams of them."""
-    at = np.searchsorted(known, np.fromiter(heads, np.uint64, len(heads)))
-    number = np.full(len(known), -1, np.int64)
-    number[at] = np.arange(len(heads))
-    a, state = Automaton(known, log_p, number, len(heads)), {(): 0}
-    counts = {(i,): n for i, n in enumerate(heads.values())} | grams
-    kept: dict[tuple[int, ...], float] = {}
-    for gram, n in grams.items():
-        kept[gram[:-1]] = kept.get(gram[:-1], 0.0) + n - DISCOUNT
-    for gram in sorted((g for g in counts if len(g) < 3), key=len):
-        state[gram] = len(a.failure)
-        a.failure.append((math.log10(max(1 - kept.get(gram, 0.0) / counts[gram], 1e-9)), state[gram[1:]]))
-    for word, place in enumerate(at):
-        a.arcs[word] = float(log_p[place]), state[word,]
-    for gram in sorted(grams, key=len):  # the shorter ones first: each builds on the probability after a shorter history
-        history, word = gram[:-1], gram[-1]
-        p = (counts[gram] - DISCOUNT) / counts[history] + 10 ** (a.failure[state[history]][0] + a.walk([word], state[history[1:]])[0])
-        a.arcs[state[history] * a.size + word] = math.log10(p), state[gram if len(gram) < 3 else gram[1:]]
-    return a
-
-
-def _frequent(keys: DataFrame, least: float) -> dict[int, int]:
-    """Counts of the frequent keys; there are few by the choice of ``least``."""
-    rows = keys.filter(F.col("n") >= least).orderBy("key").toArrow()
-    return dict(zip(rows["key"].to_pylist(), rows["n"].to_pylist(), strict=True))
-
-
-@dataclass
-class Model:
-    """The automaton, the stored counts of all training words, and the number of tokens and of distinct ones."""
-
-    automaton: Automaton
-    counts: DataFrame
-    tokens: int
-    distinct: int
-
-
-def fit(docs: DataFrame) -> Model:
-    """Learn from all documents outside the held-out part."""
-    texts = docs.filter(~held_out(F.col("doc_id"))).select("text")
-    counts = cut_lineage(texts.mapInArrow(_counted(lambda t, _: t.view(np.int64)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    common = _frequent(counts, WORD_SHARE * tokens)
-    hashes = np.fromiter(common, np.int64, len(common)).view(np.uint64)
-    order = np.argsort(hashes)
-    known, n = hashes[order], np.fromiter(common.values(), np.int64, len(common))[order]
-    heads = dict(zip(known[n >= SHARE * tokens].tolist(), n[n >= SHARE * tokens].tolist(), strict=True))
-    head, size = np.fromiter(heads, np.uint64, len(heads)), len(heads)
-
-    def grams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Runs of two and three frequent words as numbers: an n-gram is no more frequent than its words."""
-        place = np.minimum(np.searchsorted(head, tokens), max(size - 1, 0))
-        number = np.where(head[place] == tokens, place, -1) if size else np.full(len(tokens), -1)
-        last = np.zeros(len(tokens), bool)
-        last[bounds[1:] - 1] = True
-        pair = (number[:-1] >= 0) & (number[1:] >= 0) & ~last[:-1]
-        two = (number[:-1] + 1) * (size + 1) + number[1:] + 1
-        three = (two[:-1] * (size + 1) + number[2:] + 1)[pair[:-1] & pair[1:]]
-        return np.concatenate([two[pair], three])
-
-    found = _frequent(texts.mapInArrow(_counted(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), max(SHARE * tokens, 1))
-
-    def parts(key: int) -> tuple[int, ...]:
-        out: tuple[int, ...] = ()
-        while key:
-            key, word = divmod(key, size + 1)
-            out = (word - 1, *out)
-        return out
-
-    log_p = np.log10((n + 1) / (tokens + distinct + 1))
-    return Model(build(known, log_p, heads, {parts(k): c for k, c in found.items()}), counts, tokens, distinct)
-
-
-PARTIAL = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, way double, rare array<long>, times array<long>"
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """One row for each document, with the log10 probabilities of the word frequencies and of the automaton."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a = shared.value
-        for batch in batches:
-            rows = []
-            for tokens, bounds in _tokens(batch.column(2)):
-                place = np.minimum(np.searchsorted(a.known, tokens), max(len(a.known) - 1, 0))
-                known = a.known[place] == tokens if len(a.known) else np.zeros(len(tokens), bool)
-                log_p = np.where(known, a.log_p[place], 0.0) if len(a.known) else np.zeros(len(tokens))
-                number = np.where(known, a.number[place], -1) if len(a.known) else np.full(len(tokens), -1)
-                for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-                    rare, times = np.unique(tokens[i:j][~known[i:j]].view(np.int64), return_counts=True)
-                    way = a.walk(number[i:j].tolist())[0] + log_p[i:j][number[i:j] < 0].sum()
-                    rows.append((j - i, known[i:j].sum(), log_p[i:j].sum(), way, rare, times))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.record_batch([batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                                  [f.split()[0] for f in PARTIAL.split(", ")])
-
-    partial = cut_lineage(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(walk, PARTIAL)
-                          .withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("key"), F.col("r.times").alias("times"))
-    total = F.lit(float(model.tokens + model.distinct + 1))
-    n = F.coalesce("n", F.lit(0))
-    sums = rare.join(model.counts, "key", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10((n + 1) / total)).alias("log_p"))
-    log_p = F.coalesce("log_p", F.lit(0.0))
-    return partial.join(sums, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + log_p).alias("base_score"), (F.col("way") + log_p).alias("score"))
+            for first, tokens, bounds in _tokens(batch.column(4)):
+                if waiting and size + len(tokens) > CHUNK_TOKENS:
+                    yield from _questions(bits, chunk, waiting)
+                    chunk, waiting, size = chunk + 1, [], 0
+                waiting.append((tokens, np.diff(bounds), batch.select([0, 1, 2, 3]).slice(first, len(bounds) - 1)))
+                size += len(tokens)
+        if waiting:
+            yield from _questions(bits, chunk, waiting)
+
+    answers = texts.mapInArrow(ask, SENT).groupBy("part").applyInArrow(_answers, SENT)
+    return answers.groupBy("chunk").applyInArrow(_scored, SCORES)
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every row of ``documents``, learned from its training part."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return score(docs, fit(docs))
+    return score(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
