@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import html
+import math
 import re
 from collections.abc import Iterator
 
@@ -45,18 +46,22 @@ MAX_BROADCAST_HOSTS = 200_000
 
 @functools.lru_cache(maxsize=20_000)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """Name of an element in paths, and whether it holds no article text."""
+    """Name of an element in paths, and whether its class, id or role marks it as no part of an article around it."""
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return tag + "".join("." + n for n in names.split()), tag in ASIDE or not MARKS.isdisjoint(re.split(r"[\s_-]+", names))
+    return tag + "".join("." + n for n in names.split()), tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[\s_-]+", names))
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, bool]]:
-    """The page's texts in order: path of open elements, whether it is outside the article, raw text, whether a block begins with it."""
-    path: list[tuple[str, str, bool]] = []  # tag, name, outside
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], float, str, bool]]:
+    """The page's texts in order: path of open elements, depth of the innermost one that is marked, raw text, whether a block begins with it.
+
+    Marks only count inside an article, so a text belongs to the elements of its path from that depth on. The depth is 0
+    without marked elements and infinite inside elements that never hold article text.
+    """
+    path: list[tuple[str, str, float]] = []  # tag, name, depth of the innermost marked element
     names, at, fresh = (), 0, True
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield names, bool(path) and path[-1][2], page[at:m.start()], fresh
+            yield names, path[-1][2] if path else 0, page[at:m.start()], fresh
             fresh = False
         at = m.end()
         tag = (m[3] or "").lower()
@@ -78,25 +83,25 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, bool]]:
                         break
                     if path[k][0] not in INLINE:
                         break
-            name, outside = _element(tag, m[4])
-            outside = outside or tag == "header" and not any(e[0] in ("article", "main") for e in path)
-            path.append((tag, name, outside or bool(path) and path[-1][2]))
+            name, marked = _element(tag, m[4])
+            never = tag in ASIDE or tag == "header" and not any(e[0] in ("article", "main") for e in path)
+            path.append((tag, name, max(path[-1][2] if path else 0, math.inf if never else len(path) + 1 if marked else 0)))
             names = tuple(e[1] for e in path)
             yield names, path[-1][2], "", fresh
             continue
         names = tuple(e[1] for e in path)
     if at < len(page):
-        yield names, bool(path) and path[-1][2], page[at:], fresh
+        yield names, path[-1][2] if path else 0, page[at:], fresh
 
 
 def markup_tokens(page: str) -> dict[str, tuple[int, int]]:
     """For each path, how often its element begins and how much article text is inside."""
     found: dict[tuple[str, ...], list[int]] = {}
-    for path, outside, text, _ in blocks(page):
+    for path, marked, text, _ in blocks(page):
         if not text:
             found.setdefault(path, [0, 0])[0] += 1
-        elif not outside:
-            for k in range(1, len(path) + 1):
+        elif marked <= len(path):
+            for k in range(max(1, int(marked)), len(path) + 1):
                 found.setdefault(path[:k], [0, 0])[1] += len(text)
     return {" ".join(k): (n, size) for k, (n, size) in found.items() if n}
 
@@ -104,16 +109,22 @@ def markup_tokens(page: str) -> dict[str, tuple[int, int]]:
 def main_text(page: str, article: str | None) -> str:
     """Text inside the element with the path ``article``, or of the whole page if it has none."""
     root = tuple(article.split(" ")) if article else ()
-    whole, inside, found = [], [], False
-    for path, outside, text, fresh in blocks(page):
+    inside, whole, unmarked, found = [], [], [], False
+    for path, marked, text, fresh in blocks(page):
+        piece = " " + text if fresh else text
         if path[:len(root)] == root:
             found = True
-            if not outside:
-                inside += [" ", text] if fresh else [text]
-        if not outside:
-            whole += [" ", text] if fresh else [text]
+            if marked <= len(root):
+                inside.append(piece)
+        if marked <= len(path):
+            whole.append(piece)
+            if not marked:
+                unmarked.append(piece)
+    if not root or not found:
+        # Marked elements that hold most of a page are around its article, not beside it.
+        inside = unmarked if sum(map(len, unmarked)) >= OF_TEXT * sum(map(len, whole)) else whole
     # References are decoded before white space is joined: some of them are white space.
-    return " ".join(html.unescape("".join(inside if found else whole)).split())
+    return " ".join(html.unescape("".join(inside)).split())
 
 
 def _host() -> Column:
@@ -139,7 +150,9 @@ def articles(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy(_host().alias("host")).agg(F.count(F.lit(1)).alias("all"))
     template = classes.join(sizes, "host").filter(F.col("pages") >= ON_PAGES * F.col("all")).select("host", F.explode("tokens").alias("t")).select("host", "t.*").filter("most = 1")
     tag = F.regexp_extract("path", r"([^ .]+)[^ ]*$", 1)
-    rank = F.when(tag.isin("article", "main"), 2).when(tag == "body", 0).otherwise(1)
+    # A marked element is the article only if no other one holds enough text.
+    names = F.split(F.regexp_extract("path", r"[^ .]+([^ ]*)$", 1), r"[._-]+")
+    rank = F.when(tag.isin("article", "main"), 3).when(tag == "body", 1).when(F.arrays_overlap(names, F.array(*map(F.lit, sorted(MARKS)))), 0).otherwise(2)
     slots = template.filter(tag.isin(*CONTAINERS)).withColumn("share", F.try_divide("size", F.max("size").over(Window.partitionBy("host"))))
     best = slots.filter(F.col("share") >= OF_TEXT).groupBy("host").agg(F.max_by("path", F.struct(rank, F.size(F.split("path", " ")), "size", "path")).alias("article"))
     return cut_lineage(best)

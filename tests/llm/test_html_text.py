@@ -34,3 +34,16 @@ def test_odd_pages(spark):
     assert got[4].startswith("a b") and len(got[6]) == 399_999
     assert texts(spark, [(i, "http://a.example", article(i)) for i in range(5)] + [(9, "http://a.example", "<body>No article</body>")])[9] == "No article"
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_marks_around_the_article_do_not_hide_it(spark):
+    def page(i: int, body: str, around: str, tag: str) -> str:
+        return (f"<html class=no-sidebar><body class='{body}'><div class='sidebar'>links</div><div class='{around}'><{tag}><p>Long story {i} with many words"
+                f"<div class='share'>Share</div></{tag.split()[0]}></div></body></html>")
+
+    kinds = [("has-sidebar", "x", "article"), ("x", "content with-sidebar", "article"), ("x", "content with-sidebar", "section"), ("x", "y", "article class='post no-comments'"),
+             ("x", "y", "div id=cookie-story")]
+    got = texts(spark, [(10 * k + i, f"http://{k}.example/{i}", page(i, *kind)) for k, kind in enumerate(kinds) for i in range(4)])
+    assert got == {10 * k + i: f"Long story {i} with many words" for k in range(len(kinds)) for i in range(4)}
+    lone = "<body><div class='content with-sidebar'><p>Another kind of page</div>"
+    assert texts(spark, [(i, "http://a.example", article(i)) for i in range(5)] + [(9, "http://a.example", lone)])[9] == "Another kind of page"
