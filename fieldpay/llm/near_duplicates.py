@@ -45,7 +45,7 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     for _, data, offsets in words.texts_in_chunks(column):
         hashes, bounds = words.word_hashes(data, offsets, _LOWER)
         joined = np.zeros(len(hashes), np.uint64)
-        for k, place in enumerate(_PLACES):
+        for k, place in enumerate(_PLACES[:len(hashes)]):
             joined[:len(hashes) - k] += hashes[k:] * place
         joined = words.mix(joined)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):

@@ -87,3 +87,12 @@ def test_components_of_chains_and_empty_tables(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (50, 51), (7, 7), (None, 3)], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (51, 50)}
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_batches_of_a_few_words(spark):
+    for n in range(6):
+        docs = documents(spark, [prose(3, n), ""]).coalesce(1)
+        assert [r.n_shingles for r in near_duplicates.near_duplicate_groups(docs).orderBy("doc_id").collect()] == [min(n, 1), 0]
+    texts = [prose(1, 500_000), "one two three", "one two three"]
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts).coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 2}
