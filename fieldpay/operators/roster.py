@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpay.functions.text import normalised_name
@@ -91,21 +91,46 @@ def attendance_reliability(roster: DataFrame) -> DataFrame:
                     (F.col("_late_or_early") / F.col("work_days")).alias("late_rate")))
 
 
+def headcounts(roster: DataFrame) -> DataFrame:
+    """Rostered, absent and present workers per branch and day."""
+    # A roster day is unique per worker, so counting rows counts distinct workers.
+    days = roster_days(roster, ["branch", "day_type", "login_status"])
+    working = F.col("day_type") == "work"
+    return (days.groupBy("branch", "shift_date")
+            .agg(F.count_if(working).alias("rostered"),
+                 F.count_if(working & (F.col("login_status") == "absent")).alias("absent"))
+            .withColumn("present", F.col("rostered") - F.col("absent")))
+
+
 def headcount_vs_plan(roster: DataFrame, branch_plan: DataFrame) -> DataFrame:
     """Rostered and present workers per branch and day against the planned headcount.
 
     The plan has one row per branch, so Spark broadcasts it when its measured
     size is under the broadcast threshold and sort-merges otherwise.
     """
-    # A roster day is unique per worker, so counting rows counts distinct workers.
-    days = roster_days(roster, ["branch", "day_type", "login_status"])
-    working = F.col("day_type") == "work"
-    per_day = (days.groupBy("branch", "shift_date")
-               .agg(F.count_if(working).alias("rostered"),
-                    F.count_if(working & (F.col("login_status") == "absent")).alias("absent")))
     plan = branch_plan.select("branch", F.col("planned_headcount").alias("planned"))
-    return (per_day.join(plan, "branch", "left")
-            .select("branch", "shift_date", "rostered", "absent",
-                    (F.col("rostered") - F.col("absent")).alias("present"),
-                    "planned",
-                    (F.col("planned") - (F.col("rostered") - F.col("absent"))).cast("long").alias("gap")))
+    return (headcounts(roster).join(plan, "branch", "left")
+            .select("branch", "shift_date", "rostered", "absent", "present", "planned",
+                    (F.col("planned") - F.col("present")).cast("long").alias("gap")))
+
+
+def infraction_streaks(roster: DataFrame, min_days: int = 2) -> DataFrame:
+    """Runs of absence or of lateness on a worker's consecutive working days, of at least ``min_days`` days.
+
+    Days off and dates without a roster row neither count nor end a run; an
+    absence ends a run of lateness and the reverse.
+    """
+    late = (F.col("login_status") == "late") | (F.col("logout_status") == "early")
+    kind = F.when(F.col("login_status") == "absent", "absence").when(late, "lateness")
+    days = (roster_days(roster, ["day_type", "login_status", "logout_status"]).filter(F.col("day_type") == "work")
+            .select(*ROSTER_KEY, kind.alias("kind")))
+    worker = Window.partitionBy("worker_id")
+    in_order = worker.orderBy("shift_date")
+    starts = (~F.col("kind").eqNullSafe(F.lag("kind").over(in_order))).cast("int")
+    runs = (days.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(in_order))
+            .withColumn("_latest", F.max("shift_date").over(worker)).filter(F.col("kind").isNotNull()))
+    return (runs.groupBy("worker_id", "_run", "kind")
+            .agg(F.min("shift_date").alias("first_day"), F.max("shift_date").alias("last_day"), F.count(F.lit(1)).alias("days"),
+                 F.max("_latest").alias("_latest"))
+            .filter(F.col("days") >= min_days)
+            .select("worker_id", "first_day", "last_day", "kind", "days", (F.col("last_day") == F.col("_latest")).alias("ongoing")))

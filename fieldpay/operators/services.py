@@ -147,27 +147,33 @@ def worker_days(assigned: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) ->
         "probable_swaps", *weighted)
 
 
+def ticket_counters(rules: BonusRules = DEFAULT_BONUS_RULES) -> list[Column]:
+    """What one ticket adds to each of ``COUNTER_COLUMNS``, in that order."""
+    group, status = F.col("service_group"), F.col("status")
+
+    def counted(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("int")
+
+    return [F.col("weight"),
+            F.when((group == rules.recovery_group) & (status == rules.completed_status), F.col("weight")).otherwise(0.0),
+            counted(F.col("swap_done") == 1),
+            counted((group == rules.recovery_group) & (status == rules.cancelled_status)),
+            counted((group == rules.support_group) & (F.col("recovery_event") == 1)),
+            counted(F.col("service_type").isin(*rules.probable_swap_types))]
+
+
 def worker_day_tickets(assigned: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
     """The tickets behind each worker-day, with what each adds to the day's counters and points.
 
     A ticket's vehicle may differ from the day's, which is a car as soon as one ticket was served with a car.
     """
-    group, status = F.col("service_group"), F.col("status")
     same_day = Window.partitionBy("worker_id", "work_date")
     any_car = F.max(F.coalesce(F.col("vehicle") == "car", F.lit(False))).over(same_day)
-
-    def counted(condition: Column) -> Column:
-        return F.coalesce(condition, F.lit(False)).cast("int")
-
+    counters = zip(["weight", "default_recovery", "swap", "cancelled_recovery", "support_recovery", "probable_swap"], ticket_counters(rules), strict=True)
     rows = rostered_services(assigned, rules).select(
         "service_id", "work_date", "shift", F.col("roster_branch").alias("branch"), display_name(F.col("roster_name")).alias("worker_name"),
         "worker_id", F.when(any_car, "car").otherwise("motorcycle").alias("vehicle"), "opened_at", "closed_at", "service_group", "service_type",
-        "status", F.col("vehicle").alias("ticket_vehicle"), "weight",
-        F.when((group == rules.recovery_group) & (status == rules.completed_status), F.col("weight")).otherwise(0.0).alias("default_recovery"),
-        counted(F.col("swap_done") == 1).alias("swap"),
-        counted((group == rules.recovery_group) & (status == rules.cancelled_status)).alias("cancelled_recovery"),
-        counted((group == rules.support_group) & (F.col("recovery_event") == 1)).alias("support_recovery"),
-        counted(F.col("service_type").isin(*rules.probable_swap_types)).alias("probable_swap"))
+        "status", F.col("vehicle").alias("ticket_vehicle"), *(c.alias(name) for name, c in counters))
     extra = F.when(F.col("vehicle") == "car", F.col("cancelled_recovery")).otherwise(F.col("probable_swap"))
     return rows.withColumn("points", (F.col("weight") + extra).cast("double"))
 

@@ -25,6 +25,26 @@ def current_tickets(tickets: DataFrame, columns: Sequence[str] | None = None) ->
             .drop("_version_rank"))
 
 
+def ticket_versions(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct version of a ticket with the time in which it was the current one.
+
+    ``valid_from`` is the version's own time and ``valid_to`` that of the next one, itself not included; NULL for the
+    latest. ``version`` counts from 1 and ``previous_status`` is the status of the version before.
+    """
+    wanted = list(dict.fromkeys(["service_id", "updated_at", "status", *(columns or tickets.columns)]))
+    in_order = Window.partitionBy("service_id").orderBy("updated_at")
+    # A copy is followed by a version of the same time, so all but the last of them end where they begin.
+    spans = (tickets.select(*wanted).withColumn("valid_to", F.lead("updated_at").over(in_order))
+             .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("updated_at"))))
+    return (spans.withColumn("version", F.row_number().over(in_order))
+            .withColumn("previous_status", F.lag("status").over(in_order)).withColumnRenamed("updated_at", "valid_from"))
+
+
+def valid_at(versions: DataFrame, instant: Column) -> DataFrame:
+    """The versions that were current at an instant, which may differ from row to row."""
+    return versions.filter((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+
+
 def late_status_corrections(tickets: DataFrame) -> DataFrame:
     """Tickets with two or more versions: first and current status and how late the last version came."""
     # Copies share (service_id, updated_at) and so collapse here; each remaining row is one version.

@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldpay.session import remove_at_end, write_stage
 from fieldpay.sources import schemas, sinks
+from fieldpay.sources.sinks import table_exists
 
 TICKET_COLUMNS = schemas.SERVICE_TICKETS.names
 CURRENT_COLUMNS = [*TICKET_COLUMNS, "version_count"]
@@ -44,33 +44,12 @@ def latest_versions(batch: DataFrame) -> DataFrame:
     return latest.join(seen, "service_id")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
-def _note_swap(spark: SparkSession, target: str, stage: str | None) -> None:
-    """Note the folder whose rows are replacing months of the table; None when that is done."""
-    spark.range(1).select(F.lit(stage).cast("string").alias("stage")).write.mode("overwrite").parquet(target.rstrip("/") + "_swap")
-
-
-def finish_swap(spark: SparkSession, target: str) -> None:
-    """Complete the replacement of months at which an earlier merge stopped, if there is one."""
-    note = target.rstrip("/") + "_swap"
-    row = spark.read.schema("stage string").parquet(note).first() if table_exists(spark, note) else None
-    if row and row["stage"]:
-        sinks.replace_partitions(sinks.read_table(spark, row["stage"]), target, PARTITION, sort_within="closed_at")
-        _note_swap(spark, target, None)
-
-
 def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Upsert ``batch`` into the current-ticket table at ``target``; returns the rewritten partitions' rows."""
     incoming = latest_versions(batch).withColumn(PARTITION, open_month(F.col("opened_at")))
     # Months of every batch row: a superset of the incoming newest versions' months, read by a cheap scan.
     months = batch.select(open_month(F.col("opened_at")).alias(PARTITION))
-    finish_swap(spark, target)
+    sinks.finish_swap(spark, target, PARTITION, sort_within="closed_at")
     exists = table_exists(spark, target)
     if exists:
         stored = _stored(spark, target)
@@ -91,14 +70,7 @@ def merge_versions(spark: SparkSession, batch: DataFrame, target: str) -> DataFr
     if not exists:
         sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
         return merged
-    # The merge reads the partitions it replaces, so its rows are stored before the write and kept until it is done.
-    stage = write_stage(merged)
-    merged = spark.read.schema(merged.schema).parquet(stage)
-    _note_swap(spark, target, stage)
-    sinks.replace_partitions(merged, target, PARTITION, sort_within="closed_at")
-    _note_swap(spark, target, None)
-    remove_at_end(stage)
-    return merged
+    return sinks.swap_partitions(merged, target, PARTITION, sort_within="closed_at")  # the merge reads the partitions it replaces
 
 
 def _combine(existing: DataFrame, incoming: DataFrame) -> DataFrame:

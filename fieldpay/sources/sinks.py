@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldpay.session import remove_at_end, write_stage
+
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the whole table at ``path``; a rerun on the same input leaves the same table.
@@ -38,6 +40,42 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_within:
      .partitionBy(partition_by).parquet(path))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def _note_swap(spark: SparkSession, target: str, stage: str | None) -> None:
+    """Note the folder whose rows are replacing partitions of the table; None when that is done."""
+    spark.range(1).select(F.lit(stage).cast("string").alias("stage")).write.mode("overwrite").parquet(target.rstrip("/") + "_swap")
+
+
+def finish_swap(spark: SparkSession, target: str, partition_by: str, sort_within: str | None = None) -> None:
+    """Complete the replacement of partitions at which an earlier run stopped, if there is one."""
+    note = target.rstrip("/") + "_swap"
+    row = spark.read.schema("stage string").parquet(note).first() if table_exists(spark, note) else None
+    if row and row["stage"]:
+        replace_partitions(read_table(spark, row["stage"]), target, partition_by, sort_within=sort_within)
+        _note_swap(spark, target, None)
+
+
+def swap_partitions(df: DataFrame, target: str, partition_by: str, sort_within: str | None = None) -> DataFrame:
+    """Replace partitions by rows that were computed from the same table; returns the rows as stored.
+
+    The rows are stored first and noted beside the table, so that :func:`finish_swap`
+    can complete a replacement that stopped halfway.
+    """
+    spark, stage = df.sparkSession, write_stage(df)
+    stored = spark.read.schema(df.schema).parquet(stage)
+    _note_swap(spark, target, stage)
+    replace_partitions(stored, target, partition_by, sort_within=sort_within)
+    _note_swap(spark, target, None)
+    remove_at_end(stage)
+    return stored
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a Parquet table, with a declared schema when given."""
     reader = spark.read
