@@ -10,10 +10,12 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpay.operators import branches, conduct, pricing, services
+from fieldpay.functions.calendar import period_end
+from fieldpay.functions.timecols import midnight
+from fieldpay.operators import branches, conduct, pricing, services, tickets
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 from fieldpay.session import cut_lineage
 from fieldpay.sources.tables import Tables
@@ -106,3 +108,27 @@ class BonusModel:
             enriched = enriched.filter(F.col("work_date").between(F.lit(self.work_dates[0]), F.lit(self.work_dates[1])))
         return enriched.select(*DAILY_BONUS_COLUMNS)
 
+
+
+@dataclass
+class ModelAtPeriodEnds(BonusModel):
+    """The bonus model as known ``lag_days`` after the end of each half month.
+
+    Every ticket version is matched to the roster once and kept if it was the current one when the half month of its own
+    work date was reported; trips count by the half month of their own date. So all half months share one plan.
+    """
+    lag_days: int = 2
+
+    def __post_init__(self) -> None:
+        self.tables = self.tables.known_at(self._reported)
+
+    def _reported(self, day: Column) -> Column:
+        return midnight(F.date_add(period_end(day), self.lag_days))
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        versions = tickets.ticket_versions(self.tables.service_tickets, services.TICKET_COLUMNS)
+        if self.work_dates is not None:
+            versions = versions.filter(services.may_land_in(*self.work_dates))
+        rows, reported = services.assign_services(versions, self.tables.shift_roster, self.rules), self._reported(F.col("work_date"))
+        return rows.filter((F.col("valid_from") < reported) & (F.col("valid_to").isNull() | (F.col("valid_to") >= reported)))

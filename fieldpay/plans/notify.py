@@ -13,7 +13,7 @@ from fieldpay.functions.calendar import as_date, py_period_start, reporting_day
 from fieldpay.operators import notifications as notes
 from fieldpay.operators import penalties, staff as staff_ops
 from fieldpay.plans import daily, penalty
-from fieldpay.session import cut_lineage, output_path, stage_scope
+from fieldpay.session import cut_lineage, output_path, remove_at_end, stage_scope, write_stage
 from fieldpay.sources import current_table, sinks
 from fieldpay.sources.tables import Tables
 
@@ -130,10 +130,11 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
     3. Build penalties for the half month of ``day`` and the events; replace the
        day's outbox partition.
     4. Only when ``send`` is a callable, deliver the outbox rows that have no
-       success outcome yet and append one outcome per attempted event. Outcomes
-       are stored after every ``chunk_events`` events or so, so a rerun after a
-       stop resends one chunk at most.  The day's successes, failures and success
-       percentage are logged at the end.
+       success outcome yet and append one outcome per attempted event.
+       ``delivery_tasks`` tasks send at once, each ``chunk_events`` events or so
+       before their outcomes are stored, so a rerun after a stop resends only
+       what the running tasks had sent.  The day's successes, failures and
+       success percentage are logged at the end.
     """
     if send is not False and not callable(send):
         raise ValueError("send must be False or a function that delivers one payload")
@@ -157,18 +158,31 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str | dt.date | None =
             if current_table.table_exists(spark, outcome_path):
                 done = sinks.read_table(spark, outcome_path, notes.OUTCOME_SCHEMA).filter(F.col("success")).select("event_key")
                 pending = outbox.join(done, "event_key", "left_anti")
-            pending = cut_lineage(pending)
-            chunks = -(-pending.count() // chunk_events)
-            for chunk in range(chunks):
-                part = pending.filter(F.pmod(F.xxhash64("event_key"), F.lit(chunks)) == chunk)
-                outcomes = notes.deliver(part, send, backoff_seconds=retry_wait_seconds, parallelism=delivery_tasks)
-                outcomes.write.mode("append").partitionBy("day").parquet(outcome_path)
+            _deliver_in_parts(pending, outcome_path, send, retry_wait_seconds, delivery_tasks, chunk_events)
             events = (sinks.read_table(spark, outcome_path, notes.OUTCOME_SCHEMA).filter(F.col("day") == F.lit(day))
                       .groupBy("event_key").agg(F.bool_or("success").alias("success")))
             LOG.info("Deliveries of %s: %s", day, notes.delivery_summary(events).first().asDict())
         return outbox
 
 
+# Spark jobs that one delivery takes at most; beyond that its parts grow.
+MAX_DELIVERY_JOBS = 50
+
+
+def _deliver_in_parts(pending: DataFrame, outcome_path: str, send: Callable, retry_wait_seconds: float, tasks: int, chunk_events: int) -> None:
+    """Send the pending events in rounds of ``tasks`` parts, each read once, and store the outcomes of every finished part."""
+    spark, events = pending.sparkSession, pending.count()
+    rounds = min(MAX_DELIVERY_JOBS, -(-events // (tasks * chunk_events)))
+    stage = write_stage(pending.withColumn("round", F.pmod(F.xxhash64("event_key"), F.lit(max(1, rounds))).cast("int")), partition_by="round")
+    stored = spark.read.schema(notes.OUTBOX_COLUMNS_SCHEMA + ", round int").parquet(stage)
+    for n in range(rounds):
+        outcomes = notes.deliver(stored.filter(F.col("round") == n), send, backoff_seconds=retry_wait_seconds, parallelism=tasks)
+        # This committer moves a task's file into the table when the task ends, so a stop of the job loses no finished part.
+        (outcomes.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("day").parquet(outcome_path))
+    remove_at_end(stage)
+
+
 # ---------------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldpay.functions.calendar import as_date, period_id, py_period_end, py_period_id, py_period_start
 from fieldpay.operators import branches, penalties, policies
 from fieldpay.plans import daily
-from fieldpay.plans.model import BonusModel
+from fieldpay.plans.model import BonusModel, ModelAtPeriodEnds
 from fieldpay.rules import PenaltyRules
 from fieldpay.session import cut_lineage, output_path, stage_scope
 from fieldpay.sources import current_table, sinks
@@ -197,13 +197,12 @@ def half_month_restatement(spark: SparkSession, tables_dir: str, period: str | N
             r.period for r in tables.shift_roster.filter("shift_date is not null").select(period_id(F.col("shift_date")).alias("period")).distinct().collect())
         ends = [py_period_end(p) for p in periods]
 
-        def plan(known: Tables, end: dt.date | None) -> PenaltyPlan:
-            return PenaltyPlan(BonusModel(known, work_dates=end and (py_period_start(end), end)), end, rules)
-
-        now = plan(tables, ends[0] if period else None)
+        as_of = ends[0] if period else None
+        dates = as_of and (py_period_start(as_of), as_of)
+        now = PenaltyPlan(BonusModel(tables, work_dates=dates), as_of, rules)
+        paid = PenaltyPlan(ModelAtPeriodEnds(tables, work_dates=dates, lag_days=REPORTING_LAG_DAYS), as_of, rules)
         ledger, statement = cut_lineage(now.ledger()), cut_lineage(statement_of(now))
-        paid = [statement_of(plan(tables.known_before(end + dt.timedelta(days=REPORTING_LAG_DAYS)), end)) for end in ends]
-        changes = cut_lineage(policies.statement_changes(reduce(DataFrame.unionByName, paid, statement.limit(0)), statement))
+        changes = cut_lineage(policies.statement_changes(statement_of(paid), statement))
         for name, rows in (("penalty_ledger", ledger), ("worker_period_statement", statement), ("half_month_restatement", changes)):
             path = f"{workspace}/{name}" if workspace else output_path(spark, name, tables_dir)
             sinks.replace_given_partitions(rows, path, "period", periods)

@@ -72,10 +72,10 @@ def stage_scope(spark: SparkSession):
             hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
 
 
-def write_stage(df: DataFrame) -> str:
+def write_stage(df: DataFrame, partition_by: str | None = None) -> str:
     """Write ``df`` as a table in a new folder of the shared folder and return that folder."""
     path = f"{shared_dir(df.sparkSession)}/fieldpay/_stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return path
 
 

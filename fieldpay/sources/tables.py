@@ -7,9 +7,10 @@ filters it applies reach the Parquet scan (``ReadSchema``, ``PushedFilters``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpay.sources import schemas
@@ -50,3 +51,11 @@ class Tables:
 
         return replace(self, service_tickets=early(self.service_tickets, "updated_at"),
                        trip_speeds=early(self.trip_speeds, "received_at"), tool_losses=early(self.tool_losses, "reported_at"))
+
+    def known_at(self, reported: Callable[[Column], Column]) -> "Tables":
+        """The tables without trips and tool losses that arrived at or after the instant that ``reported`` gives for their own date."""
+        def early(table: DataFrame, arrival: str, day: Column) -> DataFrame:
+            return table.filter(~F.coalesce(F.col(arrival) >= reported(day), F.lit(False)))
+
+        return replace(self, trip_speeds=early(self.trip_speeds, "received_at", F.to_date("started_at")),
+                       tool_losses=early(self.tool_losses, "reported_at", F.col("loss_date")))

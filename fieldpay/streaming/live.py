@@ -182,6 +182,7 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
+        sinks.finish_swap(batch_spark, alerts, "trip_date")
         rows = cut_lineage(_merged_alerts(batch.select(
             *key, F.col("trip_id").alias("first_trip_id"), F.col("started_at").alias("first_started_at"),
             F.col("max_speed_kmh").alias("top_speed"))))
@@ -191,8 +192,8 @@ def live_speed_alerts(spark: SparkSession, source: str, workspace: str, rules: B
         new.select(*key, "first_trip_id", "top_speed").write.mode("append").partitionBy("trip_date").parquet(log)
         if current_table.table_exists(batch_spark, alerts):
             stored = sinks.read_table(batch_spark, alerts, ALERT_SCHEMA).join(rows.select("trip_date").distinct(), "trip_date", "left_semi")
-            rows = cut_lineage(_merged_alerts(stored.unionByName(rows)))
-        sinks.replace_partitions(rows, alerts, "trip_date")
+            rows = _merged_alerts(stored.unionByName(rows))
+        sinks.swap_partitions(rows, alerts, "trip_date")
 
     query = (speed_alert_levels(trip_stream(spark, source, max_files_per_trigger), rules).writeStream
              .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_speed_alerts")

@@ -2,14 +2,16 @@
 
 import datetime as dt
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldpay.plans import notify
 from fieldpay.session import stage_scope
-from fieldpay.sources import current_table
-from tests.builders import tables, ticket
+from fieldpay.sources import current_table, sinks
+from fieldpay.streaming import live
+from tests.builders import tables, ticket, trip
 
 
 def test_next_merge_completes_the_months_of_a_stopped_one(spark, tmp_path, monkeypatch):
@@ -44,7 +46,7 @@ def test_a_stop_between_chunks_resends_no_delivered_event(spark, sf_small, tmp_p
             raise RuntimeError("stopped")
         return deliver(*args, **kwargs)
 
-    options = {"send": lambda payload: 200, "chunk_events": max(1, events // 4)}
+    options = {"send": lambda payload: 200, "chunk_events": max(1, events // 12)}
     with monkeypatch.context() as patch:
         patch.setattr(notify.notes, "deliver", stops_at_the_third)
         with pytest.raises(RuntimeError):
@@ -55,3 +57,51 @@ def test_a_stop_between_chunks_resends_no_delivered_event(spark, sf_small, tmp_p
     again = spark.read.parquet(str(tmp_path / "run" / "outcomes"))
     assert again.count() == again.select("event_key").distinct().count() == events
     assert again.filter(~F.col("success")).isEmpty()
+
+
+def test_a_finished_part_keeps_its_outcomes_when_another_one_stops_the_job(spark, tmp_path):
+    pending = spark.createDataFrame([(f"event {i}", dt.date(2025, 10, 30), str(i)) for i in range(40)], notify.notes.OUTBOX_COLUMNS_SCHEMA)
+    log, path = tmp_path / "sent", str(tmp_path / "outcomes")
+    log.mkdir()
+
+    def send(payload):
+        (log / payload).touch()
+        return 200
+
+    def stops(payload):
+        if payload == "7":
+            time.sleep(5)
+            raise SystemExit("stopped")  # not an error of the receiver, so it ends the task
+        return send(payload)
+
+    with stage_scope(spark):
+        with pytest.raises(Exception):
+            notify._deliver_in_parts(pending, path, stops, 0, 4, 10)
+        done = spark.read.schema(notify.notes.OUTCOME_SCHEMA).parquet(path).select("event_key")
+        assert 0 < done.count() < 40 and done.distinct().count() == done.count()
+        notify._deliver_in_parts(pending.join(done, "event_key", "left_anti"), path, send, 0, 4, 10)
+    keys = [r.event_key for r in spark.read.parquet(path).collect()]
+    assert len(keys) == len(set(keys)) == 40 == len(list(log.iterdir()))
+
+
+def test_alerts_survive_a_stop_while_their_dates_are_replaced(spark, tmp_path, monkeypatch):
+    source, work = str(tmp_path / "trips"), str(tmp_path / "work")
+
+    def arrive(*trips):
+        tables(spark, trips=trips).trip_speeds.coalesce(1).write.mode("append").parquet(source)
+
+    def alerts():
+        return {(r.worker_id, r.level, r.first_trip_id) for r in live.live_speed_alerts(spark, source, work).collect()}
+
+    def stops_after_removing_a_date(df, path, *args, **kwargs):
+        shutil.rmtree(f"{path}/trip_date=2025-09-10")
+        raise RuntimeError("stopped")
+
+    arrive(trip(worker_id=1, speed=100.0, trip_id=1))
+    assert alerts() == {(1, "speeding", 1)}
+    arrive(trip(worker_id=2, speed=130.0, trip_id=2))
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_partitions", stops_after_removing_a_date)
+        with pytest.raises(Exception):
+            alerts()
+    assert alerts() == {(1, "speeding", 1), (2, "speeding", 2), (2, "severe", 2)}
