@@ -33,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Version of the stored table layouts; a layout change gets fresh folders instead of meeting old files.
-TABLE_LAYOUT = 3
+TABLE_LAYOUT = 4
 
 
 def output_path(spark: SparkSession, table: str, source: str) -> str:

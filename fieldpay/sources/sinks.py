@@ -76,7 +76,7 @@ def swap_partitions(df: DataFrame, target: str, partition_by: str, sort_within:
     return stored
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a Parquet table, with a declared schema when given."""
     reader = spark.read
     if schema is not None:

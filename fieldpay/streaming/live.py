@@ -1,10 +1,10 @@
 """Live boards fed by Structured Streaming.
 
 * Ticket streams: every micro-batch is upserted into the current-ticket table
-  (newest version wins whatever the arrival order, copies change nothing), then
-  only the affected slices of the board are recomputed from that table and
-  replaced.  Both steps are idempotent, so a replayed micro-batch after a
-  restart changes nothing and no row is lost or counted twice.
+  (newest version wins whatever the arrival order, copies change nothing). The
+  board holds sums: what the replaced versions had added is subtracted, what the
+  new ones earn is added, and only the dates touched are rewritten.  A replayed
+  micro-batch after a restart changes nothing, so no row is lost or counted twice.
 * Speed alerts: the fast trips of each micro-batch are merged into the stored
   alerts of their dates, which are all the state there is; each new alert key is
   appended to an alert log exactly once.
@@ -16,19 +16,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldpay.functions.text import display_name
 from fieldpay.operators import pricing, services
 from fieldpay.operators.services import WORKER_DAY_KEY
+from fieldpay.operators.tickets import current_tickets
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 from fieldpay.session import cut_lineage, stage_scope
 from fieldpay.sources import current_table, schemas, sinks
 
-# Hash buckets of worker_id in the live points board.
-WORKER_BUCKETS = 32
-COUNT_SCHEMA = (StructType().add("branch", "string").add("status", "integer").add("tickets", "long").add("open_date", "date"))
+# Sums that the boards hold; batch_id is the last micro-batch added to the row.
+COUNT_SCHEMA = "branch string, status int, tickets long, batch_id long, open_date date"
+POINT_SCHEMA = ("shift string, branch string, worker_name string, worker_id long, service_qty double, default_recoveries double, swaps long, "
+                "cancelled_recoveries long, support_recoveries long, probable_swaps long, tickets long, cars long, batch_id long, work_date date")
 ALERT_SCHEMA = (StructType().add("worker_id", "long").add("level", "string").add("first_trip_id", "long")
                 .add("first_started_at", "timestamp_ntz").add("top_speed", "double").add("trip_date", "date"))
 LIVE_POINT_COLUMNS = [*WORKER_DAY_KEY, "points", "goal_bonus", "extra_bonus", "total_bonus"]
@@ -70,86 +73,90 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def _touched(keys: DataFrame, workspace: str, board: str, batch_id: int) -> DataFrame:
-    """The distinct keys a micro-batch changes, with those that earlier attempts at the batch found.
+def _signed_versions(spark: SparkSession, batch: DataFrame, state: str) -> DataFrame:
+    """What a micro-batch changes: its newest versions with ``sign`` 1 and the stored versions that they replace with -1."""
+    newest = current_tickets(batch, schemas.SERVICE_TICKETS.names)
+    if not sinks.table_exists(spark, state):
+        return newest.withColumn("sign", F.lit(1))
+    stored = current_table.read_current(spark, state)
+    times = stored.select("service_id", F.col("updated_at").alias("_stored_at"))
+    newest = newest.join(times, "service_id", "left").filter(F.col("_stored_at").isNull() | (F.col("updated_at") >= F.col("_stored_at")))
+    replaced = stored.join(newest.select("service_id"), "service_id", "left_semi")
+    columns = schemas.SERVICE_TICKETS.names
+    return newest.select(*columns, F.lit(1).alias("sign")).unionByName(replaced.select(*columns, F.lit(-1).alias("sign")))
 
-    They are stored before the tickets are merged: a replay after a stop no longer
-    sees the versions that the merge has replaced.
-    """
-    path = f"{workspace}/_touched_{board}/{batch_id}"
-    keys = keys.distinct()
-    keys.write.mode("append").parquet(path)
-    return sinks.read_table(keys.sparkSession, path, keys.schema).distinct()
 
+def _add_changes(batch: DataFrame, batch_id: int, workspace: str, board: str, counted: Callable[[DataFrame], DataFrame],
+                 keys: list[str], day: str, schema: str) -> None:
+    """Merge a micro-batch into the current tickets and add what it changes to the sums of a board, once.
 
-def _worker_bucket(worker_id) -> F.Column:
-    return F.pmod(F.xxhash64(worker_id), F.lit(WORKER_BUCKETS)).cast("int")
+    ``counted`` turns versions into rows of ``keys`` and signed counters; ``day`` is the key that the board is partitioned
+    by. The changes are stored before the tickets are merged, since a replay after a stop no longer sees the replaced
+    versions, and each row of the board holds the last batch added to it, so a replay adds nothing twice.
+    """
+    spark, state, target = batch.sparkSession, f"{workspace}/{board}_tickets", f"{workspace}/{board}"
+    stored = f"{workspace}/_changes_{board}/{batch_id}"
+    if not sinks.table_exists(spark, f"{stored}/_SUCCESS"):
+        rows = counted(_signed_versions(spark, batch, state))
+        sums = [c for c in rows.columns if c not in keys]
+        rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)).write.mode("overwrite").parquet(stored)
+    changes = sinks.read_table(spark, stored)
+    current_table.merge_versions(spark, batch, state)
+    sinks.finish_swap(spark, target, day)
+    if changes.isEmpty() and sinks.table_exists(spark, target):
+        return
+    rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if sinks.table_exists(spark, target):
+        touched = sinks.read_table(spark, target, schema).join(changes.select(day).distinct(), day, "left_semi")
+        if not touched.filter(F.col("batch_id") == batch_id).isEmpty():
+            return
+        rows = touched.select(*rows.columns).unionByName(rows)
+    sums = [F.sum(c).alias(c) for c in changes.columns if c not in keys]
+    sinks.swap_partitions(rows.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id")), target, day)
 
 
 def live_worker_points(spark: SparkSession, source: str, roster: DataFrame, workspace: str,
                        rules: BonusRules = DEFAULT_BONUS_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running points and bonus per worker-day as ticket versions stream in; returns the board after catching up."""
-    state, board = f"{workspace}/current_tickets", f"{workspace}/worker_points"
+    """Running points and bonus per worker-day as ticket versions stream in; returns the board after catching up.
+
+    A version adds its counters to the worker-day and takes back those of the version it replaces. The roster of a date
+    must be complete before its tickets stream in; after a change of past roster days, start in a new workspace.
+    """
+    def counted(versions: DataFrame) -> DataFrame:
+        rows = services.rostered_services(services.assign_services(versions, roster, rules), rules)
+        counters = dict(zip(services.COUNTER_COLUMNS, services.ticket_counters(rules), strict=True))
+        counters |= {"tickets": F.lit(1), "cars": F.coalesce(F.col("vehicle") == "car", F.lit(False)).cast("int")}
+        return rows.select("work_date", "shift", F.col("roster_branch").alias("branch"), display_name(F.col("roster_name")).alias("worker_name"),
+                           "worker_id", *((c * F.col("sign")).alias(name) for name, c in counters.items()))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch_spark = batch.sparkSession
-        # Workers of the incoming versions and of the versions they replace.
-        workers = batch.select("worker_id")
-        if current_table.table_exists(batch_spark, state):
-            ids = batch.select("service_id").distinct()
-            workers = workers.unionByName(current_table.read_current(batch_spark, state)
-                                          .join(ids, "service_id", "left_semi").select("worker_id"))
-        touched = _touched(workers.filter(F.col("worker_id").isNotNull()).select(
-            _worker_bucket(F.col("worker_id")).alias("bucket")), workspace, "points", batch_id)
-        current_table.merge_versions(batch_spark, batch, state)
-        current = (current_table.read_current(batch_spark, state)
-                   .withColumn("bucket", _worker_bucket(F.col("worker_id")))
-                   .join(touched, "bucket", "left_semi"))
-        assigned = services.assign_services(current, roster, rules)
-        priced = pricing.price_days(services.worker_days(assigned, rules), rules)
-        rows = priced.select(*LIVE_POINT_COLUMNS, _worker_bucket(F.col("worker_id")).alias("bucket"))
-        sinks.replace_partitions(rows.unionByName(_empty_buckets(batch_spark, touched, rows)), board, "bucket")
+        _add_changes(batch, batch_id, workspace, "worker_points", counted, WORKER_DAY_KEY, "work_date", POINT_SCHEMA)
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_points")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
-    return sinks.read_table(spark, board).filter(F.col("work_date").isNotNull()).select(*LIVE_POINT_COLUMNS)
-
-
-def _empty_buckets(spark: SparkSession, touched: DataFrame, rows: DataFrame) -> DataFrame:
-    """One placeholder row (NULL work_date) per touched bucket, so a bucket that lost all rows is still replaced."""
-    return touched.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in LIVE_POINT_COLUMNS],
-                          "bucket")
+    cars = F.sum("cars").over(Window.partitionBy("worker_id", "work_date"))
+    days = sinks.read_table(spark, f"{workspace}/worker_points", POINT_SCHEMA).withColumn("vehicle", F.when(cars > 0, "car").otherwise("motorcycle"))
+    return pricing.price_days(days.filter("tickets > 0"), rules).select(*LIVE_POINT_COLUMNS)
 
 
 def live_branch_counts(spark: SparkSession, source: str, workspace: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Current tickets per branch, opening date and status, kept up to date from a ticket stream."""
-    state, board = f"{workspace}/current_tickets", f"{workspace}/branch_counts"
+    keys = ["branch", "open_date", "status"]
+
+    def counted(versions: DataFrame) -> DataFrame:
+        return versions.select("branch", F.to_date("opened_at").alias("open_date"), "status", F.col("sign").alias("tickets"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch_spark = batch.sparkSession
-        dates = batch.select(F.to_date("opened_at").alias("open_date"))
-        if current_table.table_exists(batch_spark, state):
-            ids = batch.select("service_id").distinct()
-            dates = dates.unionByName(current_table.read_current(batch_spark, state)
-                                      .join(ids, "service_id", "left_semi")
-                                      .select(F.to_date("opened_at").alias("open_date")))
-        touched = _touched(dates, workspace, "counts", batch_id)
-        current_table.merge_versions(batch_spark, batch, state)
-        counts = (current_table.read_current(batch_spark, state)
-                  .withColumn("open_date", F.to_date("opened_at"))
-                  .join(touched, "open_date", "left_semi")
-                  .groupBy("branch", "open_date", "status").agg(F.count(F.lit(1)).alias("tickets")))
-        sinks.replace_given_partitions(cut_lineage(counts), board, "open_date",
-                                       [r.open_date for r in touched.collect()])  # one date a day at most
+        _add_changes(batch, batch_id, workspace, "branch_counts", counted, keys, "open_date", COUNT_SCHEMA)
 
     query = (ticket_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(_tidy(update)).option("checkpointLocation", f"{workspace}/_checkpoint_counts")
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
-    return sinks.read_table(spark, board, COUNT_SCHEMA).select("branch", "open_date", "status", "tickets")
+    return sinks.read_table(spark, f"{workspace}/branch_counts", COUNT_SCHEMA).filter("tickets > 0").select(*keys, "tickets")
 
 
 def speed_alert_levels(trips: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:

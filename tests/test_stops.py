@@ -11,7 +11,7 @@ from fieldpay.plans import notify
 from fieldpay.session import stage_scope
 from fieldpay.sources import current_table, sinks
 from fieldpay.streaming import live
-from tests.builders import tables, ticket, trip
+from tests.builders import roster_row, tables, ticket, trip
 
 
 def test_next_merge_completes_the_months_of_a_stopped_one(spark, tmp_path, monkeypatch):
@@ -105,3 +105,32 @@ def test_alerts_survive_a_stop_while_their_dates_are_replaced(spark, tmp_path, m
         with pytest.raises(Exception):
             alerts()
     assert alerts() == {(1, "speeding", 1), (2, "speeding", 2), (2, "severe", 2)}
+
+
+@pytest.mark.parametrize("replaced", [False, True])
+def test_boards_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, replaced):
+    source, work, replace = str(tmp_path / "tickets"), str(tmp_path / "work"), sinks.replace_partitions
+    roster = tables(spark, roster=[roster_row()]).shift_roster
+
+    def arrive(*tickets):
+        tables(spark, tickets=tickets).service_tickets.coalesce(1).write.mode("append").parquet(source)
+
+    def board():
+        return [(r.worker_id, r.points) for r in live.live_worker_points(spark, source, roster, work).collect()]
+
+    def stops_at_the_board(df, path, *args, **kwargs):
+        if replaced or not path.endswith("worker_points"):
+            replace(df, path, *args, **kwargs)
+        if path.endswith("worker_points"):
+            raise RuntimeError("stopped")
+
+    arrive(ticket(service_id=1, worker_id=7))  # not on the roster
+    assert board() == []
+    arrive(ticket(service_id=1), ticket(service_id=2), ticket(service_id=3, group=3))
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_partitions", stops_at_the_board)
+        with pytest.raises(Exception):
+            board()
+    assert board() == [(1, 2.0)]
+    arrive(ticket(service_id=1, updated=dt.datetime(2025, 9, 20)), ticket(service_id=2, status=1, updated=dt.datetime(2025, 9, 20)))
+    assert board() == [(1, 1.0)]
