@@ -8,9 +8,11 @@ Input: ``messages`` (conv_id, turn, role, text, tool_call_id, tool_calls), where
 arguments) and ``arguments`` is JSON text, and a result is a message with a ``tool_call_id``. An argument
 ``{"$result": "<call id>"}`` refers to another call of the conversation.
 
-Defined cases: of calls or results that share an id, the first by turn counts and the others have the status
+Defined cases: arguments that aren't JSON, hold numbers or characters that JSON text can't, or are nested too deeply keep
+their text and get a fault; a reference to a call that doesn't exist has the status ``missing reference``; of calls or results that share an id, the first by turn counts and the others have the status
 ``repeated``; calls in a reference cycle have the status ``cyclic`` and no step; a result without a call is
-``unlinked``; null texts become null; messages without a turn come first.
+``unlinked``; null texts become null; messages without a turn come first; very long texts are handled whole; columns other than
+those above are ignored.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ MESSAGES = ("conv_id long, turn long, role string, text string, tool_call_id str
 
 def canonical(value: Any) -> str:
     """Canonical JSON of a value."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _no_constant(name: str) -> Any:
+    raise ValueError(f"{name} is not JSON")
 
 
 def references(value: Any) -> set[str]:
@@ -73,34 +79,44 @@ def _checked(schemas: dict[str, dict[str, Any]]):
             clean, wrong, needs = [], [], []
             for name, text in zip(batch["name"].to_pylist(), batch["arguments"].to_pylist(), strict=True):
                 try:
-                    value = json.loads(text or "{}")
-                except (ValueError, RecursionError):
-                    clean, wrong, needs = [*clean, canonical(text)], [*wrong, "arguments: not JSON"], [*needs, []]
-                    continue
-                clean.append(canonical(value))
-                wrong.append(fault(value, schemas[name]) if name in schemas else "unknown tool")
-                needs.append(sorted(references(value)))
+                    value = json.loads(text or "{}", parse_constant=_no_constant)
+                    row = canonical(value), fault(value, schemas[name]) if name in schemas else "unknown tool", sorted(references(value))
+                    row[0].encode()  # escapes may stand for what isn't a character
+                except UnicodeEncodeError:
+                    row = canonical(text), "arguments: not Unicode", []
+                except ValueError:
+                    row = canonical(text), "arguments: not JSON", []
+                except RecursionError:
+                    row = canonical(text), "arguments: nested too deeply", []
+                for column, cell in zip((clean, wrong, needs), row, strict=True):
+                    column.append(cell)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(clean, pa.string()), pa.array(wrong, pa.string()), pa.array(needs, pa.list_(pa.string()))],
                                              [*batch.schema.names, "clean", "fault", "needs"])
     return check
 
 
 def _steps(calls: DataFrame) -> DataFrame:
-    """(conv_id, id, step): 0 for calls that refer to no other, else one more than the largest step referred to; none for cycles."""
+    """(conv_id, id, step, missing): step 0 for calls that refer to no other, else one more than the largest step referred to; none for cycles.
+
+    ``missing`` marks calls with a reference to a call that doesn't exist; such references don't count for the order.
+    """
     ids = calls.select("conv_id", "id")
-    links = cut_lineage(calls.select("conv_id", "id", F.explode("needs").alias("need")).join(ids.withColumnRenamed("id", "need"), ["conv_id", "need"]).distinct())
-    done, step = ids.join(links, ["conv_id", "id"], "left_anti").withColumn("step", F.lit(0)), 0
-    open_links = links
-    while not open_links.isEmpty():
+    needs = calls.select("conv_id", "id", F.explode("needs").alias("need")).join(
+        ids.select("conv_id", F.col("id").alias("need"), F.lit(True).alias("exists")), ["conv_id", "need"], "left").distinct()
+    needs = cut_lineage(needs)
+    waiting = needs.filter("exists").select("conv_id", "id", "need")
+    ready, step = ids.join(waiting, ["conv_id", "id"], "left_anti").withColumn("step", F.lit(0)), 0
+    done = ready
+    while not waiting.isEmpty():
         step += 1
-        # A call is ready when all it refers to is done.
-        waiting = cut_lineage(open_links.join(done.select("conv_id", F.col("id").alias("need")), ["conv_id", "need"], "left_anti"))
-        ready = open_links.select("conv_id", "id").distinct().join(waiting, ["conv_id", "id"], "left_anti").withColumn("step", F.lit(step))
+        # References to calls of earlier steps are gone, so only those of the last one count.
+        left = cut_lineage(waiting.join(ready.select("conv_id", F.col("id").alias("need")), ["conv_id", "need"], "left_anti"))
+        ready = cut_lineage(waiting.select("conv_id", "id").distinct().join(left, ["conv_id", "id"], "left_anti").withColumn("step", F.lit(step)))
         if ready.isEmpty():
             break
-        done = cut_lineage(done.unionByName(ready))
-        open_links = waiting
-    return done
+        done, waiting = done.unionByName(ready), left
+    missing = needs.filter("exists is null").select("conv_id", "id", F.lit(True).alias("missing")).distinct()
+    return ids.join(done, ["conv_id", "id"], "left").join(missing, ["conv_id", "id"], "left")
 
 
 def format_tool_chats(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
@@ -119,7 +135,7 @@ def format_tool_chats(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
     linked = (calls.alias("c").join(answer.alias("a"), F.col("c.conv_id").eqNullSafe(F.col("a.conv_id")) & (F.col("c.id") == F.col("a.id")) & F.col("is_first"), "left")
               .join(_steps(calls.filter("is_first and id is not null and conv_id is not null")).alias("s"),
                     (F.col("c.conv_id") == F.col("s.conv_id")) & (F.col("c.id") == F.col("s.id")) & F.col("is_first"), "left"))
-    status = (F.when(~F.col("is_first"), "repeated").when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("step").isNull() & F.col("c.id").isNotNull(), "cyclic")
+    status = (F.when(~F.col("is_first"), "repeated").when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("missing"), "missing reference").when(F.col("step").isNull() & F.col("c.id").isNotNull(), "cyclic")
               .when(F.col("answer").isNull(), "no result").otherwise("ok"))
 
     def text(c: Column) -> Column:  # canonical JSON of a string

@@ -1,6 +1,7 @@
 """Tool chats: links, order, argument checks and canonical JSON; all conversations are made up for the tests."""
 
 import json
+import random
 
 from fieldpay.llm import tool_calls
 
@@ -34,3 +35,52 @@ def test_calls_are_linked_ordered_and_checked(spark):
 
 def test_empty_table(spark):
     assert tool_calls.format_tool_chats(spark.createDataFrame([], tool_calls.MESSAGES), SCHEMAS).count() == 0
+
+
+def plain_version(messages):
+    """Status and step of every call, for chats small enough to look at as a whole."""
+    calls, answered = {}, {(conv, m[4]) for conv, *_ in messages for m in messages if m[0] == conv and m[4]}
+    for conv, turn, _, _, _, asked in messages:
+        for place, (call, name, text) in enumerate(asked or []):
+            calls.setdefault((conv, call), (turn, place, json.loads(text)))
+    needs = {k: tool_calls.references(value) for k, (_, _, value) in calls.items()}
+
+    def step(key, above=()):
+        if key in above:
+            return None
+        below = [step((key[0], n), (*above, key)) for n in needs[key] if (key[0], n) in calls]
+        return None if None in below else max(below, default=-1) + 1
+
+    rows = {}
+    for conv, turn, _, _, _, asked in messages:
+        for place, (call, _, _) in enumerate(asked or []):
+            key, first = (conv, call), calls[conv, call][:2] == (turn, place)
+            at = step(key) if first else None
+            status = ("repeated" if not first else "missing reference" if any((conv, n) not in calls for n in needs[key]) else "cyclic" if at is None
+                      else "ok" if key in answered else "no result")
+            rows[conv, turn, place] = (status, at)
+    return rows
+
+
+def test_random_chats_equal_a_plain_version(spark):
+    r, messages = random.Random(2), []  # made-up calls
+    for conv in range(30):
+        for turn in range(0, 12, 2):
+            asked = [(f"c{r.randrange(14)}", "any", json.dumps({"x": [{"$result": f"c{r.randrange(16)}"} for _ in range(r.choice([0, 0, 1, 2]))]})) for _ in range(r.randrange(4))]
+            messages.append((conv, turn, "assistant", "text", None, asked))
+            messages.append((conv, turn + 1, "tool", "found", f"c{r.randrange(14)}", None))
+    got = tool_calls.format_tool_chats(spark.createDataFrame(messages, tool_calls.MESSAGES), {"any": {}}).filter("kind = 'call'").collect()
+    want = plain_version(messages)
+    assert {(c.conv_id, c.turn, c.place): (c.status, c.step) for c in got} == want
+    assert {s for s, _ in want.values()} == {"repeated", "missing reference", "cyclic", "ok", "no result"}
+
+
+def test_no_argument_text_ends_the_job_or_gives_invalid_json(spark):
+    odd = {'{"q":"\\ud800"}': "not Unicode", "[" * 3000 + "]" * 3000: "nested too deeply", '{"q":NaN}': "not JSON", '{"q":1e999}': "not JSON", "{": "not JSON",
+           '{"q":' + "9" * 5000 + "}": "not JSON", '{"a":{"$result":"gone"}}': None, None: None, '{"q":"' + "long " * 100_000 + '"}': None}
+    calls = [(f"c{i}", "any", text) for i, text in enumerate(odd)]
+    rows = spark.createDataFrame([(1, 1, "assistant", None, None, calls)], tool_calls.MESSAGES)
+    got = {r.call_id: r for r in tool_calls.format_tool_chats(rows, {"any": {}}).collect() if r.kind == "call"}
+    for (call, _, _), wrong in zip(calls, odd.values(), strict=True):
+        json.loads(got[call].json, parse_constant=lambda name: 1 / 0)
+        assert got[call].status == (f"arguments: {wrong}" if wrong else "missing reference" if call == "c6" else "no result")
