@@ -90,8 +90,9 @@ def _checked(schemas: dict[str, dict[str, Any]]):
                     row = canonical(text), "arguments: nested too deeply", []
                 for column, cell in zip((clean, wrong, needs), row, strict=True):
                     column.append(cell)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(clean, pa.string()), pa.array(wrong, pa.string()), pa.array(needs, pa.list_(pa.string()))],
-                                             [*batch.schema.names, "clean", "fault", "needs"])
+            kept = batch.drop_columns("arguments")
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(clean, pa.string()), pa.array(wrong, pa.string()), pa.array(needs, pa.list_(pa.string()))],
+                                             [*kept.schema.names, "clean", "fault", "needs"])
     return check
 
 
@@ -125,18 +126,30 @@ def format_tool_chats(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
     In the order of turn, step and place they make up the conversation. ``schemas`` holds the JSON schema of each tool's arguments.
     """
     asked = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).select("conv_id", "turn", "place", "call.*")
-    asked = cut_lineage(asked.mapInArrow(_checked(schemas), "conv_id long, turn long, place int, id string, name string, arguments string, "
+    asked = cut_lineage(asked.mapInArrow(_checked(schemas), "conv_id long, turn long, place int, id string, name string, "
                                          "clean string, fault string, needs array<string>").withColumn("row", F.monotonically_increasing_id()))
     results = cut_lineage(messages.filter("tool_call_id is not null").select("conv_id", "turn", F.col("tool_call_id").alias("id"), "text")
                           .withColumn("row", F.monotonically_increasing_id()))
-    first = asked.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "place", "row")).alias("first"))
-    answer = results.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "row", "text")).alias("answer"))
-    calls = asked.join(first, (asked.conv_id.eqNullSafe(first.conv_id)) & (asked.id.eqNullSafe(first.id))).select(asked["*"], (F.col("row") == F.col("first.row")).alias("is_first"))
-    linked = (calls.alias("c").join(answer.alias("a"), F.col("c.conv_id").eqNullSafe(F.col("a.conv_id")) & (F.col("c.id") == F.col("a.id")) & F.col("is_first"), "left")
-              .join(_steps(calls.filter("is_first and id is not null and conv_id is not null")).alias("s"),
-                    (F.col("c.conv_id") == F.col("s.conv_id")) & (F.col("c.id") == F.col("s.id")) & F.col("is_first"), "left"))
-    status = (F.when(~F.col("is_first"), "repeated").when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("missing"), "missing reference").when(F.col("step").isNull() & F.col("c.id").isNotNull(), "cyclic")
-              .when(F.col("answer").isNull(), "no result").otherwise("ok"))
+
+    def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
+        # The same condition for all joins, so that texts are shuffled once.
+        named = other.withColumnsRenamed({"conv_id": "_conv", "id": "_id"})
+        return rows.join(named, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("id").eqNullSafe(F.col("_id")), "left").drop("_conv", "_id")
+
+    def firsts(rows: DataFrame, name: str, *order: str) -> DataFrame:
+        """The row that counts of those that share an id."""
+        return rows.groupBy("conv_id", "id").agg(F.min(F.struct(*order, "row")).alias(name)).select("conv_id", "id", F.col(name)["row"].alias(name))
+
+    first, answer = cut_lineage(firsts(asked, "first", "turn", "place")), firsts(results, "answer", "turn")
+    known = joined(joined(results, answer), first)
+    is_answer = (F.col("row") == F.col("answer")) & F.col("first").isNotNull()
+    counting = asked.select("row", "conv_id", "id", "needs").filter("id is not null and conv_id is not null").join(first.select(F.col("first").alias("row")), "row", "left_semi")
+    linked = joined(joined(joined(asked, first), known.filter(is_answer).select("conv_id", "id", F.col("text").alias("said"), F.lit(True).alias("answered"))), _steps(counting))
+    is_first = F.col("row") == F.col("first")
+    linked = linked.withColumns({c: F.when(is_first, F.col(c)) for c in ("said", "answered", "step", "missing")})
+    no_step = F.col("step").isNull() & F.col("id").isNotNull() & F.col("conv_id").isNotNull()
+    status = (F.when(~is_first, "repeated").when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("missing"), "missing reference").when(no_step, "cyclic")
+              .when(F.col("answered").isNull(), "no result").otherwise("ok"))
 
     def text(c: Column) -> Column:  # canonical JSON of a string
         return F.when(c.isNull(), "null").otherwise(F.regexp_extract(F.to_json(F.struct(c.alias("x"))), r"(?s)^\{\"x\":(.*)\}$", 1))
@@ -146,13 +159,11 @@ def format_tool_chats(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
                 F.concat(*parts).alias("json")]
 
     none, zero = F.lit(None).cast("string"), F.lit(0)
-    call_rows = linked.select("c.conv_id", *row("call", F.col("c.turn"), F.col("step"), F.col("place"), F.col("c.id"), status, [
-        F.lit('{"arguments":'), F.col("clean"), F.lit(',"id":'), text(F.col("c.id")), F.lit(',"name":'), text(F.col("name")),
-        F.lit(',"result":'), text(F.col("answer.text")), F.lit("}")]))
+    call_rows = linked.select("conv_id", *row("call", F.col("turn"), F.col("step"), F.col("place"), F.col("id"), status, [
+        F.lit('{"arguments":'), F.col("clean"), F.lit(',"id":'), text(F.col("id")), F.lit(',"name":'), text(F.col("name")),
+        F.lit(',"result":'), text(F.col("said")), F.lit("}")]))
     spoken = messages.filter("tool_call_id is null").select("conv_id", *row("message", F.col("turn"), F.lit(-1), zero, none, F.lit("ok"), [
         F.lit('{"content":'), text(F.col("text")), F.lit(',"role":'), text(F.col("role")), F.lit("}")]))
-    used = answer.join(first, ["conv_id", "id"]).select(F.col("answer.row").alias("row"))
-    known = results.join(first.select("conv_id", "id", F.lit(True).alias("asked")), ["conv_id", "id"], "left")
-    others = known.join(used, "row", "left_anti").select("conv_id", *row("result", F.col("turn"), F.lit(-1), zero, F.col("id"),
-        F.when(F.col("asked"), "repeated").otherwise("unlinked"), [F.lit('{"content":'), text(F.col("text")), F.lit(',"role":"tool","tool_call_id":'), text(F.col("id")), F.lit("}")]))
+    others = known.filter(~is_answer).select("conv_id", *row("result", F.col("turn"), F.lit(-1), zero, F.col("id"),
+        F.when(F.col("first").isNotNull(), "repeated").otherwise("unlinked"), [F.lit('{"content":'), text(F.col("text")), F.lit(',"role":"tool","tool_call_id":'), text(F.col("id")), F.lit("}")]))
     return call_rows.unionByName(spoken).unionByName(others)

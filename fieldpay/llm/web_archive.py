@@ -3,7 +3,7 @@
 An archive is a folder with two tables. ``payloads`` holds the bytes of each distinct page body once, under its SHA-256
 digest. ``records`` holds, for every page, the exact header block of its WARC/1.1 record and that digest. Reading joins
 them: it gives every original record back, byte for byte, and checks the bytes against their digests. ``export_records``
-writes the records as WARC files.
+writes the records as WARC files, and ``read_warc`` reads WARC files of any origin, compressed ones too.
 
 Of pages with equal bodies, the one with the smallest id gets a response record and the others revisit records that
 refer to it. Defined cases: a null body is empty; repeated rows are revisits of their first; a null page id comes last;
@@ -51,7 +51,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     order = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")
     first = rows.groupBy("digest").agg(F.min(order).alias("first"))
     joined = rows.join(first, "digest")
-    new, now = F.col("row") == F.col("first.row"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    new, now = F.col("row") == F.col("first.row"), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     http = F.concat(F.lit(HTTP), F.col("n").cast("string"), F.lit(END + END))
     warc = F.concat(
         F.lit("WARC/1.1" + END), _field("WARC-Type", F.when(new, "response").otherwise("revisit")),
@@ -87,6 +87,31 @@ def export_records(records: DataFrame, path: str) -> None:
     records.select(F.concat("header", block)).write.option("lineSep", END + END).text(path)
 
 
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The records of WARC files: header (exact text, that of HTTP included), payload and whether the record is complete.
+
+    Revisit records get the payload of the response that they refer to, if the files hold it. Files are cut where a new
+    record begins, so large uncompressed ones are read in parts; a record whose own content holds such a place is incomplete.
+    """
+    start, blank = "WARC/1.", END + END
+    cut = spark.read.option("lineSep", blank + start).text(path).filter("value <> ''")
+    value = F.when(F.startswith("value", F.lit(start)), F.substr("value", F.lit(len(start) + 1))).otherwise(F.col("value"))
+    # Texts may hold any bytes, so they are only searched for line breaks and cut by bytes.
+    rows = cut.select(value.alias("value")).withColumn("warc", F.substring_index("value", blank, 1))
+    rows = rows.select(F.concat(F.lit(start), "warc", F.lit(blank)).alias("header"),
+                       F.substr(F.col("value").cast("binary"), F.octet_length("warc") + len(blank) + 1).alias("rest"))
+    size = F.coalesce(header_field("Content-Length").cast("int"), F.lit(0))
+    rows = rows.select("header", (F.octet_length("rest") >= size).alias("complete"), F.substr("rest", F.lit(1), size).alias("block"))
+    http = F.when(F.startswith(header_field("Content-Type"), F.lit("application/http")), F.concat(F.substring_index(F.col("block").cast("string"), blank, 1), F.lit(blank)))
+    rows = rows.withColumn("http", F.coalesce(http, F.lit(""))).select(
+        header_field("WARC-Type").alias("type"), header_field("WARC-Record-ID").alias("id"), header_field("WARC-Refers-To").alias("refers_to"),
+        F.concat("header", "http").alias("header"), F.substr("block", F.octet_length("http") + 1).alias("payload"), "complete")
+    revisit = F.col("type") == "revisit"
+    first = rows.filter(~revisit).select(F.col("id").alias("refers_to"), F.col("payload").alias("_payload"))
+    found = rows.filter(revisit).join(first, "refers_to", "left").select("header", F.coalesce("_payload", "payload").alias("payload"), "complete")
+    return rows.filter(~F.coalesce(revisit, F.lit(False))).select("header", "payload", "complete").unionByName(found)
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives every row of ``pages``, then reads the records back and describes them."""
     path = f"{shared_dir(spark)}/web-archive/{uuid.uuid4().hex}"

@@ -1,6 +1,8 @@
 """Web archive: exact round trip, one stored copy of each payload, readable WARC files."""
 
 import base64
+import datetime as dt
+import gzip
 import hashlib
 
 import pytest
@@ -53,3 +55,32 @@ def test_payloads_are_stored_once_and_damage_is_found(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), pages=spark.createDataFrame([], "page_id long, url string, html string"))
     assert web_archive.archived_pages(spark, folder).count() == 0
+
+
+def test_exported_files_read_back_to_equal_records(spark, tmp_path):
+    pages = [(1, "http://a.example/", "<p>é\r\n\r\nx</p>"), (2, "http://b.example/", "<p>é\r\n\r\nx</p>"), (3, None, None), (4, "u", "long " * 100_000), (5, "v", "\r\n\r\n")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    records = web_archive.read_archive(spark, str(tmp_path / "archive"))
+    want = {(r.header, bytes(r.payload)) for r in records.collect()}
+    web_archive.export_records(records.coalesce(2), str(tmp_path / "files"))
+    (tmp_path / "packed").mkdir()
+    for f in (tmp_path / "files").glob("part-*"):  # each record of a compressed file is a member of its own
+        parts = f.read_bytes().split(b"\r\n\r\nWARC/1.")
+        members = [gzip.compress((b"WARC/1." if i else b"") + p + (b"\r\n\r\n" if i < len(parts) - 1 else b"")) for i, p in enumerate(parts)]
+        (tmp_path / "packed" / f"{f.stem}.warc.gz").write_bytes(b"".join(members))
+    for folder in ("files", "packed"):
+        rows = web_archive.read_warc(spark, str(tmp_path / folder)).collect()
+        assert all(r.complete for r in rows) and len(rows) == len(pages)
+        assert {(r.header, bytes(r.payload)) for r in rows} == want
+
+
+def test_dates_are_utc_in_any_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        web_archive.write_archive(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), str(tmp_path / "a"))
+        header = web_archive.read_archive(spark, str(tmp_path / "a")).first().header
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = dt.datetime.strptime(header.split("WARC-Date: ")[1][:20], "%Y-%m-%dT%H:%M:%SZ")
+    assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - written) < dt.timedelta(minutes=10)
