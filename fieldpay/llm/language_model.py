@@ -1,13 +1,15 @@
 """Scores texts with an n-gram language model in the form of a weighted backoff automaton.
 
 Every run of up to three words of the training texts is in the model, however rare, so the model grows with the corpus.
-The states are the histories of one and two words. A history seen n times passes on ``PRIOR / (n + PRIOR)`` of its
-probability through its failure arc to the history without its first word; the rest goes to the words seen after it, by
-their counts. All weights follow from counts, and the last state holds add-one word frequencies.
+The states are the histories of one and two words, and the start, which knows none. An arc leads from a state over each
+word seen after it to the longest history that ends there. A failure arc leads to the history without its first word; it
+is taken when the next word has no arc, and a history seen n times gives it ``PRIOR / (n + PRIOR)`` of its probability. All
+weights follow from counts, and the arcs of the start hold add-one word frequencies. A text is scored in one traversal from
+left to right, which carries the state and adds up the weights of the arcs it takes.
 
 No worker holds the model. Texts are worked on in chunks. A chunk sends its distinct n-grams, with their training counts, to
 the parts that the n-grams' hashes are dealt to; each part adds up the counts of all chunks and answers each chunk with
-the totals of what it sent, and the chunk then scores its texts. The work grows in line with the number of tokens, and an
+the totals of what it sent. With them the chunk has the part of the automaton that its texts can reach, and traverses it. The work grows in line with the number of tokens, and an
 n-gram that is very common arrives once from each chunk.
 
 Tokens are words (runs without ASCII white space, A-Z in lower case) and one end for each text. Defined cases: null and
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldpay.llm import words
 
 # Weight of the shorter history, in tokens, after one word and after two.
-PRIOR = 1000.0, 3.0
+PRIOR = 10000.0, 3.0
 # Tokens of a chunk (a longer text is a chunk by itself), and bytes of text for each part that n-grams are dealt to.
 CHUNK_TOKENS, PART_BYTES = 3_000_000, 8_000_000
 _LOWER = words.byte_values(lower=True)
@@ -120,6 +122,44 @@ def _answers(sent: pa.Table) -> pa.Table:
                                  for part, chunk, a in zip(sent["part"], sent["chunk"], answers, strict=True)], _SENT)
 
 
+def _reachable(n: np.ndarray, pairs: np.ndarray, triples: np.ndarray, two: np.ndarray, three: np.ndarray, base: np.ndarray) -> list[np.ndarray]:
+    """The arcs that each token can take, from the training counts of the n-grams that end there.
+
+    For each token: the log10 weights of its arcs from the start, from a history of one word and from one of two (NaN where
+    there is none), the weights of the failure arcs of the two histories, and how many words the state after it knows.
+    """
+    after, before = np.zeros(len(n)), np.zeros(len(n))
+    after[two], before[two] = pairs, n[two - 1]
+    third, history = np.zeros(len(n)), np.zeros(len(n))
+    third[three], history[three] = triples, after[three - 1]
+    one = (after + PRIOR[0] * base) / (before + PRIOR[0])
+    longest = (third + PRIOR[1] * one) / (history + PRIOR[1])
+    return [np.log10(base), np.where(after > 0, np.log10(one), np.nan), np.where(third > 0, np.log10(longest), np.nan),
+            np.log10(PRIOR[0] / (before + PRIOR[0])), np.log10(PRIOR[1] / (history + PRIOR[1])), np.where(after > 0, 2, np.minimum(n, 1)).astype(np.int64)]
+
+
+def traverse(start: list[float], one: list[float], two: list[float], fail_one: list[float], fail_two: list[float], known: list[int]) -> float:
+    """Log10 probability of a text: follow the arcs of its tokens from left to right, and failure arcs where there is none."""
+    total, state = 0.0, 0
+    for from_start, from_one, from_two, drop_one, drop_two, longest in zip(start, one, two, fail_one, fail_two, known):
+        if state == 2:
+            if from_two == from_two:  # not NaN
+                total += from_two
+                state = longest
+                continue
+            total += drop_two
+            state = 1
+        if state == 1:
+            if from_one == from_one:
+                total += from_one
+                state = longest
+                continue
+            total += drop_one
+        total += from_start
+        state = longest
+    return total
+
+
 def _scored(chunk: pa.Table) -> pa.Table:
     """Scores of the texts of a chunk, from its texts and the answers of all parts."""
     texts, *answers = chunk.sort_by("part").select(["data", "times", "doc_id", "held_out", "asked", "sizes"]).to_pylist()
@@ -130,14 +170,11 @@ def _scored(chunk: pa.Table) -> pa.Table:
     keys, two, three = _grams(tokens, sizes)
     times = np.concatenate([_unpacked(a["times"], np.uint64) for a in answers])[np.unique(keys, return_inverse=True)[1]].astype(np.float64)
     n, pairs, triples = np.split(times, [len(tokens), len(tokens) + len(two)])
-    after = np.zeros(len(tokens))
-    after[two] = pairs
     base = (n + 1) / (n_train + distinct + 1)
-    p = base.copy()
-    p[two] = (pairs + PRIOR[0] * p[two]) / (n[two - 1] + PRIOR[0])
-    p[three] = (triples + PRIOR[1] * p[three]) / (after[three - 1] + PRIOR[1])
     begins = np.cumsum(sizes) - sizes
-    known, base_score, score = (np.add.reduceat(x, begins) for x in ((n > 0).astype(np.int64), np.log10(base), np.log10(p)))
+    reach = _reachable(n, pairs, triples, two, three, base)
+    score = [traverse(*(x[a:a + size].tolist() for x in reach)) for a, size in zip(begins.tolist(), sizes.tolist(), strict=True)]
+    known, base_score = (np.add.reduceat(x, begins) for x in ((n > 0).astype(np.int64), np.log10(base)))
     columns = [texts["doc_id"], texts["held_out"], sizes, known, np.full(len(sizes), n_train), base_score, score]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SCORES, strict=True)], _SCORES).filter(pa.array(texts["asked"]))
 
