@@ -32,6 +32,8 @@ from fieldpay.llm import words
 PRIOR = 10000.0, 3.0
 # Tokens of a chunk (a longer text is a chunk by itself), and bytes of text for each part that n-grams are dealt to.
 CHUNK_TOKENS, PART_BYTES = 3_000_000, 8_000_000
+# Tokens whose arcs are laid out at once when texts are scored.
+BLOCK_TOKENS = 200_000
 _LOWER = words.byte_values(lower=True)
 END = np.uint64(0x656E64)
 # Bits of an n-gram's key: ten billion n-grams share a key with another one in fewer than one case in a million. The last two
@@ -122,20 +124,18 @@ def _answers(sent: pa.Table) -> pa.Table:
                                  for part, chunk, a in zip(sent["part"], sent["chunk"], answers, strict=True)], _SENT)
 
 
-def _reachable(n: np.ndarray, pairs: np.ndarray, triples: np.ndarray, two: np.ndarray, three: np.ndarray, base: np.ndarray) -> list[np.ndarray]:
-    """The arcs that each token can take, from the training counts of the n-grams that end there.
+def _reachable(n: np.ndarray, pairs: np.ndarray, triples: np.ndarray, begins: np.ndarray, base: np.ndarray) -> list[np.ndarray]:
+    """The arcs that each token of some texts can take, from the training counts of the word, pair and triple that end there.
 
     For each token: the log10 weights of its arcs from the start, from a history of one word and from one of two (NaN where
     there is none), the weights of the failure arcs of the two histories, and how many words the state after it knows.
     """
-    after, before = np.zeros(len(n)), np.zeros(len(n))
-    after[two], before[two] = pairs, n[two - 1]
-    third, history = np.zeros(len(n)), np.zeros(len(n))
-    third[three], history[three] = triples, after[three - 1]
-    one = (after + PRIOR[0] * base) / (before + PRIOR[0])
-    longest = (third + PRIOR[1] * one) / (history + PRIOR[1])
-    return [np.log10(base), np.where(after > 0, np.log10(one), np.nan), np.where(third > 0, np.log10(longest), np.nan),
-            np.log10(PRIOR[0] / (before + PRIOR[0])), np.log10(PRIOR[1] / (history + PRIOR[1])), np.where(after > 0, 2, np.minimum(n, 1)).astype(np.int64)]
+    word, pair = np.roll(n, 1).astype(np.float64), np.roll(pairs, 1).astype(np.float64)
+    word[begins] = pair[begins] = 0
+    one = (pairs + PRIOR[0] * base) / (word + PRIOR[0])
+    two = (triples + PRIOR[1] * one) / (pair + PRIOR[1])
+    return [np.log10(base), np.where(pairs > 0, np.log10(one), np.nan), np.where(triples > 0, np.log10(two), np.nan),
+            np.log10(PRIOR[0] / (word + PRIOR[0])), np.log10(PRIOR[1] / (pair + PRIOR[1])), np.where(pairs > 0, 2, np.minimum(n, 1))]
 
 
 def traverse(start: list[float], one: list[float], two: list[float], fail_one: list[float], fail_two: list[float], known: list[int]) -> float:
@@ -168,13 +168,23 @@ def _scored(chunk: pa.Table) -> pa.Table:
     n_train, distinct = (sum(x or 0 for x in chunk[c].to_pylist()) for c in ("tokens", "distinct"))
     tokens, sizes = np.cumsum(_unpacked(texts["data"], np.uint64), dtype=np.uint64)[_unpacked(texts["times"], np.uint32)], np.array(texts["sizes"])
     keys, two, three = _grams(tokens, sizes)
-    times = np.concatenate([_unpacked(a["times"], np.uint64) for a in answers])[np.unique(keys, return_inverse=True)[1]].astype(np.float64)
-    n, pairs, triples = np.split(times, [len(tokens), len(tokens) + len(two)])
-    base = (n + 1) / (n_train + distinct + 1)
-    begins = np.cumsum(sizes) - sizes
-    reach = _reachable(n, pairs, triples, two, three, base)
-    score = [traverse(*(x[a:a + size].tolist() for x in reach)) for a, size in zip(begins.tolist(), sizes.tolist(), strict=True)]
-    known, base_score = (np.add.reduceat(x, begins) for x in ((n > 0).astype(np.int64), np.log10(base)))
+    number = np.unique(keys, return_inverse=True)[1]
+    del keys, tokens
+    times = np.concatenate([_unpacked(a["times"], np.uint64).astype(np.uint32) for a in answers])[number]
+    del number
+    # Counts of the word, of the pair and of the triple that end with each token.
+    n, pairs, triples = times[:len(times) - len(two) - len(three)], *(np.zeros(sizes.sum(), np.uint32) for _ in range(2))
+    pairs[two], triples[three] = times[len(n):len(n) + len(two)], times[len(n) + len(two):]
+    begins, known, base_score, score = np.cumsum(sizes) - sizes, [], [], []
+    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(begins // BLOCK_TOKENS)) + 1):  # some texts at a time
+        first, end = begins[rows[0]], begins[rows[-1]] + sizes[rows[-1]]
+        at, seen = begins[rows] - first, n[first:end]
+        base = (seen + 1.0) / (n_train + distinct + 1)
+        arcs = _reachable(seen, pairs[first:end], triples[first:end], at, base)
+        known.append(np.add.reduceat(seen > 0, at, dtype=np.int64))
+        base_score.append(np.add.reduceat(arcs[0], at))
+        score += [traverse(*(x[i:i + size].tolist() for x in arcs)) for i, size in zip(at.tolist(), sizes[rows].tolist(), strict=True)]
+    known, base_score = np.concatenate(known), np.concatenate(base_score)
     columns = [texts["doc_id"], texts["held_out"], sizes, known, np.full(len(sizes), n_train), base_score, score]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SCORES, strict=True)], _SCORES).filter(pa.array(texts["asked"]))
 

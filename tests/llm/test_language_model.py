@@ -26,7 +26,7 @@ def test_base_scores_equal_a_plain_count(spark, tmp_path):
 
 
 def test_scores_equal_a_plain_model_whose_probabilities_sum_to_one(spark):
-    texts = ["a b c a b d", "a b c", "b c a b c a", "d a b", None] * 3
+    texts = ["a b c a b d", "a b c", "b c a b c a", "d a b", None] * 3 + ["a b c d " * 60_000, "d c new b a", "c"]
     tokens = [[*(t or "").split(), None] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(1, len(texts) + 1)]
     grams = Counter(tuple(t[i:i + n]) for t, h in zip(tokens, held, strict=True) if not h for n in (1, 2, 3) for i in range(len(t) - n + 1))
@@ -40,7 +40,7 @@ def test_scores_equal_a_plain_model_whose_probabilities_sum_to_one(spark):
         return (grams[*history, word] + prior * p(history[1:], word)) / (grams[history] + prior)
 
     states = [(), *(g for g in grams if len(g) < 3 and None not in g)]
-    assert len(vocabulary) == 5 and len(states) > 6
+    assert len(vocabulary) >= 5 and len(states) > 6
     for state in states:
         assert sum(p(state, w) for w in [*vocabulary, "unseen"]) == pytest.approx(1, abs=1e-6)
     for r in language_model.score(documents(spark, texts)).collect():
