@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldpay.session import cut_lineage
 
 NGRAM_WORDS = 10
-# Windows up to which the benchmark is broadcast (about 100 bytes each); a larger one is joined by a shuffle.
+# Windows up to which the benchmark is broadcast (about 100 bytes each). A larger one is joined by a shuffle of hashes alone.
 MAX_BROADCAST_WINDOWS = 1_000_000
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD_AND_REST = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+" + _BETWEEN.replace("]+", "]*")
@@ -37,14 +37,23 @@ def _window_hash(words: Column, at: Column, size: int) -> Column:
     return F.xxhash64(*(F.get(words, at + k) for k in range(size)))
 
 
+def _second_hash(words: Column, at: Column, size: int) -> Column:
+    """Another hash of the same words; both together tell windows apart without their words."""
+    return F.xxhash64(F.lit(size), *(F.get(words, at + k) for k in reversed(range(size))))
+
+
+def _by_size(words: Column, hashed) -> Column:
+    """The hash of whole windows, whose sizes differ from row to row."""
+    return F.coalesce(*(F.when(F.col("size") == n, hashed(words, F.lit(0), n)) for n in range(1, NGRAM_WORDS + 1)))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows of all items (hash, size, words, items), stored."""
     items = benchmark.select("item_id", normal_words(F.col("text")).alias("w")).filter(F.size("w") > 0)
     size = F.least(F.size("w"), F.lit(NGRAM_WORDS))
     places = F.explode(F.sequence(F.lit(1), F.size("w") - size + 1)).alias("at")
     cut = items.select("item_id", size.alias("size"), "w", places).select("item_id", "size", F.slice("w", F.col("at"), F.col("size")).alias("w"))
-    hashed = F.coalesce(*(F.when(F.col("size") == n, _window_hash(F.col("w"), F.lit(0), n)) for n in range(1, NGRAM_WORDS + 1)))
-    return cut_lineage(cut.select("item_id", "size", hashed.alias("hash"), F.array_join("w", " ").alias("words"))
+    return cut_lineage(cut.select("item_id", "size", _by_size(F.col("w"), _window_hash).alias("hash"), F.array_join("w", " ").alias("words"))
                        .groupBy("hash", "size", "words").agg(F.collect_set("item_id").alias("items")))
 
 
@@ -52,17 +61,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per contaminated document: doc_id, a hash of its text, the hit spans (first word, end) in order, and the item ids."""
     windows = benchmark_windows(benchmark)
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]  # ten values at most
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    small = windows.count() <= MAX_BROADCAST_WINDOWS
     rows = docs.select("doc_id", F.xxhash64("text").alias("_text"), normal_words(F.col("text")).alias("_words"))
     if not sizes:
         return rows.filter("false").select("doc_id", "_text", F.array().cast("array<struct<a:int,b:int>>").alias("spans"), F.array().cast("array<string>").alias("items"))
     # Places become rows before windows are hashed, so that the hashes are computed in generated code.
     places = rows.filter(F.size("_words") >= min(sizes)).select("*", F.explode(F.sequence(F.lit(0), F.size("_words") - min(sizes))).alias("at"))
-    hashes = [F.struct(F.lit(n).alias("size"), _window_hash(F.col("_words"), F.col("at"), n).alias("hash")) for n in sizes]
-    found = places.select("*", *([F.inline(F.array(*hashes))] if len(sizes) > 1 else [hashes[0]["size"].alias("size"), hashes[0]["hash"].alias("hash")]))
-    hits = found.alias("d").join(windows.alias("b"), (F.col("d.hash") == F.col("b.hash")) & (F.col("d.size") == F.col("b.size"))
-                                 & (F.array_join(F.slice("_words", F.col("at") + 1, F.col("d.size")), " ") == F.col("b.words")))
+
+    def hashes(n: int) -> list[Column]:
+        both = [_window_hash(F.col("_words"), F.col("at"), n).alias("hash")]
+        return [F.lit(n).alias("size"), *both] if small else [F.lit(n).alias("size"), *both, _second_hash(F.col("_words"), F.col("at"), n).alias("check")]
+
+    found = places.select("*", *([F.inline(F.array(*(F.struct(*hashes(n)) for n in sizes)))] if len(sizes) > 1 else hashes(sizes[0])))
+    same = (F.col("d.hash") == F.col("b.hash")) & (F.col("d.size") == F.col("b.size"))
+    if small:
+        same, windows = same & (F.array_join(F.slice("_words", F.col("at") + 1, F.col("d.size")), " ") == F.col("b.words")), F.broadcast(windows)
+    else:
+        same, windows = same & (F.col("d.check") == F.col("b.check")), windows.withColumn("check", _by_size(F.split("words", " "), _second_hash)).drop("words")
+        found = found.drop("_words")
+    hits = found.alias("d").join(windows.alias("b"), same)
     return hits.groupBy("doc_id", "_text").agg(
         F.array_sort(F.collect_set(F.struct(F.col("at").alias("a"), (F.col("at") + F.col("d.size")).alias("b")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))

@@ -78,9 +78,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(_set_id(s) if len(s) else None)
             bands.append(_bands(s) if len(s) else np.zeros(0, np.int64))
         offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
-        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands or [np.zeros(0, np.int64)])))],
-                              ["doc_id", "n_shingles", "set_id", "bands"])
+                              ["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
 
 
 def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +168,9 @@ def _block_links(table: pa.Table) -> pa.Table:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bands) of each document, stored."""
-    return cut_lineage(docs.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"))
+    """(doc_id, text_hash, n_shingles, set_id, bands) of each document, stored."""
+    return cut_lineage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _signatures, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"))
 
 
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -202,19 +203,29 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row for each document: doc_id, n_shingles and component_id, the smallest doc_id that its links reach."""
+    """One row for each document: doc_id, n_shingles and component_id, the smallest doc_id that its links reach, and a hash of its text."""
     rows = signatures(docs)
     sets = cut_lineage(rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands")))
     roots = components(_links(docs, sets))
     linked = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "first_doc", F.coalesce("root", "set_id").alias("root"))
     named = linked.join(linked.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root").select("set_id", "component_id")
-    return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays; repeated rows stay once."""
-    firsts = near_duplicate_groups(docs).filter("component_id is null or doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The documents without near copies: of each group, the one with the smallest doc_id stays; repeated rows stay once.
+
+    Of rows that share an id but not their text, each is judged by its own text.
+    """
+    def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, rows["doc_id"].eqNullSafe(keys["_id"]) & (F.xxhash64(rows["text"]) == keys["_hash"]), how)
+
+    firsts = cut_lineage(near_duplicate_groups(docs).filter("component_id is null or doc_id = component_id")
+                         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count(F.lit(1)).alias("_n")))
+    kept, repeated = matching(docs, firsts, "left_semi"), firsts.filter("_n > 1")
+    if repeated.isEmpty():
+        return kept  # no text is compared or shuffled again
+    return matching(kept, repeated, "left_anti").unionByName(matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

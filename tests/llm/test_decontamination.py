@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import pytest
+
 from fieldpay.llm import decontamination
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, write_tables
 
@@ -29,7 +31,9 @@ def expected(text):
     return len(w), len(hit), len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), bool(hit)
 
 
-def test_overlap_equals_a_brute_force_search(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_WINDOWS, 0])
+def test_overlap_equals_a_brute_force_search(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast)
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents(spark, TEXTS)
     folder = write_tables(spark, str(tmp_path), documents=docs.unionAll(docs.limit(3)), benchmark=benchmark)

@@ -96,3 +96,10 @@ def test_batches_of_a_few_words(spark):
     texts = [prose(1, 500_000), "one two three", "one two three"]
     got = near_duplicates.near_duplicate_groups(documents(spark, texts).coalesce(1)).collect()
     assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 2}
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    a, b = prose(1, 80), prose(2, 80)
+    rows = [(1, a), (5, b), (5, a + " x"), (7, b), (7, prose(3, 80)), (9, prose(4, 80)), (9, prose(4, 80)), (None, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted([(0, ""), (1, a), (5, b), (7, prose(3, 80)), (9, prose(4, 80))])
