@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpay.llm import words
-from fieldpay.llm.components import components
+from fieldpay.llm.components import ONE_TASK_ROWS, components, with_group_values
 from fieldpay.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -84,11 +84,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set_id, family, text) to (set_id, family, shingles); texts of another set under the same document id are left out."""
+    """(set_id, family, n_blocks, text) to the same with shingles for the text; texts of another set under the same document id are left out."""
     for batch in batches:
         wanted = batch.column(0).to_pylist()
-        found = [s.tobytes() if len(s) and _set_id(s) == w else None for s, w in zip(_shingle_sets(batch.column(2)), wanted, strict=True)]
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["set_id", "family", "shingles"])
+        found = [s.tobytes() if len(s) and _set_id(s) == w else None for s, w in zip(_shingle_sets(batch.column(3)), wanted, strict=True)]
+        yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.binary())], ["set_id", "family", "n_blocks", "shingles"])
 
 
 def _popcount(x: np.ndarray) -> np.ndarray:
@@ -177,13 +177,15 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between different sets; together they connect just what all links connect."""
     keys = sets.select("set_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high").select("band", "low")
+    if sets.count() * BANDS > ONE_TASK_ROWS:
+        shared = cut_lineage(shared)  # adaptive execution can then split a very common key
     families = components(keys.join(shared, "band").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-    wanted = sets.join(families, F.col("set_id") == F.col("node")).select("set_id", F.col("root").alias("family"), F.col("first_doc").alias("doc_id"))
-    found = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "family", "text")
-                        .mapInArrow(_stored_sets, "set_id long, family long, shingles binary")
+    sized = with_group_values(families, sets.count(), "root", F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+    wanted = sets.join(sized, F.col("set_id") == F.col("node")).select("set_id", F.col("root").alias("family"), "n_blocks", F.col("first_doc").alias("doc_id"))
+    found = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "family", "n_blocks", "text")
+                        .mapInArrow(_stored_sets, "set_id long, family long, n_blocks int, shingles binary")
                         .filter("shingles is not null").dropDuplicates(["set_id"]))
-    blocks = found.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
-    dealt = found.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int"))
+    dealt = found.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int"))
     every = F.explode(F.when(F.col("set_id") == F.col("family"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block")))
     inside = cut_lineage(dealt.select("set_id", "family", "shingles", every.alias("block"))
                          .groupBy("family", "block").applyInArrow(_block_links, "a long, b long, settled boolean"))
@@ -208,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands")))
     roots = components(_links(docs, sets))
     linked = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "first_doc", F.coalesce("root", "set_id").alias("root"))
-    named = linked.join(linked.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root").select("set_id", "component_id")
+    named = with_group_values(linked, sets.count(), "root", F.min("first_doc").alias("component_id")).select("set_id", "component_id")
     return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 

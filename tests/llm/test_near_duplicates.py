@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from fieldpay.llm import components as linked
 from fieldpay.llm import near_duplicates
 from fieldpay.llm.components import components
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose
@@ -89,6 +90,17 @@ def test_components_of_chains_and_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_tables_beyond_one_task_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(linked, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr(near_duplicates, "ONE_TASK_ROWS", 0)
+    star = spark.createDataFrame([(9, i) for i in range(1, 9)] + [(9, i) for i in range(10, 30)] + [(40, 41)], "a long, b long")
+    assert {(r.node, r.root) for r in components(star).collect()} == {(i, 1) for i in range(1, 30)} | {(40, 40), (41, 40)}
+    base = prose(11, 80)
+    texts = [base, base.upper(), edited(base, 1, 1), prose(12, 80), None, "", edited(base, 2, 2)]
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(brute_force(texts), 1))
+
+
 def test_batches_of_a_few_words(spark):
     for n in range(6):
         docs = documents(spark, [prose(3, n), ""]).coalesce(1)
