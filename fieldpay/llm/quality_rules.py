@@ -134,7 +134,7 @@ def judged(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the base rules and the learned thresholds, with their own columns only."""
-    rows = measured(docs)
+    rows = cut_lineage(measured(docs))  # each text is measured once
     return judged(rows, fit_thresholds(rows)).filter(_PREFIX + "kept").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
