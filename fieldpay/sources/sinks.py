@@ -47,6 +47,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def _note_swap(spark: SparkSession, target: str, stage: str | None) -> None:
     """Note the folder whose rows are replacing partitions of the table; None when that is done."""
     spark.range(1).select(F.lit(stage).cast("string").alias("stage")).write.mode("overwrite").parquet(target.rstrip("/") + "_swap")

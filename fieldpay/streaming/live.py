@@ -38,12 +38,12 @@ LIVE_POINT_COLUMNS = [*WORKER_DAY_KEY, "points", "goal_bonus", "extra_bonus", "t
 
 
 def _file_stream(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Stream the Parquet files of a landing folder; ``folder/name`` streams only the files matching ``name``."""
+    """Stream the Parquet files of a folder; a name ending in ``.parquet`` that is no folder picks the matching files beside it."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
+    if name.endswith(".parquet") and not sinks.is_folder(spark, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 

@@ -94,6 +94,20 @@ def test_live_speed_alerts_once_per_key(spark, sf_small, tmp_path):
     assert log.count() == log.select("worker_id", "trip_date", "level").distinct().count() == alerts.count()
 
 
+def _tables_in_folders(spark, sf_small, tmp_path, name):
+    """The tables, each as a folder of part files, with ``name`` in several of them."""
+    folder = tmp_path / "tables"
+    for table in ("service_tickets", "shift_roster", "trip_speeds"):
+        spark.read.parquet(table_path(sf_small, table)).repartition(3 if table == name else 1).write.parquet(table_path(str(folder), table))
+    return str(folder)
+
+
+def test_branch_counts_of_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
+    folder = _tables_in_folders(spark, sf_small, tmp_path, "service_tickets")
+    counts = pipelines.live_branch_counts(spark, folder, str(tmp_path / "ws"))
+    assert assert_same(counts, sf_small, pipelines.LIVE_BRANCH_COUNTS_SQL) > 0
+
+
 def test_live_boards_resume_after_a_stop(spark, sf_small, tmp_path):
     """Files that land after a stop are picked up by the restarted stream; nothing is lost or counted twice."""
     full = _landing(spark, sf_small, tmp_path, "service_tickets", 4)
