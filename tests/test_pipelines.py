@@ -108,6 +108,12 @@ def test_branch_counts_of_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
     assert assert_same(counts, sf_small, pipelines.LIVE_BRANCH_COUNTS_SQL) > 0
 
 
+def test_speed_alerts_of_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
+    folder = _tables_in_folders(spark, sf_small, tmp_path, "trip_speeds")
+    alerts = pipelines.live_speed_alerts(spark, folder, str(tmp_path / "ws"))
+    assert assert_same(alerts, sf_small, pipelines.LIVE_SPEED_ALERTS_SQL) > 0
+
+
 def test_live_boards_resume_after_a_stop(spark, sf_small, tmp_path):
     """Files that land after a stop are picked up by the restarted stream; nothing is lost or counted twice."""
     full = _landing(spark, sf_small, tmp_path, "service_tickets", 4)
