@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fieldpay.plans import pipelines
-from fieldpay.sources import current_table, ingest
+from fieldpay.sources import current_table, ingest, schemas
 from fieldpay.sources.tables import Tables, table_path
 from fieldpay.streaming import live
 from tests.sql_check import assert_same
@@ -97,7 +97,7 @@ def test_live_speed_alerts_once_per_key(spark, sf_small, tmp_path):
 def _tables_in_folders(spark, sf_small, tmp_path, name):
     """The tables, each as a folder of part files, with ``name`` in several of them."""
     folder = tmp_path / "tables"
-    for table in ("service_tickets", "shift_roster", "trip_speeds"):
+    for table in schemas.INPUT_SCHEMAS:
         spark.read.parquet(table_path(sf_small, table)).repartition(3 if table == name else 1).write.parquet(table_path(str(folder), table))
     return str(folder)
 
@@ -114,6 +114,12 @@ def test_speed_alerts_of_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
     assert assert_same(alerts, sf_small, pipelines.LIVE_SPEED_ALERTS_SQL) > 0
 
 
+def test_worker_points_of_tables_stored_as_folders(spark, sf_small, tmp_path):
+    folder = _tables_in_folders(spark, sf_small, tmp_path, "service_tickets")
+    points = pipelines.live_worker_points(spark, folder, str(tmp_path / "ws"))
+    assert assert_same(points, sf_small, pipelines.LIVE_WORKER_POINTS_SQL) > 0
+
+
 def test_live_boards_resume_after_a_stop(spark, sf_small, tmp_path):
     """Files that land after a stop are picked up by the restarted stream; nothing is lost or counted twice."""
     full = _landing(spark, sf_small, tmp_path, "service_tickets", 4)
