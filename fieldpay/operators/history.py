@@ -21,11 +21,11 @@ from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
 _DAY = ["worker_id", "work_date"]
 
 
-def signed_changes(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES) -> DataFrame:
+def signed_changes(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES, tasks: int | None = None) -> DataFrame:
     """Changes of the counters of each worker-day, one row for each instant at which any ticket of the worker's date changed.
 
     ``versions`` are ticket versions matched to the roster. ``cars`` counts over all rows of a worker's date, since one
-    ticket served with a car makes each of them a car day.
+    ticket served with a car makes each of them a car day. ``tasks`` is the number of tasks that share the work.
     """
     key = F.struct("shift", F.col("roster_branch").alias("branch"), display_name(F.col("roster_name")).alias("worker_name"))
     counters = dict(zip(COUNTER_COLUMNS, services.ticket_counters(rules), strict=True)) | {"tickets": F.lit(1)}
@@ -33,6 +33,8 @@ def signed_changes(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES)
     rows = services.rostered_services(versions, rules).select(
         *_DAY, key.alias("own"), *(c.alias(name) for name, c in counters.items()), car.alias("cars"),
         F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("sign"))).alias("ends"))
+    if tasks:
+        rows = rows.repartition(tasks, *_DAY)
     keys = F.collect_set("own").over(Window.partitionBy(*_DAY))
     spread = rows.withColumn("_keys", keys).withColumn("key", F.explode("_keys")).select("*", F.inline("ends")).filter(F.col("at").isNotNull())
     own = F.col("key").eqNullSafe(F.col("own"))
@@ -40,10 +42,11 @@ def signed_changes(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES)
         *(F.sum(F.when(own, F.col(c) * F.col("sign")).otherwise(0)).alias(c) for c in counters), F.sum(F.col("cars") * F.col("sign")).alias("cars"))
 
 
-def bonus_versions(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES, values: Sequence[str] = ("points", "total_bonus")) -> DataFrame:
+def bonus_versions(versions: DataFrame, rules: BonusRules = DEFAULT_BONUS_RULES, values: Sequence[str] = ("points", "total_bonus"),
+                   tasks: int | None = None) -> DataFrame:
     """One row per worker-day and longest unbroken time in which it had the same ``values``."""
     in_order = Window.partitionBy(*_DAY, "key").orderBy("at")
-    changes = signed_changes(versions, rules)
+    changes = signed_changes(versions, rules, tasks)
     counters = [c for c in changes.columns if c not in (*_DAY, "key", "at")]
     known = changes.select(*_DAY, "key", "at", *(F.sum(c).over(in_order).alias(c) for c in counters))
     priced = pricing.price_days(known.withColumn("vehicle", F.when(F.col("cars") > 0, "car").otherwise("motorcycle")), rules)
@@ -64,18 +67,21 @@ def reporting_lag_accuracy(bonuses: DataFrame, trips: DataFrame, lags: Sequence[
     # A fast trip forfeits the day from its arrival on, so its earliest arrival is all that counts.
     fast = (trips.filter(F.col("max_speed_kmh") >= rules.speeding_kmh)
             .groupBy("worker_id", F.to_date("started_at").alias("work_date")).agg(F.min("received_at").alias("fast_from")))
-    rows = (bonuses.join(fast, _DAY, "left")
-            .withColumn("lag_days", F.explode(F.array(*(F.lit(n) for n in lags))))
-            .withColumn("cutoff", midnight(F.date_add("work_date", F.col("lag_days")))))
     final = F.col("valid_to").isNull()
-    reported = (F.col("valid_from") < F.col("cutoff")) & (final | (F.col("valid_to") >= F.col("cutoff")))
     car = F.col("vehicle") != "motorcycle"
 
     def bonus(counts: Column, lost: Column) -> Column:
         return F.max(F.when(counts, F.when(car & F.coalesce(lost, F.lit(False)), 0.0).otherwise(F.col("total_bonus"))))
 
-    days = rows.filter(final | reported).groupBy("lag_days", *WORKER_DAY_KEY).agg(
-        bonus(final, F.col("fast_from").isNotNull()).alias("final"), bonus(reported, F.col("fast_from") < F.col("cutoff")).alias("reported"))
+    def reported(lag: int) -> Column:
+        cutoff = midnight(F.date_add("work_date", lag))
+        counts = (F.col("valid_from") < cutoff) & (final | (F.col("valid_to") >= cutoff))
+        return F.struct(F.lit(lag).alias("lag_days"), bonus(counts, F.col("fast_from") < cutoff).alias("reported"))
+
+    # Each worker-day is grouped once for all lags; those at which it has no bonus yet and none later don't count.
+    days = (bonuses.join(fast, _DAY, "left").groupBy(*WORKER_DAY_KEY)
+            .agg(bonus(final, F.col("fast_from").isNotNull()).alias("final"), F.array(*map(reported, dict.fromkeys(lags))).alias("_lags"))
+            .select("final", F.inline("_lags")).filter(F.col("final").isNotNull() | F.col("reported").isNotNull()))
     gap = F.coalesce("final", F.lit(0.0)) - F.coalesce("reported", F.lit(0.0))
     return days.groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("worker_days"), F.count_if(~F.col("final").eqNullSafe(F.col("reported"))).alias("wrong"),

@@ -10,31 +10,37 @@ from pyspark.sql import functions as F
 from fieldpay.functions.timecols import is_unreadable_time, hours_between, parse_device_time
 
 
-def current_tickets(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_tickets(tickets: DataFrame, columns: Sequence[str] | None = None, tasks: int | None = None) -> DataFrame:
     """One row per service_id: the version with the greatest updated_at.
 
     Rows equal in (service_id, updated_at) are copies, so the choice is unique.
     ``row_number() ... = 1`` lets Spark insert a partial group limit before the
     shuffle, so only each id's newest local version crosses the network.
+    With ``tasks`` all versions are spread over so many tasks instead.
     """
     wanted = list(dict.fromkeys(["service_id", "updated_at", *(columns or tickets.columns)]))
     newest_first = Window.partitionBy("service_id").orderBy(F.col("updated_at").desc())
-    return (tickets.select(*wanted)
+    return (_by_ticket(tickets.select(*wanted), tasks)
             .withColumn("_version_rank", F.row_number().over(newest_first))
             .filter(F.col("_version_rank") == 1)
             .drop("_version_rank"))
 
 
-def ticket_versions(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def _by_ticket(versions: DataFrame, tasks: int | None) -> DataFrame:
+    return versions.repartition(tasks, "service_id") if tasks else versions
+
+
+def ticket_versions(tickets: DataFrame, columns: Sequence[str] | None = None, tasks: int | None = None) -> DataFrame:
     """One row per distinct version of a ticket with the time in which it was the current one.
 
     ``valid_from`` is the version's own time and ``valid_to`` that of the next one, itself not included; NULL for the
-    latest. ``version`` counts from 1 and ``previous_status`` is the status of the version before.
+    latest. ``version`` counts from 1 and ``previous_status`` is the status of the version before. ``tasks`` is the
+    number of tasks that share the work.
     """
     wanted = list(dict.fromkeys(["service_id", "updated_at", "status", *(columns or tickets.columns)]))
     in_order = Window.partitionBy("service_id").orderBy("updated_at")
     # A copy is followed by a version of the same time, so all but the last of them end where they begin.
-    spans = (tickets.select(*wanted).withColumn("valid_to", F.lead("updated_at").over(in_order))
+    spans = (_by_ticket(tickets.select(*wanted), tasks).withColumn("valid_to", F.lead("updated_at").over(in_order))
              .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("updated_at"))))
     return (spans.withColumn("version", F.row_number().over(in_order))
             .withColumn("previous_status", F.lag("status").over(in_order)).withColumnRenamed("updated_at", "valid_from"))

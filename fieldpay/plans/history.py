@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldpay.operators import history, services, tickets
 from fieldpay.plans import daily
-from fieldpay.session import output_path, stage_scope
+from fieldpay.rules import BonusRules
+from fieldpay.session import output_path, stage_scope, tasks_for
 from fieldpay.sources import history_table
 from fieldpay.sources.tables import Tables
 
@@ -21,22 +22,22 @@ def ticket_status_history(spark: SparkSession, tables_dir: str, target: str | No
     return history_table.read_history(spark, target)
 
 
-def _assigned_versions(tables: Tables, rules) -> DataFrame:
-    """Every countable ticket version matched to its roster day."""
-    return services.assign_services(tickets.ticket_versions(tables.service_tickets, services.TICKET_COLUMNS), tables.shift_roster, rules)
+def _bonus_versions(tables: Tables, rules: BonusRules, *values: str) -> DataFrame:
+    """Versions of the bonus of each worker-day from all ticket versions, matched to their roster days."""
+    tasks = tasks_for(tables.service_tickets)
+    versions = tickets.ticket_versions(tables.service_tickets, services.TICKET_COLUMNS, tasks)
+    return history.bonus_versions(services.assign_services(versions, tables.shift_roster, rules), rules, values, tasks)
 
 
 def bonus_history(spark: SparkSession, tables_dir: str, excluded_workers=()) -> DataFrame:
     """Every value that each worker-day's bonus has had, with the time in which it was the known one."""
-    rules = daily.bonus_rules(excluded_workers)
-    return history.bonus_versions(_assigned_versions(Tables.from_folder(spark, tables_dir), rules), rules)
+    return _bonus_versions(Tables.from_folder(spark, tables_dir), daily.bonus_rules(excluded_workers), "points", "total_bonus")
 
 
 def reporting_lag_accuracy(spark: SparkSession, tables_dir: str, lags: Sequence[int] = (1, 2, 3, 4, 5, 6, 7)) -> DataFrame:
     """For each reporting lag in days, the worker-days reported with a bonus that later changes and the money at stake."""
     tables, rules = Tables.from_folder(spark, tables_dir), daily.bonus_rules()
-    bonuses = history.bonus_versions(_assigned_versions(tables, rules), rules, ("vehicle", "total_bonus"))
-    return history.reporting_lag_accuracy(bonuses, tables.trip_speeds, lags, rules)
+    return history.reporting_lag_accuracy(_bonus_versions(tables, rules, "vehicle", "total_bonus"), tables.trip_speeds, lags, rules)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -99,6 +99,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of a large table that one task of a shuffle gets; a few hundred bytes each.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Tasks over which to spread the rows of ``table``, so that the memory of one doesn't grow with the table.
+
+    At least one for each core. The rows are counted, which reads only the file footers of a Parquet table.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+
+
 def recommended_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
     """Session settings for a run over ``input_bytes`` of input on ``executor_cores`` cores in total.
 
