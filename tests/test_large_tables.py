@@ -23,6 +23,7 @@ def few_rows_for_a_task(monkeypatch):
 
 @pytest.mark.parametrize("job", [
     history.reporting_lag_accuracy,
+    history.bonus_history,
 ])
 def test_bonus_versions_are_spread_by_ticket_rows(spark, sf_tiny, job):
     for key in ("service_id", "worker_id work_date"):
