@@ -72,7 +72,8 @@ def assign_services(current: DataFrame, roster: DataFrame, rules: BonusRules = D
     Carries every ticket column the day counters need, plus the roster's branch,
     name, day type and login status, the shift class, the bonus work date, the
     weight and the four stage durations.  The roster is deduplicated on its key
-    first, so the left join never multiplies tickets.
+    first, so the left join never multiplies tickets.  It grows with the workers,
+    so it is shuffled and never sent whole through the driver.
     """
     days = roster_days(roster, ["branch", "worker_name", "day_type", "login_status", "start_time", "end_time"]).select(
         "worker_id", F.col("shift_date").alias("open_date"), F.lit(True).alias("roster_found"),
@@ -81,7 +82,7 @@ def assign_services(current: DataFrame, roster: DataFrame, rules: BonusRules = D
     countable = (current
                  .filter(F.col("status").isin(*rules.countable_statuses) & F.col("worker_id").isNotNull())
                  .withColumn("open_date", F.to_date("opened_at")))
-    joined = countable.join(days, ["worker_id", "open_date"], "left")
+    joined = countable.join(days.hint("shuffle_hash"), ["worker_id", "open_date"], "left")
     close_ts = or_midnight_of(F.col("closed_at"), F.col("open_date"))
     return joined.select(
         "*",
@@ -212,6 +213,6 @@ def off_day_work(assigned: DataFrame) -> DataFrame:
                     "tickets", "weight_sum"))
 
 
-def countable_current(tickets: DataFrame) -> DataFrame:
+def countable_current(tickets: DataFrame, tasks: int | None = None) -> DataFrame:
     """Current versions of the ticket columns the bonus needs."""
-    return current_tickets(tickets, TICKET_COLUMNS)
+    return current_tickets(tickets, TICKET_COLUMNS, tasks)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fieldpay import session
-from fieldpay.plans import history
+from fieldpay.plans import daily, history
 from fieldpay.sources.tables import Tables
 
 
@@ -29,3 +29,8 @@ def test_bonus_versions_are_spread_by_ticket_rows(spark, sf_tiny, job):
     for key in ("service_id", "worker_id work_date"):
         found, expected = partitions(job, spark, sf_tiny, key)
         assert expected > spark.sparkContext.defaultParallelism and expected in found
+
+
+def test_the_roster_is_not_sent_whole_to_every_task(spark, sf_tiny):
+    plan = daily.model_for(spark, sf_tiny).assigned._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
