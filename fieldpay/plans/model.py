@@ -17,7 +17,7 @@ from fieldpay.functions.calendar import period_end
 from fieldpay.functions.timecols import midnight
 from fieldpay.operators import branches, conduct, pricing, services, tickets
 from fieldpay.rules import BonusRules, DEFAULT_BONUS_RULES
-from fieldpay.session import cut_lineage
+from fieldpay.session import cut_lineage, tasks_for
 from fieldpay.sources.tables import Tables
 
 DAILY_BONUS_COLUMNS = [
@@ -40,6 +40,11 @@ class BonusModel:
     # Build only these work dates (inclusive); tickets and trips that cannot reach them are skipped.
     work_dates: tuple[dt.date, dt.date] | None = None
 
+    @cached_property
+    def tasks(self) -> int:
+        """Tasks that share the work on all tickets."""
+        return tasks_for(self.tables.service_tickets)
+
     @cached_property
     def current(self) -> DataFrame:
         """Current ticket versions, restricted to the columns the bonus reads.
@@ -52,7 +57,7 @@ class BonusModel:
         if self.current_tickets is not None:
             current = self.current_tickets.select(*services.TICKET_COLUMNS)
         else:
-            current = services.countable_current(self.tables.service_tickets)
+            current = services.countable_current(self.tables.service_tickets, self.tasks)
         if self.work_dates is not None:
             current = current.filter(services.may_land_in(*self.work_dates))
         return cut_lineage(current) if self.share_current and self.current_tickets is None else current
@@ -127,7 +132,7 @@ class ModelAtPeriodEnds(BonusModel):
 
     @cached_property
     def assigned(self) -> DataFrame:
-        versions = tickets.ticket_versions(self.tables.service_tickets, services.TICKET_COLUMNS)
+        versions = tickets.ticket_versions(self.tables.service_tickets, services.TICKET_COLUMNS, self.tasks)
         if self.work_dates is not None:
             versions = versions.filter(services.may_land_in(*self.work_dates))
         rows, reported = services.assign_services(versions, self.tables.shift_roster, self.rules), self._reported(F.col("work_date"))

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from fieldpay import session
-from fieldpay.plans import daily, history
+from fieldpay.operators import outlook, pricing
+from fieldpay.plans import daily, history, reporting
 from fieldpay.sources.tables import Tables
 
 
@@ -34,3 +35,17 @@ def test_bonus_versions_are_spread_by_ticket_rows(spark, sf_tiny, job):
 def test_the_roster_is_not_sent_whole_to_every_task(spark, sf_tiny):
     plan = daily.model_for(spark, sf_tiny).assigned._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def ladder_costs(spark, folder):
+    """The grouping of worker-days from which budget ladders are found."""
+    model = daily.model_for(spark, folder)
+    return outlook.ladder_costs(pricing.price_days(model.days, model.rules))
+
+
+@pytest.mark.parametrize("job", [
+    ladder_costs,
+])
+def test_current_tickets_are_spread_by_ticket_rows(spark, sf_tiny, job):
+    found, expected = partitions(job, spark, sf_tiny, "service_id")
+    assert expected > spark.sparkContext.defaultParallelism and found == {expected}
