@@ -46,6 +46,7 @@ def ladder_costs(spark, folder):
 @pytest.mark.parametrize("job", [
     ladder_costs,
     daily.bonus_rule_what_if,
+    reporting.bonus_tier_distribution,
 ])
 def test_current_tickets_are_spread_by_ticket_rows(spark, sf_tiny, job):
     found, expected = partitions(job, spark, sf_tiny, "service_id")
