@@ -48,6 +48,7 @@ def ladder_costs(spark, folder):
     daily.bonus_rule_what_if,
     reporting.bonus_tier_distribution,
     daily.day_pricing,
+    daily.worker_day_counters,
 ])
 def test_current_tickets_are_spread_by_ticket_rows(spark, sf_tiny, job):
     found, expected = partitions(job, spark, sf_tiny, "service_id")
