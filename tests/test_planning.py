@@ -46,6 +46,7 @@ def test_shifts_go_past_midnight_and_end_after_the_gap(spark):
 def test_active_workers_come_from_stored_days(spark, sf_small, tmp_path):
     copy = shutil.copytree(sf_small, tmp_path / "tables")
     path = planning.store_daily_activity(spark, str(copy), str(tmp_path / "activity"))
+    copy.chmod(0o755)  # the original may be read-only
     (copy / "service_tickets.parquet").unlink()
     for start, end in (("2025-09-01", "2025-10-31"), ("2025-09-10", "2025-09-12"), ("2024-01-01", "2024-01-02")):
         got = {(r.level, r.region, r.branch): r.workers_est for r in planning.active_workers_by_range(spark, str(copy), start, end, path).collect()}
